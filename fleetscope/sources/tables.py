@@ -27,14 +27,14 @@ def latest_capture(
     by: tuple[str, ...] = ("server_name",),
     time_col: str = "date_captured",
 ) -> DataFrame:
-    """Rows of each group's greatest ``time_col`` at or before ``as_of``.
+    """Rows of each group's greatest ``time_col`` at or before ``as_of`` (no bound when None).
 
     The per-group maximum is a partial (map-side combined) aggregate with one
     row per server, joined back with a left semi join; adaptive execution
     broadcasts it when its measured size is small and falls back to a
     shuffle join otherwise. No window puts a whole server into one task.
     """
-    eligible = df.filter(F.col(time_col) <= F.lit(as_of))
+    eligible = df if as_of is None else df.filter(F.col(time_col) <= F.lit(as_of))
     latest = eligible.groupBy(*by).agg(F.max(time_col).alias("_latest_capture"))
     cond = [eligible[c].eqNullSafe(latest[c]) for c in by] + [
         eligible[time_col] == latest["_latest_capture"]

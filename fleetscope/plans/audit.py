@@ -57,6 +57,15 @@ SELECT server_name, principal_name, min(event_time) AS session_start, max(event_
 FROM s GROUP BY server_name, principal_name, session
 """
 
+AUDIT_TOP_PRINCIPALS_APPROX_SQL = """
+WITH c AS (
+    SELECT server_name, principal_name, count(DISTINCT event_id) AS estimated_events FROM audit_events
+    WHERE principal_name IS NOT NULL GROUP BY ALL
+),
+r AS (SELECT *, row_number() OVER (PARTITION BY server_name ORDER BY estimated_events DESC, principal_name) AS rank FROM c)
+SELECT server_name, CAST(rank AS INTEGER) AS rank, principal_name, estimated_events FROM r WHERE rank <= 10
+"""
+
 AUDIT_STATEMENT_SEARCH_SQL = """
 SELECT DISTINCT event_id, server_name, event_time, action_group, principal_name, statement
 FROM audit_events WHERE contains(lower(statement), lower('ADD MEMBER'))

@@ -114,6 +114,11 @@ SELECT server_name, database_key, month_start, last_day(month_start) AS month_en
 FROM months
 """
 
+MONTHLY_BACKUP_EXPORT_SQL = """
+SELECT 'Output-' || strftime(backup_finish_date, '%B') || '_' || strftime(backup_finish_date, '%Y') || '.csv' AS file_name, *
+FROM backup_history WHERE backup_finish_date IS NOT NULL
+"""
+
 DATABASE_INVENTORY_CHANGES_SQL = """
 WITH caps AS (
     SELECT server_name, date_captured,
@@ -207,6 +212,14 @@ def month_windows(spark: SparkSession, root: str, prefix: str = "D:\\Temp\\") ->
     return ops.month_windows(ops.history_ranges(read_table(spark, root, "backup_history")), prefix)
 
 
+# Keep microseconds and names with leading or trailing blanks intact in the CSV files.
+CSV_OPTIONS = {
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+
 def monthly_backup_export(spark: SparkSession, root: str, export_path: str | None = None) -> DataFrame:
     """Export backup history as CSV, one folder per month file name; returns the rows read back.
 
@@ -219,11 +232,12 @@ def monthly_backup_export(spark: SparkSession, root: str, export_path: str | Non
         rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("header", True)
+        .options(**CSV_OPTIONS)
         .partitionBy("file_name")
         .csv(path)
     )
     schema = StructType([*BACKUP_HISTORY.fields, StructField("file_name", StringType())])
-    back = spark.read.schema(schema).option("header", True).csv(path)
+    back = spark.read.schema(schema).option("header", True).options(**CSV_OPTIONS).csv(path)
     return back.select("file_name", *BACKUP_HISTORY.fieldNames())
 
 

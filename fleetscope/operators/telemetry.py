@@ -66,50 +66,52 @@ def cpu_memory_hourly(timeline: DataFrame) -> DataFrame:
     )
 
 
-def cpu_load_forecast(timeline: DataFrame, history_days: int = 14) -> DataFrame:
-    """Next-day hourly CPU forecast per server from its hour-of-day load profile.
-
-    For each server, the last ``history_days`` days of readable samples
-    before its latest event form a profile per hour of day: the forecast is
-    the mean total CPU at that hour, blended with the server's latest daily
-    trend (mean of the last day minus mean of the whole window), and an
-    interval of two standard deviations. Everything is a grouped aggregate;
-    no server's series is collected in one place.
+def cpu_load_forecast(timeline: DataFrame, prior_samples: int = 60) -> DataFrame:
+    """Next-day hourly CPU forecast per server: 24 rows for the day after its latest sample.
+
+    The model is the server's mean total CPU plus an hour-of-day effect
+    shrunk towards zero by the evidence behind it: an hour of day seen in
+    ``n`` samples keeps ``n / (n + prior_samples)`` of its deviation from the
+    server mean; unseen hours get the server mean. The band is two standard
+    deviations of the server's hourly averages. Everything is computed from
+    per-server and per-hour aggregates; no series is collected in one place.
     """
-    readable = timeline.filter(F.col("total_cpu").isNotNull()).select(
-        "server_name", "event_time", "total_cpu", "process_cpu"
+    readable = timeline.filter(F.col("total_cpu").isNotNull())
+    hourly = readable.groupBy("server_name", F.date_trunc("hour", "event_time").alias("hour_ts")).agg(
+        F.sum("total_cpu").alias("cpu_sum"),
+        F.sum("process_cpu").alias("pcpu_sum"),
+        F.count("process_cpu").alias("pcpu_n"),
+        F.count(F.lit(1)).alias("n"),
     )
-    last = readable.groupBy("server_name").agg(F.max("event_time").alias("last_event"))
-    window = (
-        readable.join(last, "server_name")
-        .filter(F.col("event_time") > F.col("last_event") - F.expr(f"INTERVAL {int(history_days)} DAYS"))
-        .select(
-            "server_name",
-            "total_cpu",
-            "process_cpu",
-            F.hour("event_time").alias("hour_of_day"),
-            (F.col("event_time") > F.col("last_event") - F.expr("INTERVAL 1 DAY")).alias("recent"),
-            F.date_add(F.to_date("last_event"), 1).alias("forecast_date"),
-        )
+    summary = hourly.groupBy("server_name").agg(
+        F.max("hour_ts").alias("last_hour"),
+        (F.sum("cpu_sum") / F.sum("n")).alias("mean_cpu"),
+        (F.sum("pcpu_sum") / F.sum("pcpu_n")).alias("mean_pcpu"),
+        F.coalesce(F.stddev_samp(F.col("cpu_sum") / F.col("n")), F.lit(0.0)).alias("sd"),
     )
-    level = window.groupBy("server_name").agg(
-        (F.avg(F.when(F.col("recent"), F.col("total_cpu"))) - F.avg("total_cpu")).alias("trend")
+    profile = hourly.groupBy("server_name", F.hour("hour_ts").alias("hour_of_day")).agg(
+        (F.sum("cpu_sum") / F.sum("n")).alias("hod_cpu"),
+        (F.sum("pcpu_sum") / F.sum("pcpu_n")).alias("hod_pcpu"),
+        F.sum("n").alias("samples"),
     )
-    profile = window.groupBy("server_name", "forecast_date", "hour_of_day").agg(
-        F.count(F.lit(1)).alias("samples"),
-        F.avg("total_cpu").alias("mean_cpu"),
-        F.coalesce(F.stddev_samp("total_cpu"), F.lit(0.0)).alias("sd_cpu"),
-        F.avg("process_cpu").alias("predicted_process_cpu"),
+    day = summary.select(
+        "*",
+        F.date_add(F.to_date("last_hour"), 1).alias("forecast_date"),
+        F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour_of_day"),
     )
-    predicted = F.least(F.lit(100.0), F.greatest(F.lit(0.0), F.col("mean_cpu") + F.coalesce(F.col("trend"), F.lit(0.0)) / 2))
-    return profile.join(level, "server_name").select(
+    joined = day.join(profile, ["server_name", "hour_of_day"], "left")
+    weight = F.coalesce(F.col("samples") / (F.col("samples") + F.lit(prior_samples)), F.lit(0.0))
+    estimate = F.col("mean_cpu") + weight * F.coalesce(F.col("hod_cpu") - F.col("mean_cpu"), F.lit(0.0))
+    predicted = F.least(F.lit(100.0), F.greatest(F.lit(0.0), estimate))
+    process = F.col("mean_pcpu") + weight * F.coalesce(F.col("hod_pcpu") - F.col("mean_pcpu"), F.lit(0.0))
+    return joined.select(
         "server_name",
         F.timestamp_add("HOUR", F.col("hour_of_day"), F.col("forecast_date").cast("timestamp_ntz")).alias("forecast_hour"),
         predicted.alias("predicted_total_cpu"),
-        F.greatest(F.lit(0.0), predicted - 2 * F.col("sd_cpu")).alias("lower_total_cpu"),
-        F.least(F.lit(100.0), predicted + 2 * F.col("sd_cpu")).alias("upper_total_cpu"),
-        "predicted_process_cpu",
-        "samples",
+        F.greatest(F.lit(0.0), predicted - 2 * F.col("sd")).alias("lower_total_cpu"),
+        F.least(F.lit(100.0), predicted + 2 * F.col("sd")).alias("upper_total_cpu"),
+        process.alias("predicted_process_cpu"),
+        F.coalesce(F.col("samples"), F.lit(0)).cast("long").alias("samples"),
     )
 
 

@@ -68,9 +68,9 @@ def cpu_memory_hourly(spark: SparkSession, root: str) -> DataFrame:
     return ops.cpu_memory_hourly(ops.cpu_memory_timeline(read_table(spark, root, "ring_buffer_records")))
 
 
-def cpu_load_forecast(spark: SparkSession, root: str, history_days: int = 14) -> DataFrame:
+def cpu_load_forecast(spark: SparkSession, root: str, prior_samples: int = 60) -> DataFrame:
     """Next-day hourly CPU forecast per server."""
-    return ops.cpu_load_forecast(ops.cpu_memory_timeline(read_table(spark, root, "ring_buffer_records")), history_days)
+    return ops.cpu_load_forecast(ops.cpu_memory_timeline(read_table(spark, root, "ring_buffer_records")), prior_samples)
 
 
 def errorlog_search(spark: SparkSession, root: str, needle: str = "Logging SQL Server messages in file") -> DataFrame:

@@ -30,7 +30,8 @@ def backup_freshness(catalog: DataFrame, history: DataFrame, as_of=DEFAULT_AS_OF
     up keep null times.
     """
     current = latest_capture(catalog, as_of).filter((F.col("state") == 0) & (F.col("database_id") != 2))
-    latest = history.groupBy("server_name", name_key("database_name").alias("database_key")).agg(
+    relevant = history.filter(F.col("type").isin(*BACKUP_TYPES) & F.col("backup_finish_date").isNotNull())
+    latest = relevant.groupBy("server_name", name_key("database_name").alias("database_key")).agg(
         *[
             F.max(F.when(F.col("type") == code, F.col("backup_finish_date"))).alias(alias)
             for code, alias in BACKUP_TYPES.items()

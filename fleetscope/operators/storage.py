@@ -57,17 +57,24 @@ def _history_columns(with_name: bool) -> list[Column]:
 def catalog_names_asof(snapshots: DataFrame, catalog: DataFrame) -> DataFrame:
     """Database name for each snapshot row from the server's catalog capture in force at that time.
 
-    An as-of join done on capture times only: distinct snapshot times are
-    matched to the latest catalog capture at or before them (a few captures
-    per server on each side), then the names are looked up by equi-joins.
+    An as-of join on capture times: the distinct snapshot and catalog
+    capture times of a server are merged into one ordered list, and each
+    snapshot time takes the last catalog time at or before it
+    (``last(..., ignorenulls)`` over the list). This is linear in the number
+    of capture times; names are then looked up by equi-joins.
     """
-    snap_times = snapshots.select("server_name", F.col("date_captured").alias("snap_time")).distinct()
-    cat_times = catalog.select("server_name", F.col("date_captured").alias("cat_time")).distinct()
+    snap_times = snapshots.select(
+        "server_name", F.col("date_captured").alias("t"), F.lit(1).alias("is_snapshot"), F.lit(None).cast("timestamp_ntz").alias("cat")
+    ).distinct()
+    cat_times = catalog.select(
+        "server_name", F.col("date_captured").alias("t"), F.lit(0).alias("is_snapshot"), F.col("date_captured").alias("cat")
+    ).distinct()
+    upto = Window.partitionBy("server_name").orderBy("t", "is_snapshot").rowsBetween(Window.unboundedPreceding, 0)
     in_force = (
-        snap_times.join(cat_times, "server_name")
-        .filter(F.col("cat_time") <= F.col("snap_time"))
-        .groupBy("server_name", "snap_time")
-        .agg(F.max("cat_time").alias("cat_time"))
+        snap_times.unionByName(cat_times)
+        .withColumn("cat_time", F.last("cat", ignorenulls=True).over(upto))
+        .filter((F.col("is_snapshot") == 1) & F.col("cat_time").isNotNull())
+        .select("server_name", F.col("t").alias("snap_time"), "cat_time")
     )
     names = catalog.select(
         "server_name", F.col("date_captured").alias("cat_time"), "database_id", F.col("name").alias("database_name")

@@ -63,3 +63,27 @@ def errorlog_error_summary(parsed: DataFrame) -> DataFrame:
     return errors.groupBy("server_name", "log_day", "error_number").agg(
         F.count(F.lit(1)).alias("occurrences"), F.max("severity").alias("max_severity")
     )
+
+
+_LOGIN_FAILED = r"^Login failed for user '(.*)'\. Reason: (.*)$"
+
+
+def errorlog_failed_logins(parsed: DataFrame) -> DataFrame:
+    """Failed logins recorded in the error logs, per server, day and login.
+
+    Complements the audit trail on servers whose audit does not capture
+    failed logins: ``failures`` counts the dated ``Login failed for user``
+    lines, with the first and last time and the distinct reasons given.
+    """
+    failed = parsed.filter(F.col("log_date").isNotNull() & F.col("log_text").rlike(_LOGIN_FAILED)).select(
+        "server_name",
+        "log_date",
+        F.regexp_extract("log_text", _LOGIN_FAILED, 1).alias("login_name"),
+        F.regexp_extract("log_text", _LOGIN_FAILED, 2).alias("reason"),
+    )
+    return failed.groupBy("server_name", F.to_date("log_date").alias("log_day"), "login_name").agg(
+        F.count(F.lit(1)).alias("failures"),
+        F.min("log_date").alias("first_failure"),
+        F.max("log_date").alias("last_failure"),
+        F.array_sort(F.collect_set("reason")).alias("reasons"),
+    )

@@ -58,6 +58,22 @@ GROUP BY ALL
 """
 
 
+ERRORLOG_FAILED_LOGINS_SQL = r"""
+WITH p AS (
+    SELECT server_name, (strptime(substr(line, 1, 19), '%Y-%m-%d %H:%M:%S') + to_milliseconds(CAST(substr(line, 21, 2) AS INTEGER) * 10)) AS log_date,
+           trim(regexp_extract(regexp_extract(line, '^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{2})(.*)$', 2),
+                               '^ *(\S*)(.*)$', 2), ' ') AS log_text
+    FROM errorlog_lines WHERE regexp_matches(line, '^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{2}')
+)
+SELECT server_name, CAST(log_date AS DATE) AS log_day,
+       regexp_extract(log_text, '^Login failed for user ''(.*)''\. Reason: (.*)$', 1) AS login_name,
+       count(*) AS failures, min(log_date) AS first_failure, max(log_date) AS last_failure,
+       list_sort(list(DISTINCT regexp_extract(log_text, '^Login failed for user ''(.*)''\. Reason: (.*)$', 2))) AS reasons
+FROM p WHERE regexp_matches(log_text, '^Login failed for user ''(.*)''\. Reason: (.*)$')
+GROUP BY ALL
+"""
+
+
 def cpu_memory_timeline(spark: SparkSession, root: str) -> DataFrame:
     """CPU and memory series from scheduler-monitor records."""
     return ops.cpu_memory_timeline(read_table(spark, root, "ring_buffer_records"))
@@ -88,6 +104,11 @@ def errorlog_error_summary(spark: SparkSession, root: str) -> DataFrame:
     return elog.errorlog_error_summary(elog.parse_lines(read_table(spark, root, "errorlog_lines")))
 
 
+def errorlog_failed_logins(spark: SparkSession, root: str) -> DataFrame:
+    """Failed logins from the error logs per server, day and login."""
+    return elog.errorlog_failed_logins(elog.parse_lines(read_table(spark, root, "errorlog_lines")))
+
+
 def security_event_log(spark: SparkSession, root: str) -> DataFrame:
     """Security audit log from DDL events."""
     return sec.security_event_log(read_table(spark, root, "ddl_events"))

@@ -104,6 +104,16 @@ def appended_rows(snapshots: DataFrame) -> DataFrame:
     return snapshots.select(F.to_date("date_captured").alias("capture_date"), *_history_columns(False))
 
 
+def by_capture_date(rows: DataFrame) -> DataFrame:
+    """Lay history rows out for a write partitioned by capture_date.
+
+    Range partitioning on (capture_date, server_name, date_captured) gives
+    each task a contiguous slice, so a day's folder gets a few files rather
+    than one per input task, and a day holding most rows is still split.
+    """
+    return rows.repartitionByRange("capture_date", "server_name", "date_captured")
+
+
 def purge_cutoff(as_of=DEFAULT_AS_OF, days: int = 10):
     """The retention cutoff: ``as_of`` minus ``days``, keeping the time of day."""
     return as_of - timedelta(days=days)

@@ -228,8 +228,11 @@ def monthly_backup_export(spark: SparkSession, root: str, export_path: str | Non
     """
     rows = ops.export_rows(read_table(spark, root, "backup_history"))
     path = export_path or f"{run_folder(spark, 'backup_export')}/csv"
+    # Range partitioning keeps each month in few tasks (few files per folder)
+    # while a very large month is still split by finish time.
     (
-        rows.write.mode("overwrite")
+        rows.repartitionByRange("file_name", "backup_finish_date")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("header", True)
         .options(**CSV_OPTIONS)

@@ -149,7 +149,7 @@ def history_append(spark: SparkSession, root: str, history_path: str | None = No
     """Append snapshot rows to a history table partitioned by capture date; returns the table read back."""
     rows = ops.appended_rows(read_table(spark, root, "file_snapshots"))
     path = history_path or f"{run_folder(spark, 'io_history')}/history"
-    append_table(rows, path, ["capture_date"])
+    append_table(ops.by_capture_date(rows), path, ["capture_date"])
     return spark.read.parquet(path).select(*rows.columns)
 
 
@@ -170,11 +170,13 @@ def file_io_capture(
     rows = ops.history_rows(snapshots, read_table(spark, root, "db_catalog"))
     base = folder or run_folder(spark, "io_capture")
     history_path = f"{base}/history"
-    append_table(rows.withColumn("capture_date", F.to_date("date_captured")), history_path, ["capture_date"])
+    append_table(ops.by_capture_date(rows.withColumn("capture_date", F.to_date("date_captured"))), history_path, ["capture_date"])
     history = spark.read.parquet(history_path).select(*rows.columns)
     survivors = ops.retention_purge(history, as_of, days, max_rows)
     survivors_path = f"{base}/history_after_purge"
-    overwrite_table(survivors.withColumn("capture_date", F.to_date("date_captured")), survivors_path, ["capture_date"])
+    overwrite_table(
+        ops.by_capture_date(survivors.withColumn("capture_date", F.to_date("date_captured"))), survivors_path, ["capture_date"]
+    )
     return read_written(spark, survivors_path).select(*rows.columns)
 
 

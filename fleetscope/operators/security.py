@@ -27,9 +27,18 @@ COMMAND_LIMIT = 5000
 _EVENT_SCHEMA = ", ".join(f"{tag} array<string>" for tag, _ in FIELDS.values())
 
 
+def security_events(ddl_events: DataFrame) -> DataFrame:
+    """DDL events of the server and database security groups."""
+    return ddl_events.filter(F.col("event_group").isin(*SECURITY_GROUPS))
+
+
 def security_event_log(ddl_events: DataFrame) -> DataFrame:
     """One row per distinct security event: envelope time and login plus the parsed payload fields."""
-    events = ddl_events.filter(F.col("event_group").isin(*SECURITY_GROUPS)).dropDuplicates(["event_id"])
+    return parse_security_events(security_events(ddl_events).dropDuplicates(["event_id"]))
+
+
+def parse_security_events(events: DataFrame) -> DataFrame:
+    """Log rows for security events, one per input row: envelope time and login plus payload fields."""
     doc = cut_after(F.col("event_xml"), "</EVENT_INSTANCE>")
     parsed = events.select("event_id", "server_name", "post_time", "original_login", doc.alias("doc")).select(
         "*", parse_xml(F.col("doc"), _EVENT_SCHEMA).alias("x")

@@ -113,10 +113,11 @@ def _landing(root: str, table: str) -> jobs.Landing:
     return jobs.Landing(root, f"{table}.parquet")
 
 
-def _finish(query) -> None:
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+def _finish(queries) -> None:
+    for query in queries if isinstance(queries, list) else [queries]:
+        query.awaitTermination()
+        if query.exception() is not None:
+            raise query.exception()
 
 
 def _table(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:

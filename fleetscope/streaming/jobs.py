@@ -1,11 +1,12 @@
 """Structured Streaming jobs over landed export files.
 
-Every job reads a landing folder as a file stream with an explicit schema,
-applies the same operators as the batch reports, and writes through
-``foreachBatch`` with the key-based writers in :mod:`fleetscope.streaming.merge`.
-The checkpoint records which files were consumed; the key-based writes make
-a replayed micro-batch (after a crash between write and commit) or a record
-landed twice add nothing.
+Every job reads a landing folder as a file stream with an explicit schema and
+applies the same operators as the batch reports. Append-only tables are
+deduplicated with watermarked state and written by Spark's exactly-once
+Parquet file sink; tables whose rows get replaced (latest capture wins,
+running window counts, re-sent backup sets) are written through
+``foreachBatch`` with the key-based upsert of :mod:`fleetscope.streaming.merge`,
+which a replayed micro-batch leaves unchanged.
 
 In production the trigger fires about every second; ``available_now=True``
 processes everything landed so far and stops, which is how batch schedulers
@@ -23,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from fleetscope.operators import audit, security, storage, telemetry
 from fleetscope.schemas import AUDIT_EVENTS, BACKUP_HISTORY, DDL_EVENTS, FILE_SNAPSHOTS, RING_BUFFER_RECORDS
-from fleetscope.streaming.merge import insert_new, upsert
+from fleetscope.streaming.merge import upsert
 
 
 @dataclass(frozen=True)
@@ -48,33 +49,77 @@ def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool, nam
     return writer.start()
 
 
-def audit_event_stream(
-    spark: SparkSession, landing: Landing, target: str, quarantine: str, checkpoint: str, available_now: bool = False
-) -> StreamingQuery:
-    """Apply the audit policy to arriving records; malformed ones go to quarantine, never to the result.
+def _deduplicated(stream: DataFrame, keys: list[str], retention: str) -> DataFrame:
+    """Drop records whose key already arrived within ``retention`` of arrival time.
 
-    The audit table is partitioned by event date and keyed by event_id, so a
-    record seen again (late, re-sent or replayed) is never appended twice.
+    The watermark is on the arrival time of each micro-batch
+    (``current_timestamp()``, fixed per batch and replayed identically from
+    the offset log), not on event time: an event that arrives days late is
+    still kept, while the deduplication state only holds keys that arrived
+    within ``retention`` (RocksDB state store, checkpointed). The check costs
+    the same however large the table written so far is.
     """
+    return (
+        stream.withColumn("_arrived", F.current_timestamp())
+        .withWatermark("_arrived", retention)
+        .dropDuplicatesWithinWatermark(keys)
+        .drop("_arrived")
+    )
 
-    def handle(batch: DataFrame, _batch_id: int) -> None:
-        insert_new(audit.malformed(batch), quarantine, ["event_id"])
-        kept = audit.audit_policy_filter(audit.well_formed(batch)).withColumn("event_date", F.to_date("event_time"))
-        insert_new(kept, target, ["event_id"], "event_date")
 
-    return _start(landing.read(spark, AUDIT_EVENTS), handle, checkpoint, available_now, "audit_event_stream")
+def _file_sink(stream: DataFrame, target: str, partition_col: str, checkpoint: str, available_now: bool, name: str):
+    """Exactly-once Parquet file sink: its commit log makes a replayed micro-batch invisible to readers."""
+    writer = (
+        stream.writeStream.format("parquet")
+        .partitionBy(partition_col)
+        .option("checkpointLocation", checkpoint)
+        .queryName(name)
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
+    return writer.start(target)
 
 
-def security_event_stream(
-    spark: SparkSession, landing: Landing, target: str, checkpoint: str, available_now: bool = False
-) -> StreamingQuery:
-    """Parse arriving security DDL events into the security log, dropping events already written."""
+def audit_event_stream(
+    spark: SparkSession,
+    landing: Landing,
+    target: str,
+    quarantine: str,
+    checkpoint: str,
+    available_now: bool = False,
+    retention: str = "7 days",
+) -> list[StreamingQuery]:
+    """Apply the audit policy to arriving records; malformed ones go to quarantine, never to the result.
+
+    Two queries share the landing folder: audited well-formed records are
+    deduplicated on event_id (repeats arriving within ``retention``) and
+    appended to the audit table partitioned by event date; malformed records
+    are appended as they arrive to the quarantine table. Late records are
+    kept like any other. Both sinks are exactly-once across restarts from
+    their checkpoints.
+    """
+    raw = landing.read(spark, AUDIT_EVENTS)
+    kept = _deduplicated(
+        audit.well_formed(raw).filter(F.col("action_group").isin(*audit.AUDITED_GROUPS)), ["event_id"], retention
+    ).select(*audit.RECORD_COLUMNS, F.to_date("event_time").alias("event_date"))
+    bad = audit.malformed(raw).withColumn("received_date", F.current_date())
+    return [
+        _file_sink(kept, target, "event_date", f"{checkpoint}/audit", available_now, "audit_event_stream"),
+        _file_sink(bad, quarantine, "received_date", f"{checkpoint}/quarantine", available_now, "audit_quarantine"),
+    ]
 
-    def handle(batch: DataFrame, _batch_id: int) -> None:
-        rows = security.security_event_log(batch).withColumn("post_date", F.to_date("post_time"))
-        insert_new(rows, target, ["event_id"], "post_date")
 
-    return _start(landing.read(spark, DDL_EVENTS), handle, checkpoint, available_now, "security_event_stream")
+def security_event_stream(
+    spark: SparkSession,
+    landing: Landing,
+    target: str,
+    checkpoint: str,
+    available_now: bool = False,
+    retention: str = "7 days",
+) -> StreamingQuery:
+    """Parse arriving security DDL events into the security log, dropping events already seen."""
+    events = _deduplicated(security.security_events(landing.read(spark, DDL_EVENTS)), ["event_id"], retention)
+    rows = security.parse_security_events(events).withColumn("post_date", F.to_date("post_time"))
+    return _file_sink(rows, target, "post_date", checkpoint, available_now, "security_event_stream")
 
 
 def cpu_memory_stream(
@@ -102,16 +147,17 @@ def cpu_memory_stream(
 
 
 def file_io_capture_stream(
-    spark: SparkSession, landing: Landing, target: str, checkpoint: str, available_now: bool = False
+    spark: SparkSession,
+    landing: Landing,
+    target: str,
+    checkpoint: str,
+    available_now: bool = False,
+    retention: str = "7 days",
 ) -> StreamingQuery:
     """Append landed file snapshots to the I/O history, once per (server, capture, database, file)."""
-
-    def handle(batch: DataFrame, _batch_id: int) -> None:
-        insert_new(
-            storage.appended_rows(batch), target, ["server_name", "date_captured", "database_id", "file_id"], "capture_date"
-        )
-
-    return _start(landing.read(spark, FILE_SNAPSHOTS), handle, checkpoint, available_now, "file_io_capture_stream")
+    keys = ["server_name", "date_captured", "database_id", "file_id"]
+    snapshots = _deduplicated(landing.read(spark, FILE_SNAPSHOTS), keys, retention)
+    return _file_sink(storage.appended_rows(snapshots), target, "capture_date", checkpoint, available_now, "file_io_capture_stream")
 
 
 def backup_history_merge(

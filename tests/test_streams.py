@@ -31,9 +31,10 @@ def land(source: str, folder: str, parts: int, prefix: str) -> list[str]:
 
 
 def run(query_factory):
-    q = query_factory()
-    q.awaitTermination()
-    assert q.exception() is None
+    started = query_factory()
+    for q in started if isinstance(started, list) else [started]:
+        q.awaitTermination()
+        assert q.exception() is None
 
 
 @pytest.fixture()
@@ -69,7 +70,7 @@ def test_audit_event_stream(spark, sf001, dirs):
     got = spark.read.parquet(f"{base}/audit").select(*audit.RECORD_COLUMNS)
     assert_same_rows(got.collect(), expected.collect(), "audit stream")
     quarantined = spark.read.parquet(f"{base}/quarantine")
-    assert quarantined.count() == audit.malformed(events).select("event_id").distinct().count()
+    assert quarantined.select("event_id").distinct().count() == audit.malformed(events).select("event_id").distinct().count()
     assert quarantined.join(expected, "event_id").count() == 0
 
 

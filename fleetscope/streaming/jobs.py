@@ -182,29 +182,27 @@ def failed_login_bursts(
     target: str,
     checkpoint: str,
     threshold: int = 5,
-    lateness: str = "3 days",
+    retention: str = "7 days",
     available_now: bool = False,
 ) -> StreamingQuery:
     """Failed logins per server, principal and five-minute window, kept when at least ``threshold``.
 
-    Repeated records are dropped within the watermark, windows are aligned
-    to midnight, and counts are emitted in update mode so windows still
-    open when the stream pauses are written too; the key-based upsert keeps
-    the latest count per window, so restarts never double count. Records
-    up to ``lateness`` behind the newest event still count.
+    Repeated records are dropped on arrival (see :func:`_deduplicated`), so
+    records arriving late by any amount still count. Windows are aligned to
+    midnight; counts are emitted in update mode and upserted per window, so
+    a restart from the checkpoint never double counts. The count state holds
+    one small entry per (server, principal, window) with a failed login.
     """
     events = landing.read(spark, AUDIT_EVENTS).filter(
         (F.col("action_group") == "FAILED_LOGIN_GROUP")
         & F.col("event_time").isNotNull()
         & F.col("principal_name").isNotNull()
     )
-    # Watermarks need a zoned timestamp; the session runs in UTC, so the
+    # Windows need a zoned timestamp; the session runs in UTC, so the
     # wall-clock values and the midnight-aligned windows are unchanged.
     counted = (
-        events.withColumn("event_ts", F.col("event_time").cast("timestamp"))
-        .withWatermark("event_ts", lateness)
-        .dropDuplicatesWithinWatermark(["event_id"])
-        .groupBy("server_name", "principal_name", F.window("event_ts", "5 minutes"))
+        _deduplicated(events, ["event_id"], retention)
+        .groupBy("server_name", "principal_name", F.window(F.col("event_time").cast("timestamp"), "5 minutes"))
         .agg(F.count(F.lit(1)).alias("failures"))
         .select(
             "server_name",

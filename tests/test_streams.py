@@ -45,10 +45,12 @@ def dirs(tmp_path):
     return str(stage), str(landing), str(tmp_path)
 
 
-def _two_phase(source, dirs, start):
+def _two_phase(source, dirs, start, newest_first=False):
     """Land half the files, run, land the rest plus a re-sent copy, run again from the checkpoint."""
     stage, landing, base = dirs
     files = land(source, stage, 4, "export")
+    if newest_first:
+        files = files[::-1]
     for f in files[:2]:
         shutil.copy(f, landing)
     run(start)
@@ -85,12 +87,13 @@ def test_security_event_stream(spark, sf001, dirs):
     assert_same_rows(got.collect(), expected.collect(), "security stream")
 
 
-def test_file_io_capture_stream(spark, sf001, dirs):
+@pytest.mark.parametrize("newest_first", [False, True])
+def test_file_io_capture_stream(spark, sf001, dirs, newest_first):
     base = dirs[2]
     start = lambda: jobs.file_io_capture_stream(
         spark, jobs.Landing(dirs[1], max_files_per_trigger=1), f"{base}/history", f"{base}/cp", available_now=True
     )
-    _two_phase(os.path.join(sf001, "file_snapshots.parquet"), dirs, start)
+    _two_phase(os.path.join(sf001, "file_snapshots.parquet"), dirs, start, newest_first)
     expected = storage.appended_rows(read_table(spark, sf001, "file_snapshots"))
     got = spark.read.parquet(f"{base}/history").select(*expected.columns)
     assert_same_rows(got.collect(), expected.collect(), "io stream")
@@ -133,14 +136,15 @@ def test_cpu_memory_stream_keeps_latest_capture(spark, sf001, dirs):
     assert_same_rows(got.collect(), expected.collect(), "cpu stream")
 
 
-def test_failed_login_bursts(spark, data_root, dirs):
+@pytest.mark.parametrize("newest_first", [False, True])
+def test_failed_login_bursts(spark, data_root, dirs, newest_first):
     sf01 = os.path.join(data_root, "sf0.1")
     base = dirs[2]
     start = lambda: jobs.failed_login_bursts(
         spark, jobs.Landing(dirs[1], max_files_per_trigger=1), f"{base}/bursts", f"{base}/cp", threshold=2,
         available_now=True,
     )
-    _two_phase(os.path.join(sf01, "audit_events.parquet"), dirs, start)
+    _two_phase(os.path.join(sf01, "audit_events.parquet"), dirs, start, newest_first)
     expected = duck(sf01).execute(
         """
         WITH e AS (SELECT DISTINCT event_id, server_name, principal_name, event_time FROM audit_events

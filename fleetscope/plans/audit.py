@@ -77,18 +77,18 @@ DEFAULT_NEEDLE = "ADD MEMBER"
 def audit_file_scan(spark: SparkSession, root: str, pattern: str | None = None, fmt: str = "parquet") -> DataFrame:
     """Every landed audit export file matching a wildcard, read as one table with an explicit schema.
 
-    ``audit_file`` names each record's source file: the exported value when
-    present, else the file the record was read from.
+    Columns are copied as exported (nulls stay null); ``audit_file`` is the
+    host's name for the audit file the record came from. ``pattern``
+    defaults to the export folder's audit table and may match many files
+    (JSON exports with ``fmt="json"``).
     """
     path = pattern or table_path(root, "audit_events")
-    raw = spark.read.schema(AUDIT_EVENTS).format(fmt).load(path)
-    source = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1)
-    return raw.select(
-        *[
-            F.coalesce(F.col("audit_file"), source).alias("audit_file") if c == "audit_file" else F.col(c)
-            for c in AUDIT_EVENTS.fieldNames()
-        ]
-    )
+    return spark.read.schema(AUDIT_EVENTS).format(fmt).load(path)
+
+
+def landed_file(df: DataFrame) -> DataFrame:
+    """Add ``landed_file``: the name of the file each record was read from."""
+    return df.withColumn("landed_file", F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1))
 
 
 def audit_policy_filter(spark: SparkSession, root: str) -> DataFrame:

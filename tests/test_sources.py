@@ -38,10 +38,11 @@ def test_audit_file_scan_reads_json_exports(spark, sf001, tmp_path):
     assert_same_rows(got.collect(), events.collect(), "json audit files")
 
 
-def test_audit_file_scan_names_source_file_when_missing(spark, sf001, tmp_path):
+def test_audit_file_scan_keeps_nulls_and_reads_every_file(spark, sf001, tmp_path):
     events = read_table(spark, sf001, "audit_events").withColumn("audit_file", F.lit(None).cast("string"))
     folder = str(tmp_path / "parquet")
-    events.coalesce(1).write.parquet(folder)
+    events.repartition(3).write.parquet(folder)
     got = audit.audit_file_scan(spark, sf001, pattern=os.path.join(folder, "*.parquet"))
-    names = {r.audit_file for r in got.select("audit_file").distinct().collect()}
-    assert len(names) == 1 and next(iter(names)).endswith(".parquet")
+    assert got.filter(F.col("audit_file").isNotNull()).count() == 0
+    assert got.count() == events.count()
+    assert audit.landed_file(got).select("landed_file").distinct().count() == 3

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetscope import DEFAULT_AS_OF
 from fleetscope.operators import backups, compliance, telemetry
 from fleetscope.operators.scorecard import fleet_server_scorecard as _scorecard
-from fleetscope.sources import read_table
+from fleetscope.sources import read_table, spread_small_scan
 
 
 def fleet_server_scorecard(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -16,5 +16,5 @@ def fleet_server_scorecard(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF)
     freshness = backups.backup_freshness(read_table(spark, root, "db_catalog"), read_table(spark, root, "backup_history"), as_of)
     observed = compliance.observed_admins(servers, read_table(spark, root, "server_logins"), as_of)
     unapproved = compliance.unapproved_admins(observed, compliance.approved_pairs(read_table(spark, root, "admin_allowlist")))
-    timeline = telemetry.cpu_memory_timeline(read_table(spark, root, "ring_buffer_records"))
+    timeline = telemetry.cpu_memory_timeline(spread_small_scan(read_table(spark, root, "ring_buffer_records")))
     return _scorecard(servers, freshness, unapproved, timeline, read_table(spark, root, "audit_events"))

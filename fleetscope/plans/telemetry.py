@@ -10,7 +10,7 @@ from fleetscope.operators import security as sec
 from fleetscope.operators import telemetry as ops
 from fleetscope.session import run_folder
 from fleetscope.sinks import read_written
-from fleetscope.sources import read_table
+from fleetscope.sources import read_table, spread_small_scan
 
 ERRORLOG_SEARCH_SQL = r"""
 WITH p AS (
@@ -74,19 +74,24 @@ GROUP BY ALL
 """
 
 
+def ring_buffers(spark: SparkSession, root: str) -> DataFrame:
+    """Ring-buffer records, spread over all cores when the export is small (parsing is CPU-bound)."""
+    return spread_small_scan(read_table(spark, root, "ring_buffer_records"))
+
+
 def cpu_memory_timeline(spark: SparkSession, root: str) -> DataFrame:
     """CPU and memory series from scheduler-monitor records."""
-    return ops.cpu_memory_timeline(read_table(spark, root, "ring_buffer_records"))
+    return ops.cpu_memory_timeline(ring_buffers(spark, root))
 
 
 def cpu_memory_hourly(spark: SparkSession, root: str) -> DataFrame:
     """Hourly CPU and memory summary per server."""
-    return ops.cpu_memory_hourly(ops.cpu_memory_timeline(read_table(spark, root, "ring_buffer_records")))
+    return ops.cpu_memory_hourly(ops.cpu_memory_timeline(ring_buffers(spark, root)))
 
 
 def cpu_load_forecast(spark: SparkSession, root: str, prior_samples: int = 60) -> DataFrame:
     """Next-day hourly CPU forecast per server."""
-    return ops.cpu_load_forecast(ops.cpu_memory_timeline(read_table(spark, root, "ring_buffer_records")), prior_samples)
+    return ops.cpu_load_forecast(ops.cpu_memory_timeline(ring_buffers(spark, root)), prior_samples)
 
 
 def errorlog_search(spark: SparkSession, root: str, needle: str = "Logging SQL Server messages in file") -> DataFrame:

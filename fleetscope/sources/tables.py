@@ -48,3 +48,15 @@ def snapshot_scan(
     """Typed scan of a catalog export keeping each server's latest capture at or before ``as_of``."""
     return latest_capture(read_table(spark, root, relation, fmt), as_of)
 
+
+
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it yields fewer splits than there are cores.
+
+    CPU-heavy row work (XML parsing) runs at scan parallelism, and a small
+    export of one or two row groups would parse in one or two tasks. The
+    check happens while planning (no job); large inputs already have more
+    splits than cores and are returned unchanged, without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

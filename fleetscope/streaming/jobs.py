@@ -1,9 +1,10 @@
 """Structured Streaming jobs over landed export files.
 
 Every job reads a landing folder as a file stream with an explicit schema and
-applies the same operators as the batch reports. Append-only tables are
-deduplicated with watermarked state and written by Spark's exactly-once
-Parquet file sink; tables whose rows get replaced (latest capture wins,
+applies the same operators as the batch reports. High-volume append-only
+tables are deduplicated with watermarked state and written by Spark's
+exactly-once Parquet file sink; the small security log is checked exactly
+against the partitions a batch touches; tables whose rows get replaced (latest capture wins,
 running window counts, re-sent backup sets) are written through
 ``foreachBatch`` with the key-based upsert of :mod:`fleetscope.streaming.merge`,
 which a replayed micro-batch leaves unchanged.
@@ -24,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from fleetscope.operators import audit, security, storage, telemetry
 from fleetscope.schemas import AUDIT_EVENTS, BACKUP_HISTORY, DDL_EVENTS, FILE_SNAPSHOTS, RING_BUFFER_RECORDS
-from fleetscope.streaming.merge import upsert
+from fleetscope.streaming.merge import insert_new, upsert
 
 
 @dataclass(frozen=True)
@@ -109,17 +110,20 @@ def audit_event_stream(
 
 
 def security_event_stream(
-    spark: SparkSession,
-    landing: Landing,
-    target: str,
-    checkpoint: str,
-    available_now: bool = False,
-    retention: str = "7 days",
+    spark: SparkSession, landing: Landing, target: str, checkpoint: str, available_now: bool = False
 ) -> StreamingQuery:
-    """Parse arriving security DDL events into the security log, dropping events already seen."""
-    events = _deduplicated(security.security_events(landing.read(spark, DDL_EVENTS)), ["event_id"], retention)
-    rows = security.parse_security_events(events).withColumn("post_date", F.to_date("post_time"))
-    return _file_sink(rows, target, "post_date", checkpoint, available_now, "security_event_stream")
+    """Parse arriving security DDL events into the security log, dropping events already written.
+
+    Security DDL is rare, so each micro-batch is checked exactly against the
+    log partitions (post dates) it touches: an event re-sent at any later
+    time, or a batch replayed after a crash, adds nothing.
+    """
+
+    def handle(batch: DataFrame, _batch_id: int) -> None:
+        rows = security.parse_security_events(security.security_events(batch).dropDuplicates(["event_id"]))
+        insert_new(rows.withColumn("post_date", F.to_date("post_time")), target, ["event_id"], "post_date")
+
+    return _start(landing.read(spark, DDL_EVENTS), handle, checkpoint, available_now, "security_event_stream")
 
 
 def cpu_memory_stream(
@@ -152,7 +156,7 @@ def file_io_capture_stream(
     target: str,
     checkpoint: str,
     available_now: bool = False,
-    retention: str = "7 days",
+    retention: str = "30 days",
 ) -> StreamingQuery:
     """Append landed file snapshots to the I/O history, once per (server, capture, database, file)."""
     keys = ["server_name", "date_captured", "database_id", "file_id"]

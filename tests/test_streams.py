@@ -60,7 +60,9 @@ def _two_phase(source, dirs, start, newest_first=False):
     run(start)
 
 
-def test_audit_event_stream(spark, sf001, dirs):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_audit_event_stream(spark, data_root, dirs, folder):
+    sf001 = os.path.join(data_root, folder)
     base = dirs[2]
     landing = jobs.Landing(dirs[1], max_files_per_trigger=1)
     start = lambda: jobs.audit_event_stream(
@@ -76,7 +78,9 @@ def test_audit_event_stream(spark, sf001, dirs):
     assert quarantined.join(expected, "event_id").count() == 0
 
 
-def test_security_event_stream(spark, sf001, dirs):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_security_event_stream(spark, data_root, dirs, folder):
+    sf001 = os.path.join(data_root, folder)
     base = dirs[2]
     start = lambda: jobs.security_event_stream(
         spark, jobs.Landing(dirs[1], max_files_per_trigger=1), f"{base}/log", f"{base}/cp", available_now=True

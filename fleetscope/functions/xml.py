@@ -62,6 +62,9 @@ def first_nested(outer: Column, *path: str) -> Column:
 def guarded_text(ok: Column, doc: Column, path: str) -> Column:
     """All text under the first node at ``path`` (markup removed, entities decoded); null when absent.
 
-    ``xpath`` fails on malformed input, so it runs only where ``ok`` holds.
+    ``xpath`` fails on malformed input and refuses document type
+    declarations, so it runs only where ``ok`` holds and the payload
+    declares no DTD.
     """
-    return F.when(ok & F.xpath_boolean(doc, F.lit(path)), F.xpath_string(doc, F.lit(path)))
+    safe = ok & ~doc.contains("<!DOCTYPE")
+    return F.when(safe & F.xpath_boolean(doc, F.lit(path)), F.xpath_string(doc, F.lit(path)))

@@ -20,7 +20,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     stamp = F.regexp_extract("line", _DATED, 1)
     rest = F.regexp_extract("line", _DATED, 2)
     dated = stamp != ""
-    log_date = F.to_timestamp_ntz(F.when(dated, stamp), F.lit("yyyy-MM-dd HH:mm:ss.SS"))
+    # An impossible date (month 13) gives a null time instead of failing the job.
+    log_date = F.try_to_timestamp(F.when(dated, stamp), F.lit("yyyy-MM-dd HH:mm:ss.SS")).cast("timestamp_ntz")
     return lines.select(
         "server_name",
         "log_file",

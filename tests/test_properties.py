@@ -278,3 +278,10 @@ def test_every_exported_table_reads_with_its_schema(spark, data_root):
     for folder in ["sf0.001", "odd"]:
         for name in TABLES:
             assert read_table(spark, os.path.join(data_root, folder), name).schema == TABLES[name]
+
+
+def test_impossible_log_date_gives_null_time(spark):
+    # Made-up log line for the test with a month that does not exist.
+    rows = [("s", "ERRORLOG", 1, "2026-13-45 11:01:58.93 Server      text")]
+    parsed = errorlog.parse_lines(spark.createDataFrame(rows, ERRORLOG_LINES)).collect()
+    assert parsed[0].log_date is None and parsed[0].process_info == "Server" and parsed[0].log_text == "text"

@@ -102,3 +102,14 @@ def test_security_log_edge_events(spark):
     assert out[1].tsql_command == "ALTER SERVER ROLE [sysadmin] ADD MEMBER [a&b]"
     assert out[2].event_type is None and out[2].tsql_command is None and out[2].login_name is None
     assert len(out[4].tsql_command) == 5000
+
+
+def test_payload_with_a_document_type_does_not_fail(spark):
+    # Made-up event for the test, carrying a DTD that the XPath reader refuses.
+    x = (
+        '<!DOCTYPE a [<!ENTITY e "x">]><EVENT_INSTANCE><EventType>A</EventType>'
+        "<TSQLCommand><CommandText>c</CommandText></TSQLCommand></EVENT_INSTANCE>"
+    )
+    rows = [(1, "s", "DDL_SERVER_SECURITY_EVENTS", dt.datetime(2026, 1, 1), "u", x)]
+    out = security.security_event_log(spark.createDataFrame(rows, DDL_EVENTS)).collect()
+    assert len(out) == 1 and out[0].tsql_command is None

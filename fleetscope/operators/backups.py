@@ -202,3 +202,22 @@ def export_rows(history: DataFrame) -> DataFrame:
     """Backup history rows to export, each tagged with its month's file name (repeats stay)."""
     done = history.filter(F.col("backup_finish_date").isNotNull())
     return done.select(month_file_name(F.col("backup_finish_date")).alias("file_name"), *history.columns)
+
+
+def orphaned_backups(catalog: DataFrame, history: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Backup history of databases absent from their server's current catalog.
+
+    Dropped or renamed databases leave backup sets behind that still occupy
+    backup storage. History is reduced to one row per (server, database key)
+    first; the anti join then compares per-database rows only.
+    """
+    current = latest_capture(catalog, as_of).select("server_name", name_key("name").alias("database_key"))
+    sets = distinct_backup_sets(history)
+    per_db = sets.groupBy("server_name", name_key("database_name").alias("database_key")).agg(
+        F.count(F.lit(1)).alias("backup_sets"),
+        F.max("backup_finish_date").alias("last_finish"),
+        F.sum("backup_size").alias("total_bytes"),
+    )
+    servers = current.select("server_name").distinct()
+    known = per_db.join(servers, "server_name", "left_semi")
+    return known.join(current, ["server_name", "database_key"], "left_anti")

@@ -163,6 +163,25 @@ FROM cur c LEFT JOIN listeners l ON l.server_name = c.server_name AND l.replica_
 """
 
 
+ORPHANED_BACKUPS_SQL = f"""WITH {_CURRENT_CATALOG},
+sets AS (SELECT DISTINCT * FROM backup_history),
+per_db AS (
+    SELECT server_name, lower(rtrim(database_name, ' ')) AS database_key, count(*) AS backup_sets,
+           max(backup_finish_date) AS last_finish, sum(backup_size)::BIGINT AS total_bytes
+    FROM sets GROUP BY ALL
+)
+SELECT p.* FROM per_db p
+WHERE p.server_name IN (SELECT server_name FROM current_catalog)
+  AND NOT EXISTS (SELECT 1 FROM current_catalog c
+                  WHERE c.server_name = p.server_name AND lower(rtrim(c.name, ' ')) = p.database_key)
+"""
+
+
+def orphaned_backups(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Backup history of databases no longer in their server's current catalog."""
+    return ops.orphaned_backups(read_table(spark, root, "db_catalog"), read_table(spark, root, "backup_history"), as_of)
+
+
 def snapshot_scan(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Each server's latest catalog capture at or before ``as_of``, read with the declared schema."""
     return _snapshot_scan(spark, root, "db_catalog", as_of)

@@ -186,27 +186,30 @@ def failed_login_bursts(
     target: str,
     checkpoint: str,
     threshold: int = 5,
-    retention: str = "7 days",
+    lateness: str = "120 days",
     available_now: bool = False,
 ) -> StreamingQuery:
     """Failed logins per server, principal and five-minute window, kept when at least ``threshold``.
 
-    Repeated records are dropped on arrival (see :func:`_deduplicated`), so
-    records arriving late by any amount still count. Windows are aligned to
-    midnight; counts are emitted in update mode and upserted per window, so
-    a restart from the checkpoint never double counts. The count state holds
-    one small entry per (server, principal, window) with a failed login.
+    Windows are aligned to midnight. One event-time watermark, ``lateness``
+    behind the newest failed login, bounds both the repeat check on
+    event_id and the window counts: records up to ``lateness`` late still
+    count (exports land out of time order by up to a quarter), and state
+    older than that is dropped. Counts are emitted in update mode and
+    upserted per window, so a restart from the checkpoint never double counts.
     """
     events = landing.read(spark, AUDIT_EVENTS).filter(
         (F.col("action_group") == "FAILED_LOGIN_GROUP")
         & F.col("event_time").isNotNull()
         & F.col("principal_name").isNotNull()
     )
-    # Windows need a zoned timestamp; the session runs in UTC, so the
+    # Watermarks need a zoned timestamp; the session runs in UTC, so the
     # wall-clock values and the midnight-aligned windows are unchanged.
     counted = (
-        _deduplicated(events, ["event_id"], retention)
-        .groupBy("server_name", "principal_name", F.window(F.col("event_time").cast("timestamp"), "5 minutes"))
+        events.withColumn("event_ts", F.col("event_time").cast("timestamp"))
+        .withWatermark("event_ts", lateness)
+        .dropDuplicatesWithinWatermark(["event_id"])
+        .groupBy("server_name", "principal_name", F.window("event_ts", "5 minutes"))
         .agg(F.count(F.lit(1)).alias("failures"))
         .select(
             "server_name",

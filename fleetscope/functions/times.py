@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -32,3 +32,8 @@ def legacy_datetime_stamp(ts: Column) -> Column:
 def month_file_name(d: Column) -> Column:
     """``Output-<English month name>_<yyyy>.csv`` for the month of ``d``."""
     return F.concat(F.lit("Output-"), F.date_format(d, "MMMM"), F.lit("_"), F.date_format(d, "yyyy"), F.lit(".csv"))
+
+
+def with_month_file(df: DataFrame, date_col: str) -> DataFrame:
+    """Rows with a non-null ``date_col``, each tagged first with its month's ``file_name`` (repeats stay)."""
+    return df.filter(F.col(date_col).isNotNull()).select(month_file_name(F.col(date_col)).alias("file_name"), *df.columns)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetscope import DEFAULT_AS_OF
 from fleetscope.functions import legacy_datetime_stamp, month_file_name, name_key
+from fleetscope.functions.times import with_month_file
 from fleetscope.sources import latest_capture
 
 BACKUP_TYPES = {"D": "last_full", "I": "last_differential", "L": "last_log"}
@@ -200,9 +201,7 @@ def month_windows(ranges: DataFrame, prefix: str = "D:\\Temp\\", keys: tuple[str
 
 def export_rows(history: DataFrame) -> DataFrame:
     """Backup history rows to export, each tagged with its month's file name (repeats stay)."""
-    done = history.filter(F.col("backup_finish_date").isNotNull())
-    return done.select(month_file_name(F.col("backup_finish_date")).alias("file_name"), *history.columns)
-
+    return with_month_file(history, "backup_finish_date")
 
 def orphaned_backups(catalog: DataFrame, history: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Backup history of databases absent from their server's current catalog.

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from fleetscope import DEFAULT_AS_OF
 from fleetscope.operators import backups as ops
@@ -12,6 +11,7 @@ from fleetscope.operators import catalog as cat
 from fleetscope.schemas import BACKUP_HISTORY
 from fleetscope.session import run_folder
 from fleetscope.sinks import replace_partitions
+from fleetscope.sinks.csv import read_monthly_csv, write_monthly_csv
 from fleetscope.sources import read_table, snapshot_scan as _snapshot_scan
 
 _CURRENT_CATALOG = """
@@ -231,36 +231,15 @@ def month_windows(spark: SparkSession, root: str, prefix: str = "D:\\Temp\\") ->
     return ops.month_windows(ops.history_ranges(read_table(spark, root, "backup_history")), prefix)
 
 
-# Keep microseconds and names with leading or trailing blanks intact in the CSV files.
-CSV_OPTIONS = {
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
-
-
 def monthly_backup_export(spark: SparkSession, root: str, export_path: str | None = None) -> DataFrame:
     """Export backup history as CSV, one folder per month file name; returns the rows read back.
 
-    Folders are written with a header; a rerun overwrites only the months
-    it exports (dynamic partition overwrite).
+    Rows without a finish date are not exported; a rerun overwrites only the
+    months it exports.
     """
-    rows = ops.export_rows(read_table(spark, root, "backup_history"))
     path = export_path or f"{run_folder(spark, 'backup_export')}/csv"
-    # Range partitioning keeps each month in few tasks (few files per folder)
-    # while a very large month is still split by finish time.
-    (
-        rows.repartitionByRange("file_name", "backup_finish_date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("header", True)
-        .options(**CSV_OPTIONS)
-        .partitionBy("file_name")
-        .csv(path)
-    )
-    schema = StructType([*BACKUP_HISTORY.fields, StructField("file_name", StringType())])
-    back = spark.read.schema(schema).option("header", True).options(**CSV_OPTIONS).csv(path)
-    return back.select("file_name", *BACKUP_HISTORY.fieldNames())
+    write_monthly_csv(read_table(spark, root, "backup_history"), "backup_finish_date", path)
+    return read_monthly_csv(spark, path, BACKUP_HISTORY)
 
 
 def database_inventory_changes(spark: SparkSession, root: str) -> DataFrame:

@@ -57,12 +57,3 @@ def parse_security_events(events: DataFrame) -> DataFrame:
         command.alias("tsql_command"),
     )
 
-
-def time_clustered(df: DataFrame, time_col: str, partitions: int | None = None) -> DataFrame:
-    """Range-partition by ``time_col`` and sort inside each partition.
-
-    Each output partition (and so each written file) covers a time range
-    disjoint from the others; equal times never straddle two partitions.
-    """
-    ranged = df.repartitionByRange(partitions, time_col) if partitions else df.repartitionByRange(time_col)
-    return ranged.sortWithinPartitions(time_col)

@@ -9,7 +9,7 @@ from fleetscope.operators import errorlog as elog
 from fleetscope.operators import security as sec
 from fleetscope.operators import telemetry as ops
 from fleetscope.session import run_folder
-from fleetscope.sinks import read_written
+from fleetscope.sinks import read_written, write_time_clustered
 from fleetscope.sources import read_table, spread_small_scan
 
 ERRORLOG_SEARCH_SQL = r"""
@@ -148,5 +148,5 @@ def time_clustered_write(
     """
     log = sec.security_event_log(read_table(spark, root, "ddl_events")).select(*TIME_CLUSTERED_COLUMNS)
     path = log_path or f"{run_folder(spark, 'security_log')}/log"
-    sec.time_clustered(log, "post_time", partitions).write.mode("overwrite").parquet(path)
+    write_time_clustered(log, path, "post_time", partitions)
     return read_written(spark, path, log.schema)

@@ -1,5 +1,5 @@
 """Writers for the tables the jobs maintain (Parquet and CSV folders)."""
 
-from fleetscope.sinks.tables import append_table, overwrite_table, read_written, replace_partitions
+from fleetscope.sinks.tables import append_table, overwrite_table, read_written, replace_partitions, write_time_clustered
 
-__all__ = ["append_table", "overwrite_table", "read_written", "replace_partitions"]
+__all__ = ["append_table", "overwrite_table", "read_written", "replace_partitions", "write_time_clustered"]

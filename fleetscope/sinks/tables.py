@@ -37,3 +37,14 @@ def read_written(spark: SparkSession, path: str, schema: StructType | None = Non
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(path)
+
+
+def write_time_clustered(df: DataFrame, path: str, time_col: str, partitions: int | None = None) -> None:
+    """Write ``df`` range-partitioned and sorted by ``time_col`` (replacing the table at ``path``).
+
+    Each written file covers a ``time_col`` range disjoint from the other
+    files' ranges (equal times never straddle two files) and is sorted
+    inside, so Parquet min/max statistics let time-range reads skip files.
+    """
+    ranged = df.repartitionByRange(partitions, time_col) if partitions else df.repartitionByRange(time_col)
+    ranged.sortWithinPartitions(time_col).write.mode("overwrite").parquet(path)

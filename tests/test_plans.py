@@ -33,10 +33,12 @@ def _plan(df) -> str:
 
 
 @pytest.mark.parametrize("name,job", JOBS, ids=[n for n, _ in JOBS])
-def test_no_python_in_the_plan(spark, sf001, name, job):
+def test_no_python_or_pairwise_join_in_the_plan(spark, sf001, name, job):
     plan = _plan(job(spark, sf001))
     for marker in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF"):
         assert marker not in plan, f"{name} runs Python: {marker}"
+    for marker in ("CartesianProduct", "BroadcastNestedLoopJoin"):
+        assert marker not in plan, f"{name} pairs rows without a key: {marker}"
 
 
 def test_capture_filter_reaches_the_scan(spark, sf001):

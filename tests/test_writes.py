@@ -61,12 +61,26 @@ def test_admin_review_queues_a_report_only_with_findings(spark, sf001, tmp_path)
     found = compliance.admin_review(spark, sf001, folder=folder)
     assert found.count() > 0
     assert spark.read.parquet(f"{folder}/outbox").count() == 1
+    compliance.admin_review(spark, sf001, folder=folder)
+    assert spark.read.parquet(f"{folder}/outbox").count() == 1
+    compliance.admin_review(spark, sf001, as_of=dt.datetime(2026, 12, 31), folder=folder)
+    assert spark.read.parquet(f"{folder}/outbox").count() == 2
     empty = str(tmp_path / "review_empty")
     none = compliance.admin_review(spark, sf001, as_of=dt.datetime(2000, 1, 1), folder=empty)
     # Before any capture nothing is observed, so only stale approvals remain.
     assert none.filter("kind = 'unapproved'").count() == 0
 
 
+def test_compliance_report_outbox(spark, sf001, tmp_path):
+    outbox = str(tmp_path / "outbox")
+    first = compliance.compliance_report(spark, sf001, outbox_path=outbox).collect()
+    assert len(first) == 1 and first[0].finding_count > 0
+    capped = compliance.compliance_report(spark, sf001, max_rows=1, outbox_path=outbox).collect()
+    assert len(capped) == 1 and capped[0].omitted_rows > 0
+    assert spark.read.parquet(outbox).count() == 1
+    assert compliance.compliance_report(spark, sf001, as_of=dt.datetime(2000, 1, 1), outbox_path=str(tmp_path / "o2")).count() >= 0
+
+
 def test_monthly_export_round_trip_and_rerun(spark, sf001, tmp_path):
     path = str(tmp_path / "csv")
     first = backups.monthly_backup_export(spark, sf001, export_path=path).collect()

@@ -46,3 +46,15 @@ def test_audit_file_scan_keeps_nulls_and_reads_every_file(spark, sf001, tmp_path
     assert got.filter(F.col("audit_file").isNotNull()).count() == 0
     assert got.count() == events.count()
     assert audit.landed_file(got).select("landed_file").distinct().count() == 3
+
+
+def test_text_error_logs_with_windows_line_endings(spark, tmp_path):
+    # Made-up log lines for the test, written with CRLF endings as Windows hosts do.
+    folder = tmp_path / "srv-a"
+    folder.mkdir()
+    lines = ["2026-10-01 11:01:58.93 Server      first", "        continued", "2026-10-01 11:02:00.00 spid5s      last"]
+    (folder / "ERRORLOG.1").write_bytes(("\r\n".join(lines) + "\r\n").encode("utf-8"))
+    got = sorted(read_errorlog_files(spark, str(tmp_path / "*" / "ERRORLOG*")).collect())
+    assert [(r.server_name, r.log_file, r.line_no, r.line) for r in got] == [
+        ("srv-a", "ERRORLOG.1", i + 1, line) for i, line in enumerate(lines)
+    ]

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -125,7 +123,3 @@ def audit_statement_search(spark: SparkSession, root: str, needle: str = DEFAULT
     """Audit records whose statement contains a phrase."""
     return ops.audit_statement_search(read_table(spark, root, "audit_events"), needle)
 
-
-def landed_files(folder: str) -> str:
-    """Wildcard matching every Parquet export file in ``folder``."""
-    return os.path.join(folder, "*.parquet")

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetscope.llm import exact_dedup, language_id, near_dedup, packing, passage_dedup
+from fleetscope.llm import exact_dedup, html_text, language_id, near_dedup, packing, passage_dedup, vector_search
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 
@@ -49,3 +49,14 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Documents without the 35-word passages that occur more than once, as counts and a digest."""
     kept = passage_dedup.remove_repeated_passages(_table(spark, root, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 highest inner products for every twentieth vector, against all vectors."""
+    vectors = vector_search.integer_vectors(_table(spark, root, "embeddings"))
+    return vector_search.top_k(vectors, vectors.where("vec_id % 20 = 0"), 20)
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every web page."""
+    return html_text.extract_text(_table(spark, root, "pages"))

@@ -9,6 +9,8 @@ import pyarrow as pa
 
 #: Bytes of text that an operator turns into arrays at a time; one longer text is taken whole.
 CHUNK_BYTES = 1 << 20
+#: Texts at a time, however short.
+CHUNK_TEXTS = 1000
 
 _WHITE = np.zeros(256, dtype=bool)
 _WHITE[[0x20, *range(0x09, 0x0E)]] = True
@@ -33,7 +35,8 @@ def chunks(bounds: np.ndarray, size: int = CHUNK_BYTES) -> Iterator[tuple[int, i
     """Ranges of texts that hold up to ``size`` bytes together, or one longer text."""
     first, n = 0, len(bounds) - 1
     while first < n:
-        last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + size, side="right")) - 1)
+        fitting = int(np.searchsorted(bounds, bounds[first] + size, side="right")) - 1
+        last = min(max(first + 1, fitting), first + CHUNK_TEXTS)
         yield first, last
         first = last
 
@@ -67,22 +70,35 @@ def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
     return starts, ends
 
 
-def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hash of each word's bytes, from running sums of a polynomial in an odd base."""
-    n = len(data) + 1
+def span_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hash of each span of 64-bit codes, from running sums of a polynomial in an odd base."""
+    n = len(codes) + 1
     sums = np.zeros(n, dtype=np.uint64)
-    np.cumsum(_BYTE_CODES[data] * _power_table(_BASE, n)[:-1], out=sums[1:])
+    np.cumsum(codes * _power_table(_BASE, n)[:-1], out=sums[1:])
     inverse = pow(_BASE, -1, 1 << 64)
     return mixed((sums[ends] - sums[starts]) * _power_table(inverse, n)[starts] + (ends - starts).astype(np.uint64))
 
 
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of each word's bytes."""
+    return span_hashes(_BYTE_CODES[data], starts, ends)
+
+
 def run_hashes(symbols: np.ndarray, length: int) -> np.ndarray:
-    """Hash of each run of ``length`` consecutive symbols, in order of their first symbol."""
+    """Hash of each run of ``length`` consecutive symbols, in order of their first symbol.
+
+    Runs of 1, 2, 4, ... symbols are built from two halves each, and those that
+    make up ``length`` are put together.
+    """
     n = max(0, len(symbols) - length + 1)
-    out = np.zeros(n, dtype=np.uint64)
-    for i in range(length):
-        out *= np.uint64(_BASE)
-        out += symbols[i : i + n]
+    out, done, part, size, base = np.zeros(n, dtype=np.uint64), 0, symbols, 1, _BASE
+    while n and done < length:
+        if length & size:
+            out = out * np.uint64(base) + part[done : done + n]
+            done += size
+        if done < length:
+            part = part[:-size] * np.uint64(base) + part[size:]
+            size, base = 2 * size, base * base % (1 << 64)
     return mixed(out)
 
 
@@ -96,3 +112,24 @@ def lists(values: np.ndarray, counts: np.ndarray, kind: pa.DataType) -> pa.Array
     """Arrow lists of the given lengths over consecutive values."""
     ends = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(values, type=kind))
+
+
+def gram_table(data: np.ndarray, bounds: np.ndarray, codes: np.ndarray, sizes: tuple[int, ...], bits: int) -> np.ndarray:
+    """One row per text: square roots of hashed counts of neighbouring bytes, scaled to length 1.
+
+    ``codes`` says what each byte counts as, ``sizes`` how many neighbours form
+    a gram; a row has 2 ** ``bits`` columns.
+    """
+    n, width, code = len(bounds) - 1, 1 << bits, codes[data]
+    text = np.repeat(np.arange(n), np.diff(bounds))
+    counts = np.zeros(n * width)
+    for size in sizes:
+        if len(data) >= size:
+            gram = code[: len(code) - size + 1].copy()
+            for i in range(1, size):
+                gram = gram * np.uint32(1000003) + code[i : len(code) - size + 1 + i]
+            gram = (gram * np.uint32(2654435761) + np.uint32(size)) >> np.uint32(32 - bits)
+            whole = text[: len(gram)] == text[size - 1 :]
+            counts += np.bincount((text[: len(gram)] * width + gram)[whole], minlength=n * width)
+    table = np.sqrt(counts).reshape(n, width)
+    return table / np.maximum(np.linalg.norm(table, axis=1, keepdims=True), 1e-12)

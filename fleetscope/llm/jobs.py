@@ -7,9 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetscope.llm import exact_dedup, html_text, language_id, near_dedup, packing, passage_dedup, vector_search
+from fleetscope.llm import exact_dedup, html_text, language_id, near_dedup, packing, passage_dedup, piece_sampling, quality, vector_search
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -60,3 +61,15 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """Main text of every web page."""
     return html_text.extract_text(_table(spark, root, "pages"))
+
+
+def sampled_pieces(spark: SparkSession, root: str) -> DataFrame:
+    """A sampled segmentation of every document into pieces: ``doc_id``, ``ids``, ``n_pieces``."""
+    encoded = piece_sampling.encode_sampled(_table(spark, root, "documents"), tokenizer_path(PIECE_MODEL))
+    return encoded.withColumn("n_pieces", F.size("ids"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of every document between 0 and 1, learned from heuristic labellers alone."""
+    docs = _table(spark, root, "documents")
+    return quality.score_quality(docs, quality.train_quality_model(docs))

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetscope.llm.arrays import chunks, text_bytes
+from fleetscope.llm.arrays import chunks, gram_table, text_bytes
 
 #: Families of common language codes; any other code is a family of its own.
 FAMILIES = {
@@ -19,7 +19,6 @@ FAMILIES = {
     "slavic": ("bg", "cs", "pl", "ru", "sk", "uk"),
 }
 UNDETERMINED = "und"
-FEATURES = 2048
 
 _FOLDED = np.arange(256, dtype=np.uint32)
 _FOLDED[ord("A") : ord("Z") + 1] += 32
@@ -28,20 +27,8 @@ _FOLDED[[*range(ord("Z") + 1, ord("a")), *range(ord("z") + 1, 128)]] = 32
 
 
 def _features(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Square roots of hashed counts of two and three neighbouring bytes, scaled to length 1 per text."""
-    n, code = len(bounds) - 1, _FOLDED[data]
-    text = np.repeat(np.arange(n), np.diff(bounds))
-    counts = np.zeros(n * FEATURES)
-    for size in (2, 3):
-        if len(data) >= size:
-            gram = code[: len(code) - size + 1].copy()
-            for i in range(1, size):
-                gram = gram * np.uint32(1000003) + code[i : len(code) - size + 1 + i]
-            gram = (gram * np.uint32(2654435761) + np.uint32(size)) >> np.uint32(21)
-            whole = text[: len(gram)] == text[size - 1 :]
-            counts += np.bincount((text[: len(gram)] * FEATURES + gram)[whole], minlength=n * FEATURES)
-    table = np.sqrt(counts).reshape(n, FEATURES)
-    return table / np.maximum(np.linalg.norm(table, axis=1, keepdims=True), 1e-12)
+    """Two and three neighbouring letters of each text; case and ASCII punctuation do not count."""
+    return gram_table(data, bounds, _FOLDED, (2, 3), 11)
 
 
 def _separator(x: np.ndarray, positive: np.ndarray, rounds: int = 300, strength: float = 1e-4) -> np.ndarray:

@@ -81,6 +81,7 @@ def repeated_windows(docs: DataFrame, length: int = 35) -> DataFrame:
 
     def suffix_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(batch.column("places").is_valid())
             data, bounds = text_bytes(batch.column("text"))
             ids = batch.column("doc_id").to_numpy()
             for a, b in chunks(bounds):
@@ -103,7 +104,8 @@ def repeated_windows(docs: DataFrame, length: int = 35) -> DataFrame:
                     ids[a:b][owner], starts - begins[owner], prefix, low, longer % np.uint64(groups), groups
                 )
 
-    suffixes = texts.join(anchors, "doc_id").mapInArrow(suffix_rows, repeats.RECORDS)
+    # a left join, as later for the result, so that both read the same shuffled texts
+    suffixes = texts.join(anchors, "doc_id", "left").mapInArrow(suffix_rows, repeats.RECORDS)
     return repeats.repeated_places(suffixes, _shared_depth)
 
 

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetscope.llm import exact_dedup, html_text, language_id, near_dedup, packing, passage_dedup, piece_sampling, quality, vector_search
+from fleetscope.llm import byte_dedup, exact_dedup, html_text, language_id, near_dedup, packing, passage_dedup, piece_sampling, quality, vector_search
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -73,3 +73,9 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality of every document between 0 and 1, learned from heuristic labellers alone."""
     docs = _table(spark, root, "documents")
     return quality.score_quality(docs, quality.train_quality_model(docs))
+
+
+def repeated_strings(spark: SparkSession, root: str) -> DataFrame:
+    """Documents without the 50-byte strings that earlier documents have, as counts and a digest."""
+    kept = byte_dedup.remove_earlier_strings(_table(spark, root, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

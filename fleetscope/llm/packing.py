@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,41 +16,48 @@ from pyspark.sql import functions as F
 from fleetscope.llm.arrays import lists, spread
 from fleetscope.session import shared_root
 
-#: Words whose ids a Python worker keeps between batches.
-KEPT_WORDS = 300_000
+#: Words whose ids a Python worker keeps between batches, about 200 bytes each.
+KEPT_WORDS = 800_000
 
 
 def _word_encoder(tokenizer):
     """Function from Arrow texts to (ids, ids per text).
 
-    The tokenizer must split at white space before it merges, so that a text's
-    ids are those of its words; each distinct word is then encoded once.
+    The tokenizer must ignore case and split at white space and between letters
+    and punctuation before it merges, so that a text's ids are those of its
+    words, and a word's those of its lower-case form and a full stop or comma
+    after it. Each distinct form is then encoded once.
     """
-    known: dict[str, np.ndarray] = {}
+    known: dict[str, bytes] = {}
+
+    def encode_new(words: list[str]) -> None:
+        for at in range(0, len(words), 20_000):
+            part = words[at : at + 20_000]
+            encoded = tokenizer.encode_batch_fast(part, add_special_tokens=False)
+            known.update((w, array("I", e.ids).tobytes()) for w, e in zip(part, encoded))
+
+    encode_new([".", ","])
+    marks = dict(known)
 
     def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         split = pc.ascii_split_whitespace(texts.cast(pa.large_string()).fill_null(""))
         coded = split.flatten().dictionary_encode()
         words = coded.dictionary.to_pylist()
-        fresh = [w for w in words if w not in known]
-        if len(known) + len(fresh) > KEPT_WORDS:
+        ends = [w[-1] if w[-1:] in marks and w[-2:-1].isalpha() else "" for w in words]
+        words = [w[:-1] if end else w for w, end in zip(words, ends)]
+        words = [w if "\u03a3" in w else w.lower() for w in words]  # a capital sigma's lower case depends on its place
+        if len(known) > KEPT_WORDS:
             known.clear()
-            fresh = words
-        new = {}
-        for at in range(0, len(fresh), 20_000):
-            part = fresh[at : at + 20_000]
-            new.update(
-                (w, np.array(e.ids, np.uint32)) for w, e in zip(part, tokenizer.encode_batch(part, add_special_tokens=False))
-            )
-        ids = [new[w] if w in new else known[w] for w in words]
-        known.update((w, new[w]) for w in fresh[:KEPT_WORDS] if len(w) <= 64)
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat, begins = np.concatenate([*ids, np.zeros(0, np.uint32)]), np.cumsum(sizes) - sizes
+            known.update(marks)
+        encode_new(list({w for w in words if w not in known}))
+        ids = [known[w] + marks[end] if end else known[w] for w, end in zip(words, ends)]
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        flat, begins = np.frombuffer(b"".join(ids), np.uint32), np.cumsum(sizes) - sizes
         codes = coded.indices.to_numpy()
         counts = sizes[codes]
-        ends = np.concatenate([[0], np.cumsum(counts)])
+        stops = np.concatenate([[0], np.cumsum(counts)])
         bounds = split.offsets.to_numpy() - split.offsets[0].as_py()
-        return flat[np.repeat(begins[codes], counts) + spread(counts)], np.diff(ends[bounds])
+        return flat[np.repeat(begins[codes], counts) + spread(counts)], np.diff(stops[bounds])
 
     return encode
 

@@ -154,7 +154,10 @@ def sample_pieces(texts: list[str], keys: np.ndarray, pieces: dict, seed: int) -
         low, high = first_edge[node], first_edge[node + 1] - 1
         before = np.where(low > 0, running[low - 1], 0.0)
         wanted = before + (random >> np.uint64(11)).astype(np.float64) / 2**53 * (running[high] - before)
-        edge = np.clip(np.searchsorted(running, wanted, side="right"), low, high)
+        edge, going = low.copy(), np.flatnonzero((running[low] <= wanted) & (low < high))
+        while len(going):
+            edge[going] += 1
+            going = going[(running[edge[going]] <= wanted[going]) & (edge[going] < high[going])]
         edge_at[place] = edge
         at[active] -= e_end[edge] - e_start[edge]
         active = active[at[active] > 0]

@@ -30,7 +30,13 @@ def _runs(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def record_rows(
-    docs: np.ndarray, places: np.ndarray, high: np.ndarray, low: np.ndarray, codes: np.ndarray, groups: int
+    docs: np.ndarray,
+    places: np.ndarray,
+    high: np.ndarray,
+    low: np.ndarray,
+    codes: np.ndarray,
+    groups: int,
+    earliest: int | None = None,
 ) -> pa.RecordBatch:
     """Rows with the records of one stretch of text; ``codes`` (below ``groups``) must follow from the keys.
 
@@ -38,13 +44,21 @@ def record_rows(
     other places are known to repeat: they travel apart, under negative codes
     that follow from their documents. So a key that fills the table costs one
     record per stretch of text in its group.
+
+    With ``earliest`` only places in documents after the key's first document
+    are known, and they are sent with that number as their count.
     """
+    by_doc = np.argsort(docs, kind="stable")
+    docs, places, high, low, codes = docs[by_doc], places[by_doc], high[by_doc], low[by_doc], codes[by_doc]
     order, begins = _runs(high, low)
     counts = np.diff(np.append(begins, len(order)))
     weights = np.repeat(counts, counts)
     codes = codes[order].astype(np.int64)
     known = np.ones(len(order), dtype=bool)
     known[begins] = False
+    if earliest is not None:
+        known = docs[order] != np.repeat(docs[order[begins]], counts)
+        weights = np.where(known, earliest, 1)
     codes[known] = -1 - docs[order[known]] % groups
     by_code = np.lexsort((places[order], docs[order], codes))
     order, weights, codes = order[by_code], weights[by_code], codes[by_code]

@@ -41,6 +41,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out", help="where to write the result as Parquet (omit to print a sample)")
     parser.add_argument("--as-of", help="report time, e.g. 2027-01-01T00:00:00 (jobs that take one)")
     parser.add_argument("--master", help="Spark master (default: from spark-submit or the environment)")
+    parser.add_argument("--tables", help="folder where jobs keep their tables (history, reports, outbox) between runs")
     args = parser.parse_args(argv)
 
     jobs = available_jobs()
@@ -52,7 +53,7 @@ def main(argv: list[str] | None = None) -> int:
 
     from fleetscope.session import build_session
 
-    spark = build_session(args.master)
+    spark = build_session(args.master, **({"spark.fleetscope.tables": args.tables} if args.tables else {}))
     fn = jobs[args.job]
     kwargs = {}
     if args.as_of and "as_of" in inspect.signature(fn).parameters:

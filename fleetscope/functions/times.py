@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date, datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,3 +39,14 @@ def month_file_name(d: Column) -> Column:
 def with_month_file(df: DataFrame, date_col: str) -> DataFrame:
     """Rows with a non-null ``date_col``, each tagged first with its month's ``file_name`` (repeats stay)."""
     return df.filter(F.col(date_col).isNotNull()).select(month_file_name(F.col(date_col)).alias("file_name"), *df.columns)
+
+
+def moment(at: date | datetime) -> Column:
+    """A wall-clock time as a literal, the same whatever time zone this machine or the session is in."""
+    return F.lit(at.isoformat()).cast("timestamp_ntz")
+
+
+def wall_micros(ts: Column) -> Column:
+    """Microseconds from 1970-01-01 00:00 to ``ts`` on the same clock, without a time zone between them."""
+    since = ts - moment(datetime(1970, 1, 1))
+    return (since.cast("interval second").cast("decimal(20,6)") * 1_000_000).cast("long")

@@ -63,8 +63,8 @@ def guarded_text(ok: Column, doc: Column, path: str) -> Column:
     """All text under the first node at ``path`` (markup removed, entities decoded); null when absent.
 
     ``xpath`` fails on malformed input and refuses document type
-    declarations, so it runs only where ``ok`` holds and the payload
-    declares no DTD.
+    declarations, so it runs only where ``ok`` holds and no declaration
+    stands before the root element. The same characters further on are text.
     """
-    safe = ok & ~doc.contains("<!DOCTYPE")
+    safe = ok & ~doc.rlike(r"(?s)^(?:\s|<\?.*?\?>|<!--.*?-->)*<!DOCTYPE")
     return F.when(safe & F.xpath_boolean(doc, F.lit(path)), F.xpath_string(doc, F.lit(path)))

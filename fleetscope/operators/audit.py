@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetscope.functions.times import wall_micros
+
 # The action groups named in the server audit specification.
 AUDITED_GROUPS = (
     "DATABASE_ROLE_MEMBER_CHANGE_GROUP",
@@ -110,7 +112,11 @@ def audit_rollover(events: DataFrame, max_bytes: int = 104_857_600, max_rollover
     within = Window.partitionBy("server_name", "bucket").orderBy("event_time", "event_id").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    placed = rows.join(offsets.select("server_name", "bucket", "offset"), ["server_name", "bucket"]).select(
+    # buckets that end before the oldest segment kept need no ordering of their rows
+    recent = offsets.join(newest, "server_name").filter(
+        F.expr(f"(offset + bucket_bytes) div {int(max_bytes)}") >= F.col("newest_segment") - F.lit(max_rollover)
+    )
+    placed = rows.join(recent.select("server_name", "bucket", "offset"), ["server_name", "bucket"]).select(
         "event_id",
         "server_name",
         "event_time",
@@ -136,11 +142,19 @@ def audit_activity_daily(events: DataFrame) -> DataFrame:
 
 
 def audit_distinct_principals_approx(events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per server and day: HyperLogLog estimate of distinct principals and the exact event count."""
-    rows = events.filter(F.col("event_time").isNotNull() & F.col("principal_name").isNotNull())
+    """Per server and day: HyperLogLog estimate of distinct principals and the exact event count.
+
+    Repeated records are dropped first, so that each task then keeps one
+    sketch per server and day, not one per event.
+    """
+    rows = distinct_events(
+        events.filter(F.col("event_time").isNotNull() & F.col("principal_name").isNotNull()).select(
+            "event_id", "server_name", "event_time", "principal_name"
+        )
+    )
     return rows.groupBy("server_name", F.to_date("event_time").alias("event_day")).agg(
         F.approx_count_distinct("principal_name", rsd).alias("principals_estimate"),
-        F.count_distinct("event_id").alias("events"),
+        F.count(F.lit(1)).alias("events"),
     )
 
 
@@ -175,7 +189,7 @@ def audit_sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """
     gap_us = gap_minutes * 60 * 1_000_000
     rows = distinct_events(events.filter(F.col("event_time").isNotNull() & F.col("principal_name").isNotNull()))
-    micros = F.unix_micros(F.col("event_time").cast("timestamp"))
+    micros = wall_micros(F.col("event_time"))
     buckets = rows.groupBy("server_name", "principal_name", F.floor(micros / F.lit(gap_us)).alias("bucket")).agg(
         F.min("event_time").alias("first_time"),
         F.max("event_time").alias("last_time"),
@@ -183,9 +197,7 @@ def audit_sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
         F.count_if(~F.col("succeeded")).alias("failures"),
     )
     key = Window.partitionBy("server_name", "principal_name").orderBy("bucket")
-    gap = F.unix_micros(F.col("first_time").cast("timestamp")) - F.unix_micros(
-        F.lag("last_time").over(key).cast("timestamp")
-    )
+    gap = wall_micros(F.col("first_time")) - wall_micros(F.lag("last_time").over(key))
     flagged = buckets.withColumn("starts", F.when(gap.isNull() | (gap > F.lit(gap_us)), 1).otherwise(0))
     numbered = flagged.withColumn(
         "session", F.sum("starts").over(key.rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -206,3 +218,32 @@ def audit_statement_search(events: DataFrame, needle: str) -> DataFrame:
     return distinct_events(hits).select(
         "event_id", "server_name", "event_time", "action_group", "principal_name", "statement"
     )
+
+
+def audit_principal_baseline(events: DataFrame, factor: float = 2.0) -> DataFrame:
+    """Each principal's events per hour on a server against its average in all other hours with events.
+
+    ``unusual`` marks hours with at least ``factor`` times that average; a
+    principal seen in one hour only has no average and nothing unusual. Events
+    are reduced to one row per hour first, so a busy principal's history is
+    its number of hours, not of events.
+    """
+    rows = distinct_events(
+        events.filter(F.col("event_time").isNotNull() & F.col("principal_name").isNotNull()).select(
+            "event_id", "server_name", "principal_name", "event_time"
+        )
+    )
+    hour = F.window("event_time", "1 hour")["start"].alias("hour_start")
+    hourly = rows.groupBy("server_name", "principal_name", hour).agg(F.count(F.lit(1)).alias("events"))
+    totals = hourly.groupBy("server_name", "principal_name").agg(
+        F.sum("events").alias("all_events"), F.count(F.lit(1)).alias("hours")
+    )
+    usual = F.when(F.col("hours") > 1, (F.col("all_events") - F.col("events")) / (F.col("hours") - 1))
+    return hourly.join(totals, ["server_name", "principal_name"]).select(
+        "server_name",
+        "principal_name",
+        "hour_start",
+        "events",
+        usual.alias("usual_per_hour"),
+        F.coalesce(F.col("events") >= usual * factor, F.lit(False)).alias("unusual"),
+    )

@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 
 from fleetscope import DEFAULT_AS_OF
 from fleetscope.functions import legacy_datetime_stamp, month_file_name, name_key
-from fleetscope.functions.times import with_month_file
+from fleetscope.functions.times import moment, wall_micros, with_month_file
 from fleetscope.sources import latest_capture
 
 BACKUP_TYPES = {"D": "last_full", "I": "last_differential", "L": "last_log"}
 
 
 def _as_of(as_of):
-    return F.lit(as_of).cast("timestamp_ntz")
+    return moment(as_of)
 
 
 def backup_freshness(catalog: DataFrame, history: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -90,9 +90,8 @@ def backup_plan(catalog: DataFrame, as_of=DEFAULT_AS_OF, location: str = "C:\\Te
 def log_backup_status(catalog: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Recovery model, last log backup and its age in minute boundaries, log size and VLF count."""
     current = latest_capture(catalog, as_of).filter(F.col("log_stats").isNotNull())
-    minutes = F.timestamp_diff(
-        "MINUTE", F.date_trunc("minute", F.col("log_stats.log_backup_time")), F.date_trunc("minute", _as_of(as_of))
-    )
+    minute = 60_000_000
+    minutes = F.floor(wall_micros(_as_of(as_of)) / minute) - F.floor(wall_micros(F.col("log_stats.log_backup_time")) / minute)
     return current.select(
         "server_name",
         F.col("name").alias("database_name"),
@@ -120,7 +119,7 @@ def log_backup_gaps(history: DataFrame) -> DataFrame:
         history.filter((F.col("type") == "L") & F.col("backup_finish_date").isNotNull())
     ).select("server_name", name_key("database_name").alias("database_key"), "backup_set_id", "backup_finish_date")
     order = Window.partitionBy("server_name", "database_key").orderBy("backup_finish_date", "backup_set_id")
-    micros = F.unix_micros(F.col("backup_finish_date").cast("timestamp"))
+    micros = wall_micros(F.col("backup_finish_date"))
     gaps = logs.select(
         "server_name",
         "database_key",

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetscope import DEFAULT_AS_OF
+from fleetscope.functions.times import moment
 from fleetscope.functions import name_key
 
 DEFAULT_ACTOR = "CORP\\svc_review"
@@ -35,7 +36,7 @@ def apply_defaults(rows: DataFrame, as_of=DEFAULT_AS_OF, actor: str = DEFAULT_AC
     """
     defaults = {
         "is_active": F.lit(True),
-        "date_captured": F.lit(as_of).cast("timestamp_ntz"),
+        "date_captured": moment(as_of),
         "captured_by": F.lit(actor),
     }
     missing = {name: value for name, value in defaults.items() if name not in rows.columns}

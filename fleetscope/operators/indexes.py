@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetscope import DEFAULT_AS_OF
+from fleetscope.functions.times import moment
 from fleetscope.functions import quote_name
 
 INDEX_KEY = ["server_name", "database_id", "object_id", "index_id"]
@@ -203,7 +204,7 @@ def index_report(catalog: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
             index_description().alias("index_description"),
             index_keys().alias("index_keys"),
             included_columns().alias("included_columns"),
-            F.lit(as_of).cast("timestamp_ntz").alias("date_captured"),
+            moment(as_of).alias("date_captured"),
         )
     )
 

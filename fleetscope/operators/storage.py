@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetscope import DEFAULT_AS_OF
+from fleetscope.functions.times import moment
 from fleetscope.sources import latest_capture
 
 MB = 1_048_576
@@ -128,31 +129,35 @@ def retention_purge(
     then database_id, then file_id. Rather than ranking all of a server's
     expired rows in one task, expired rows are counted per capture time (a
     partial aggregate), a running sum over those few counts locates the
-    capture where the cap falls, and only that capture's rows are ranked.
+    capture where the cap falls, and only that capture's rows are ranked. The
+    newest row to remove is then one boundary per server; the history itself
+    is filtered against it and never shuffled by file.
     """
-    cutoff = F.lit(purge_cutoff(as_of, days)).cast("timestamp_ntz")
+    cutoff = moment(purge_cutoff(as_of, days))
     expired = history.filter(F.col("date_captured") < cutoff)
     per_capture = expired.groupBy("server_name", "date_captured").agg(F.count(F.lit(1)).alias("n"))
     before = Window.partitionBy("server_name").orderBy("date_captured").rowsBetween(Window.unboundedPreceding, -1)
     bounds = per_capture.select(
-        "server_name", "date_captured", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("removed_before")
+        "server_name", "date_captured", "n", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("removed_before")
     )
+    last = bounds.filter((F.col("removed_before") < max_rows) & (F.col("removed_before") + F.col("n") >= max_rows))
     within = Window.partitionBy("server_name", "date_captured").orderBy("database_id", "file_id")
-    ranked = (
-        expired.join(bounds, ["server_name", "date_captured"])
-        .filter(F.col("removed_before") < F.lit(max_rows))
+    newest_removed = (
+        expired.join(last, ["server_name", "date_captured"])
         .withColumn("_rank", F.col("removed_before") + F.row_number().over(within))
-        .filter(F.col("_rank") <= F.lit(max_rows))
-        .select("server_name", "date_captured", "database_id", "file_id")
+        .filter(F.col("_rank") == max_rows)
+        .select("server_name", F.struct("date_captured", "database_id", "file_id").alias("_removed"))
     )
-    return history.join(ranked, ["server_name", "date_captured", "database_id", "file_id"], "left_anti")
+    newer = F.struct("date_captured", "database_id", "file_id") > F.col("_removed")
+    kept = (F.col("date_captured") >= cutoff) | F.coalesce(newer, F.lit(max_rows <= 0))
+    return history.join(newest_removed, "server_name", "left").filter(kept).select(*history.columns)
 
 
 def retention_purge_rounds(
     history: DataFrame, as_of=DEFAULT_AS_OF, days: int = 10, max_rows: int = 10000
 ) -> DataFrame:
     """Per server: expired rows, capped purge runs needed to remove them all, and rows that remain."""
-    cutoff = F.lit(purge_cutoff(as_of, days)).cast("timestamp_ntz")
+    cutoff = moment(purge_cutoff(as_of, days))
     per_server = history.groupBy("server_name").agg(
         F.count_if(F.col("date_captured") < cutoff).alias("expired_rows"),
         F.count_if(F.col("date_captured") >= cutoff).alias("remaining_rows"),
@@ -235,7 +240,7 @@ def vlf_by_database(snapshots: DataFrame, catalog: DataFrame, as_of=DEFAULT_AS_O
         "database_name",
         "vlf_count",
         "vlf_size_mb",
-        F.lit(as_of).cast("timestamp_ntz").alias("date_captured"),
+        moment(as_of).alias("date_captured"),
     )
 
 
@@ -255,7 +260,7 @@ def vlf_by_file(snapshots: DataFrame, catalog: DataFrame, as_of=DEFAULT_AS_OF) -
         F.array_max("vlf_sizes_mb").alias("max_vlf_mb"),
         (total / F.size("vlf_sizes_mb")).alias("avg_vlf_mb"),
         total.alias("total_vlf_mb"),
-        F.lit(as_of).cast("timestamp_ntz").alias("date_captured"),
+        moment(as_of).alias("date_captured"),
     )
 
 

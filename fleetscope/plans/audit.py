@@ -123,3 +123,22 @@ def audit_statement_search(spark: SparkSession, root: str, needle: str = DEFAULT
     """Audit records whose statement contains a phrase."""
     return ops.audit_statement_search(read_table(spark, root, "audit_events"), needle)
 
+
+
+AUDIT_PRINCIPAL_BASELINE_SQL = """
+WITH h AS (
+    SELECT server_name, principal_name, date_trunc('hour', event_time) AS hour_start, count(DISTINCT event_id) AS events
+    FROM audit_events WHERE event_time IS NOT NULL AND principal_name IS NOT NULL GROUP BY ALL
+), u AS (
+    SELECT *, (sum(events) OVER w - events) / nullif(count(*) OVER w - 1, 0) AS usual_per_hour
+    FROM h WINDOW w AS (PARTITION BY server_name, principal_name)
+)
+SELECT server_name, principal_name, hour_start::TIMESTAMP AS hour_start, events, usual_per_hour::DOUBLE AS usual_per_hour,
+       coalesce(events >= 2 * usual_per_hour, false) AS unusual
+FROM u
+"""
+
+
+def audit_principal_baseline(spark: SparkSession, root: str, factor: float = 2.0) -> DataFrame:
+    """Hours in which principals were active, against their usual hourly rate."""
+    return ops.audit_principal_baseline(read_table(spark, root, "audit_events"), factor)

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope import DEFAULT_AS_OF
+from fleetscope.functions.times import moment
 from fleetscope.operators import backups as ops
 from fleetscope.operators import catalog as cat
 from fleetscope.schemas import BACKUP_HISTORY
-from fleetscope.session import run_folder
-from fleetscope.sinks import replace_partitions
+from fleetscope.session import job_folder, run_folder
+from fleetscope.sinks import overwrite_table, read_written
 from fleetscope.sinks.csv import read_monthly_csv, write_monthly_csv
 from fleetscope.sources import read_table, snapshot_scan as _snapshot_scan
 
@@ -200,10 +201,10 @@ def backup_freshness_report(
     A rerun for the same ``as_of`` replaces only that date's partition.
     """
     rows = backup_freshness(spark, root, as_of)
-    path = report_path or f"{run_folder(spark, 'backup_freshness')}/report"
-    replace_partitions(rows.withColumn("capture_date", F.to_date("date_captured")), path, ["capture_date"])
-    written = spark.read.parquet(path)
-    return written.filter(F.col("capture_date") == F.to_date(F.lit(as_of))).select(*rows.columns)
+    path = report_path or f"{job_folder(spark, 'backup_freshness')}/report"
+    day = f"{path}/capture_date={as_of:%Y-%m-%d}"
+    overwrite_table(rows, day)  # also without rows, so that an earlier report does not stay
+    return read_written(spark, day, rows.schema)
 
 
 def backup_plan(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, location: str = "C:\\Temp\\") -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from fleetscope import DEFAULT_AS_OF
 from fleetscope.operators import storage as ops
-from fleetscope.session import run_folder
-from fleetscope.sinks import append_table, overwrite_table, read_written
+from fleetscope.session import job_folder, run_folder
+from fleetscope.sinks import append_table, current_version, next_version, overwrite_table, read_written
 from fleetscope.sources import read_table
 
 _LATEST = """
@@ -161,23 +161,32 @@ def file_io_capture(
     max_rows: int = 10000,
     folder: str | None = None,
 ) -> DataFrame:
-    """The scheduled capture: append history rows, purge expired ones, write survivors to a new location.
+    """The scheduled capture: append new history rows, purge expired ones, write survivors to a new version.
 
-    The purge reads the appended history and writes the survivors to a
-    separate table, never over the path it reads. Returns the survivors.
+    The history is a table of versions. A run appends the captures that are
+    newer than a server's last one to the present version, purges, and writes
+    the survivors as the next version, never over the path it reads; the next
+    run continues from there. Returns the survivors.
     """
     snapshots = read_table(spark, root, "file_snapshots")
     rows = ops.history_rows(snapshots, read_table(spark, root, "db_catalog"))
-    base = folder or run_folder(spark, "io_capture")
-    history_path = f"{base}/history"
+    base = f"{folder or job_folder(spark, 'io_capture')}/history"
+    history_path = current_version(spark, base)
+    layout = ops.by_capture_date(rows.withColumn("capture_date", F.to_date("date_captured"))).schema
+    if history_path is None:
+        history_path = next_version(spark, base)
+    else:
+        seen = read_written(spark, history_path, layout).groupBy("server_name").agg(F.max("date_captured").alias("_last"))
+        fresh = F.col("_last").isNull() | (F.col("date_captured") > F.col("_last"))
+        rows = rows.join(seen, "server_name", "left").filter(fresh).select(*rows.columns)
     append_table(ops.by_capture_date(rows.withColumn("capture_date", F.to_date("date_captured"))), history_path, ["capture_date"])
-    history = spark.read.parquet(history_path).select(*rows.columns)
+    history = read_written(spark, history_path, layout).select(*rows.columns)
     survivors = ops.retention_purge(history, as_of, days, max_rows)
-    survivors_path = f"{base}/history_after_purge"
+    survivors_path = next_version(spark, base)
     overwrite_table(
         ops.by_capture_date(survivors.withColumn("capture_date", F.to_date("date_captured"))), survivors_path, ["capture_date"]
     )
-    return read_written(spark, survivors_path).select(*rows.columns)
+    return read_written(spark, survivors_path, layout).select(*rows.columns)
 
 
 def purge_history(snapshots: DataFrame) -> DataFrame:

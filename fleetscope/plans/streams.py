@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.functions import name_key
+from fleetscope.operators import security, storage, telemetry
 from fleetscope.operators.audit import AUDITED_GROUPS
-from fleetscope.session import run_folder
+from fleetscope.session import job_folder
 from fleetscope.streaming import jobs
-from fleetscope.streaming.merge import insert_new, read_if_exists, upsert
+from fleetscope.streaming.merge import append_changes, insert_new, latest_rows, read_if_exists
 from fleetscope.sources import read_table
 
 AUDIT_EVENT_STREAM_SQL = """
@@ -110,7 +111,8 @@ ALLOWLIST_COLUMNS = [
 
 
 def _landing(root: str, table: str) -> jobs.Landing:
-    return jobs.Landing(root, f"{table}.parquet")
+    """The table's export, be it one file or a folder of files: as a pattern, its path stands for either."""
+    return jobs.Landing(f"{root}/{table}.parque[t]")
 
 
 def _finish(queries) -> None:
@@ -120,65 +122,73 @@ def _finish(queries) -> None:
             raise query.exception()
 
 
-def _table(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    written = read_if_exists(spark, path)
+def _result(written: DataFrame | None, columns: list[str], batch: DataFrame) -> DataFrame:
+    """Columns of the written table; without any row written, an empty table as the batch operator would return it."""
     if written is None:
-        raise RuntimeError(f"no rows were written to {path}")
+        return batch.sparkSession.createDataFrame([], batch.select(*columns).schema)
     return written.select(*columns)
 
 
 def audit_event_stream(spark: SparkSession, root: str) -> DataFrame:
     """Audited records of the audit export after the stream has consumed it."""
-    base = run_folder(spark, "audit_stream")
+    base = job_folder(spark, "audit_stream")
     _finish(
         jobs.audit_event_stream(
             spark, _landing(root, "audit_events"), f"{base}/audit", f"{base}/quarantine", f"{base}/checkpoint", True
         )
     )
-    return _table(spark, f"{base}/audit", AUDIT_COLUMNS)
+    return _result(
+        jobs.read_events(spark, f"{base}/audit", ["event_id"]), AUDIT_COLUMNS, read_table(spark, root, "audit_events")
+    )
 
 
 def security_event_stream(spark: SparkSession, root: str) -> DataFrame:
     """Security log built by the stream from the DDL export."""
-    base = run_folder(spark, "security_stream")
+    base = job_folder(spark, "security_stream")
     _finish(jobs.security_event_stream(spark, _landing(root, "ddl_events"), f"{base}/log", f"{base}/checkpoint", True))
-    return _table(spark, f"{base}/log", SECURITY_COLUMNS)
+    return _result(
+        read_if_exists(spark, f"{base}/log"), SECURITY_COLUMNS, security.security_event_log(read_table(spark, root, "ddl_events"))
+    )
 
 
 def cpu_memory_stream(spark: SparkSession, root: str) -> DataFrame:
     """CPU and memory timeline maintained by the stream from the ring-buffer export."""
-    base = run_folder(spark, "cpu_stream")
+    base = job_folder(spark, "cpu_stream")
     _finish(
         jobs.cpu_memory_stream(spark, _landing(root, "ring_buffer_records"), f"{base}/timeline", f"{base}/checkpoint", True)
     )
-    return _table(spark, f"{base}/timeline", TIMELINE_COLUMNS)
+    batch = telemetry.cpu_memory_timeline(read_table(spark, root, "ring_buffer_records"))
+    return _result(jobs.read_timeline(spark, f"{base}/timeline"), TIMELINE_COLUMNS, batch)
 
 
 def file_io_capture_stream(spark: SparkSession, root: str) -> DataFrame:
     """I/O history appended by the stream from the file snapshot export."""
-    base = run_folder(spark, "io_stream")
+    base = job_folder(spark, "io_stream")
     _finish(
         jobs.file_io_capture_stream(spark, _landing(root, "file_snapshots"), f"{base}/history", f"{base}/checkpoint", True)
     )
-    return _table(spark, f"{base}/history", HISTORY_COLUMNS)
+    keys = ["server_name", "date_captured", "database_id", "file_id"]
+    batch = storage.appended_rows(read_table(spark, root, "file_snapshots"))
+    return _result(jobs.read_events(spark, f"{base}/history", keys), HISTORY_COLUMNS, batch)
 
 
 def backup_history_merge(spark: SparkSession, root: str) -> DataFrame:
     """Central backup history after merging the export by backup_set_id."""
-    base = run_folder(spark, "backup_merge")
+    base = job_folder(spark, "backup_merge")
     _finish(jobs.backup_history_merge(spark, _landing(root, "backup_history"), f"{base}/history", f"{base}/checkpoint", True))
-    return _table(spark, f"{base}/history", BACKUP_COLUMNS)
+    batch = read_table(spark, root, "backup_history")
+    return _result(jobs.read_backup_history(spark, f"{base}/history"), BACKUP_COLUMNS, batch)
 
 
 def failed_login_bursts(spark: SparkSession, root: str, threshold: int = 5) -> DataFrame:
     """Five-minute windows with at least ``threshold`` failed logins per server and principal."""
-    base = run_folder(spark, "login_bursts")
+    base = job_folder(spark, "login_bursts")
     _finish(
         jobs.failed_login_bursts(
             spark, _landing(root, "audit_events"), f"{base}/bursts", f"{base}/checkpoint", threshold, available_now=True
         )
     )
-    written = read_if_exists(spark, f"{base}/bursts")
+    written = jobs.read_bursts(spark, f"{base}/bursts")
     if written is None:
         return spark.createDataFrame([], "server_name string, principal_name string, window_start timestamp_ntz, "
                                      "window_end timestamp_ntz, failures bigint")
@@ -208,11 +218,17 @@ def merge_allowlist(approvals: DataFrame, target: str, quarantine: str) -> None:
     bad = approvals.filter(F.col("server_name").isNull() | F.col("login_name").isNull())
     insert_new(bad.withColumn("record_hash", F.sha2(F.to_json(F.struct(*approvals.columns)), 256)), quarantine, ["record_hash"])
     good = allowlist_rows(approvals.filter(F.col("server_name").isNotNull() & F.col("login_name").isNotNull()))
-    upsert(good, target, ["server_key", "login_key"], None, [F.col("date_captured").desc_nulls_last()], False)
+    append_changes(good, target)
+
+
+def read_allowlist(spark: SparkSession, target: str) -> DataFrame:
+    """The clean allowlist: per server and login, the approval with the greatest date_captured."""
+    order = [F.col("date_captured").desc_nulls_last()]
+    return latest_rows(spark.read.parquet(target), ["server_key", "login_key"], order, newest_wins_ties=False)
 
 
 def allowlist_upsert(spark: SparkSession, root: str) -> DataFrame:
     """The clean allowlist after merging the exported approval rows."""
-    base = run_folder(spark, "allowlist")
+    base = job_folder(spark, "allowlist")
     merge_allowlist(read_table(spark, root, "admin_allowlist"), f"{base}/allowlist", f"{base}/quarantine")
-    return _table(spark, f"{base}/allowlist", ALLOWLIST_COLUMNS)
+    return read_allowlist(spark, f"{base}/allowlist").select(*ALLOWLIST_COLUMNS)

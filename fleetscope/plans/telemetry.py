@@ -10,7 +10,7 @@ from fleetscope.operators import security as sec
 from fleetscope.operators import telemetry as ops
 from fleetscope.session import run_folder
 from fleetscope.sinks import read_written, write_time_clustered
-from fleetscope.sources import read_table, spread_small_scan
+from fleetscope.sources import read_table
 
 ERRORLOG_SEARCH_SQL = r"""
 WITH p AS (
@@ -76,7 +76,7 @@ GROUP BY ALL
 
 def ring_buffers(spark: SparkSession, root: str) -> DataFrame:
     """Ring-buffer records, spread over all cores when the export is small (parsing is CPU-bound)."""
-    return spread_small_scan(read_table(spark, root, "ring_buffer_records"))
+    return read_table(spark, root, "ring_buffer_records")
 
 
 def cpu_memory_timeline(spark: SparkSession, root: str) -> DataFrame:

@@ -56,3 +56,12 @@ def shared_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unique folder under the shared root for one run of ``job``."""
     return f"{shared_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def job_folder(spark: SparkSession, job: str) -> str:
+    """Where ``job`` keeps its tables from run to run: under ``spark.fleetscope.tables`` if that is set.
+
+    Without the setting each run gets a new folder.
+    """
+    tables = spark.conf.get("spark.fleetscope.tables", None)
+    return f"{tables.rstrip('/')}/{job}" if tables else run_folder(spark, job)

@@ -1,5 +1,12 @@
 """Writers for the tables the jobs maintain (Parquet and CSV folders)."""
 
-from fleetscope.sinks.tables import append_table, overwrite_table, read_written, replace_partitions, write_time_clustered
+from fleetscope.sinks.tables import (
+    append_table,
+    current_version,
+    next_version,
+    overwrite_table,
+    read_written,
+    write_time_clustered,
+)
 
-__all__ = ["append_table", "overwrite_table", "read_written", "replace_partitions", "write_time_clustered"]
+__all__ = ["append_table", "current_version", "next_version", "overwrite_table", "read_written", "write_time_clustered"]

@@ -7,13 +7,19 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from fleetscope.functions.times import with_month_file
 
-# Keep microseconds and values with leading or trailing blanks intact in the CSV files.
+# Keep microseconds, blanks at either end, empty strings, quotes, backslashes and line breaks intact in the CSV files.
 CSV_OPTIONS = {
+    "nullValue": "\\N",
+    "escape": '"',
+    "multiLine": "true",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# A file whose values may hold line breaks is read by one task.
+ROWS_PER_FILE = 1_000_000
+
 
 def write_monthly_csv(df: DataFrame, date_col: str, path: str) -> None:
     """Write ``df`` as CSV with a header, one folder per month of ``date_col``.
@@ -28,6 +34,7 @@ def write_monthly_csv(df: DataFrame, date_col: str, path: str) -> None:
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("header", True)
+        .option("maxRecordsPerFile", ROWS_PER_FILE)
         .options(**CSV_OPTIONS)
         .partitionBy("file_name")
         .csv(path)

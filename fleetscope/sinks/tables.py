@@ -26,11 +26,6 @@ def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None
     writer.parquet(path)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Overwrite only the partitions present in ``df`` and keep all others."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
-
-
 def read_written(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read back a table written by this library, with its schema when one is given."""
     reader = spark.read
@@ -48,3 +43,28 @@ def write_time_clustered(df: DataFrame, path: str, time_col: str, partitions: in
     """
     ranged = df.repartitionByRange(partitions, time_col) if partitions else df.repartitionByRange(time_col)
     ranged.sortWithinPartitions(time_col).write.mode("overwrite").parquet(path)
+
+
+def _versions(spark: SparkSession, path: str) -> tuple[list[int], list[int]]:
+    """Numbers of all version folders under ``path``, and of those that were written to the end."""
+    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    files = root.getFileSystem(conf)
+    if not files.exists(root):
+        return [], []
+    names = [s.getPath().getName() for s in files.listStatus(root)]
+    found = [int(n[len("version-") :]) for n in names if n.startswith("version-")]
+    done = [n for n in found if files.exists(jvm.org.apache.hadoop.fs.Path(f"{path}/version-{n:06d}/_SUCCESS"))]
+    return found, done
+
+
+def current_version(spark: SparkSession, path: str) -> str | None:
+    """Folder of the newest completely written version of the table at ``path``, None before the first."""
+    _, done = _versions(spark, path)
+    return f"{path}/version-{max(done):06d}" if done else None
+
+
+def next_version(spark: SparkSession, path: str) -> str:
+    """Folder for the next version; readers switch to it when its last file is in place."""
+    found, _ = _versions(spark, path)
+    return f"{path}/version-{max(found, default=0) + 1:06d}"

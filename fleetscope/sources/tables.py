@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope import DEFAULT_AS_OF
+from fleetscope.functions.times import moment
 from fleetscope.schemas import TABLES
 
 
@@ -34,7 +35,7 @@ def latest_capture(
     broadcasts it when its measured size is small and falls back to a
     shuffle join otherwise. No window puts a whole server into one task.
     """
-    eligible = df if as_of is None else df.filter(F.col(time_col) <= F.lit(as_of))
+    eligible = df if as_of is None else df.filter(F.col(time_col) <= moment(as_of))
     latest = eligible.groupBy(*by).agg(F.max(time_col).alias("_latest_capture"))
     cond = [eligible[c].eqNullSafe(latest[c]) for c in by] + [
         eligible[time_col] == latest["_latest_capture"]
@@ -47,16 +48,3 @@ def snapshot_scan(
 ) -> DataFrame:
     """Typed scan of a catalog export keeping each server's latest capture at or before ``as_of``."""
     return latest_capture(read_table(spark, root, relation, fmt), as_of)
-
-
-
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when it yields fewer splits than there are cores.
-
-    CPU-heavy row work (XML parsing) runs at scan parallelism, and a small
-    export of one or two row groups would parse in one or two tasks. The
-    check happens while planning (no job); large inputs already have more
-    splits than cores and are returned unchanged, without a shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

@@ -1,13 +1,13 @@
-"""Structured Streaming jobs over landed export files.
+"""Streaming jobs over landed export files.
 
 Every job reads a landing folder as a file stream with an explicit schema and
 applies the same operators as the batch reports. High-volume append-only
-tables are deduplicated with watermarked state and written by Spark's
-exactly-once Parquet file sink; the small security log is checked exactly
-against the partitions a batch touches; tables whose rows get replaced (latest capture wins,
-running window counts, re-sent backup sets) are written through
-``foreachBatch`` with the key-based upsert of :mod:`fleetscope.streaming.merge`,
-which a replayed micro-batch leaves unchanged.
+tables are written by Spark's exactly-once Parquet file sink; repeats that
+arrive soon are dropped on the way and any others when the table is read
+(``read_events``). The small security log is checked exactly against the
+partitions a batch touches. Tables whose rows get replaced (latest capture
+wins, running window counts, re-sent backup sets) are written as changes and
+resolved on read (``read_timeline``, ``read_backup_history``, ``read_bursts``).
 
 In production the trigger fires about every second; ``available_now=True``
 processes everything landed so far and stops, which is how batch schedulers
@@ -24,13 +24,14 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from fleetscope.operators import audit, security, storage, telemetry
+from fleetscope.sinks import append_table
 from fleetscope.schemas import AUDIT_EVENTS, BACKUP_HISTORY, DDL_EVENTS, FILE_SNAPSHOTS, RING_BUFFER_RECORDS
-from fleetscope.streaming.merge import insert_new, upsert
+from fleetscope.streaming.merge import append_changes, insert_new, latest_rows, read_if_exists, touched_partitions
 
 
 @dataclass(frozen=True)
 class Landing:
-    """Where export files land: a folder and a file-name pattern inside it."""
+    """Where export files land: a folder (or a pattern of folders) and a file-name pattern inside it."""
 
     folder: str
     pattern: str = "*.parquet"
@@ -50,6 +51,32 @@ def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool, nam
     return writer.start()
 
 
+def read_events(spark: SparkSession, target: str, keys: list[str]) -> DataFrame | None:
+    """An appended table with each key once, however late a repeat arrived; None before the first write."""
+    written = read_if_exists(spark, target)
+    return None if written is None else written.dropDuplicates(keys)
+
+
+def read_timeline(spark: SparkSession, target: str) -> DataFrame | None:
+    """The CPU and memory timeline: of records exported more than once, the row from the latest capture."""
+    changes = read_if_exists(spark, target)
+    order = [F.col("date_captured").desc()]
+    return None if changes is None else latest_rows(changes, ["server_name", "timestamp"], order, newest_wins_ties=False)
+
+
+def read_backup_history(spark: SparkSession, target: str) -> DataFrame | None:
+    """The central backup history: each backup set as it was last received."""
+    changes = read_if_exists(spark, target)
+    return None if changes is None else latest_rows(changes, ["backup_set_id"], [], newest_wins_ties=True)
+
+
+def read_bursts(spark: SparkSession, target: str) -> DataFrame | None:
+    """The bursts of failed logins found so far, with their latest counts."""
+    changes = read_if_exists(spark, f"{target}/bursts")
+    keys = ["server_name", "principal_name", "window_start"]
+    return None if changes is None else latest_rows(changes, keys, [F.col("failures").desc()], newest_wins_ties=True)
+
+
 def _deduplicated(stream: DataFrame, keys: list[str], retention: str) -> DataFrame:
     """Drop records whose key already arrived within ``retention`` of arrival time.
 
@@ -92,8 +119,8 @@ def audit_event_stream(
     """Apply the audit policy to arriving records; malformed ones go to quarantine, never to the result.
 
     Two queries share the landing folder: audited well-formed records are
-    deduplicated on event_id (repeats arriving within ``retention``) and
-    appended to the audit table partitioned by event date; malformed records
+    appended to the audit table partitioned by event date, without repeats
+    that arrive within ``retention`` (``read_events`` drops later ones); malformed records
     are appended as they arrive to the quarantine table. Late records are
     kept like any other. Both sinks are exactly-once across restarts from
     their checkpoints.
@@ -138,14 +165,7 @@ def cpu_memory_stream(
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
         rows = telemetry.cpu_memory_timeline(batch).withColumn("tick_day", F.expr("timestamp div 86400000"))
-        upsert(
-            rows,
-            target,
-            ["server_name", "timestamp"],
-            "tick_day",
-            [F.col("date_captured").desc()],
-            incoming_wins_ties=False,
-        )
+        append_changes(rows, target, "tick_day")
 
     return _start(landing.read(spark, RING_BUFFER_RECORDS), handle, checkpoint, available_now, "cpu_memory_stream")
 
@@ -175,7 +195,7 @@ def backup_history_merge(
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
         rows = batch.withColumn("backup_date", F.to_date("backup_start_date"))
-        upsert(rows, target, ["backup_set_id"], "backup_date", [], incoming_wins_ties=True)
+        append_changes(rows, target, "backup_date")
 
     return _start(landing.read(spark, BACKUP_HISTORY), handle, checkpoint, available_now, "backup_history_merge")
 
@@ -186,56 +206,42 @@ def failed_login_bursts(
     target: str,
     checkpoint: str,
     threshold: int = 5,
-    lateness: str = "120 days",
     available_now: bool = False,
 ) -> StreamingQuery:
     """Failed logins per server, principal and five-minute window, kept when at least ``threshold``.
 
-    Windows are aligned to midnight. One event-time watermark, ``lateness``
-    behind the newest failed login, bounds both the repeat check on
-    event_id and the window counts: records up to ``lateness`` late still
-    count (exports land out of time order by up to a quarter), and state
-    older than that is dropped. Counts are emitted in update mode and
-    upserted per window, so a restart from the checkpoint never double counts.
+    Windows are aligned to midnight. Each micro-batch appends its failed
+    logins to ``target``/logins and then counts the windows that it touches
+    over all logins stored for those dates. So no record is too late to count,
+    an event dated far in the future affects its own window alone, and a
+    repeated record or a replayed batch never counts twice.
     """
-    events = landing.read(spark, AUDIT_EVENTS).filter(
+    logins = landing.read(spark, AUDIT_EVENTS).filter(
         (F.col("action_group") == "FAILED_LOGIN_GROUP")
         & F.col("event_time").isNotNull()
         & F.col("principal_name").isNotNull()
     )
-    # Watermarks need a zoned timestamp; the session runs in UTC, so the
-    # wall-clock values and the midnight-aligned windows are unchanged.
-    counted = (
-        events.withColumn("event_ts", F.col("event_time").cast("timestamp"))
-        .withWatermark("event_ts", lateness)
-        .dropDuplicatesWithinWatermark(["event_id"])
-        .groupBy("server_name", "principal_name", F.window("event_ts", "5 minutes"))
-        .agg(F.count(F.lit(1)).alias("failures"))
-        .select(
+    window = ["server_name", "principal_name", "window_start", "window_end", "window_date"]
+
+    def handle(batch: DataFrame, _batch_id: int) -> None:
+        span = F.window("event_time", "5 minutes")
+        rows = batch.select("event_id", "server_name", "principal_name", span.alias("w")).select(
+            "event_id",
             "server_name",
             "principal_name",
-            F.col("window.start").cast("timestamp_ntz").alias("window_start"),
-            F.col("window.end").cast("timestamp_ntz").alias("window_end"),
-            "failures",
+            F.col("w.start").alias("window_start"),
+            F.col("w.end").alias("window_end"),
+            F.to_date("w.start").alias("window_date"),
         )
-    )
-
-    def handle(batch: DataFrame, _batch_id: int) -> None:
-        bursts = batch.filter(F.col("failures") >= F.lit(threshold)).withColumn("window_date", F.to_date("window_start"))
-        upsert(
-            bursts,
-            target,
-            ["server_name", "principal_name", "window_start"],
-            "window_date",
-            [F.col("failures").desc()],
-            incoming_wins_ties=True,
+        append_table(rows, f"{target}/logins", ["window_date"])
+        stored = touched_partitions(rows, f"{target}/logins", "window_date")
+        if stored is None:
+            return
+        counts = (
+            stored.join(rows.select(*window).distinct(), window, "left_semi")
+            .groupBy(*window)
+            .agg(F.count_distinct("event_id").alias("failures"))
         )
+        append_changes(counts.filter(F.col("failures") >= threshold), f"{target}/bursts", "window_date")
 
-    writer = (
-        counted.writeStream.outputMode("update")
-        .foreachBatch(handle)
-        .option("checkpointLocation", checkpoint)
-        .queryName("failed_login_bursts")
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
-    return writer.start()
+    return _start(logins, handle, checkpoint, available_now, "failed_login_bursts")

@@ -1,10 +1,9 @@
-"""Idempotent key-based writes into Parquet tables, for streams and batch merges.
+"""Key-based tables for streams and merges: changes are appended, the latest row per key is resolved on read.
 
-Parquet has no MERGE, so a merge reads only the target partitions the
-incoming rows touch (partition pruning), decides per key, cuts lineage with a
-reliable checkpoint in the shared folder and then rewrites just those
-partitions. Replaying the same rows changes nothing, which makes these
-writers safe inside ``foreachBatch`` after a restart from a checkpoint.
+Parquet has no MERGE. Rewriting the partitions that a batch touches would lose
+rows if the job stopped between removing old files and placing new ones, and
+would write a partition again for every small batch. Appended changes lose
+nothing, and a replayed batch adds rows that resolve to the same result.
 """
 
 from __future__ import annotations
@@ -13,8 +12,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetscope.session import shared_root
-from fleetscope.sinks import append_table, overwrite_table, replace_partitions
+from fleetscope.sinks import append_table
 
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
@@ -33,53 +31,32 @@ def _touched(batch: DataFrame, partition_col: str) -> list:
     return [r[0] for r in batch.select(partition_col).distinct().collect()]
 
 
-def _existing(spark: SparkSession, path: str, partition_col: str | None, values: list) -> DataFrame | None:
-    current = read_if_exists(spark, path)
-    if current is None:
-        return None
-    if partition_col is None:
-        return current
-    return current.filter(F.col(partition_col).isin(values)) if values else None
+def touched_partitions(batch: DataFrame, path: str, partition_col: str) -> DataFrame | None:
+    """The table's partitions that hold rows of the batch's partition values; None before the first write."""
+    current = read_if_exists(batch.sparkSession, path)
+    return None if current is None else current.filter(F.col(partition_col).isin(_touched(batch, partition_col)))
 
 
 def insert_new(batch: DataFrame, path: str, keys: list[str], partition_col: str | None = None) -> None:
     """Append the batch's rows whose key is not yet in the table (each key once)."""
-    spark = batch.sparkSession
     fresh = batch.dropDuplicates(keys)
-    values = _touched(fresh, partition_col) if partition_col else []
-    existing = _existing(spark, path, partition_col, values)
+    existing = touched_partitions(fresh, path, partition_col) if partition_col else read_if_exists(batch.sparkSession, path)
     if existing is not None:
         fresh = fresh.join(existing.select(*keys), keys, "left_anti")
     append_table(fresh, path, [partition_col] if partition_col else None)
 
 
-def upsert(
-    batch: DataFrame,
-    path: str,
-    keys: list[str],
-    partition_col: str | None,
-    order: list[Column],
-    incoming_wins_ties: bool,
-) -> None:
-    """Keep one row per key: the first by ``order`` among the table's and the batch's rows.
-
-    On a tie the incoming row wins when ``incoming_wins_ties`` (replace
-    semantics) and the stored row wins otherwise (so a replay changes
-    nothing). The partition value must be a fixed attribute of the key;
-    without a partition column the whole (small) table is rewritten.
+def append_changes(batch: DataFrame, path: str, partition_col: str | None = None) -> None:
+    """Append new or changed rows with the time at which they were received."""
+    append_table(batch.withColumn("received_at", F.current_timestamp()), path, [partition_col] if partition_col else None)
+
+
+def latest_rows(changes: DataFrame, keys: list[str], order: list[Column], newest_wins_ties: bool) -> DataFrame:
+    """One row per key of a table of changes: the first by ``order``.
+
+    On a tie the row received last wins when ``newest_wins_ties`` (replace
+    semantics), otherwise the one received first.
     """
-    spark = batch.sparkSession
-    shared_root(spark)
-    incoming = batch.withColumn("_incoming", F.lit(1))
-    values = _touched(incoming, partition_col) if partition_col else []
-    existing = _existing(spark, path, partition_col, values)
-    both = incoming
-    if existing is not None:
-        both = incoming.unionByName(existing.withColumn("_incoming", F.lit(0)), allowMissingColumns=False)
-    tie = F.col("_incoming").desc() if incoming_wins_ties else F.col("_incoming").asc()
-    ranked = both.withColumn("_r", F.row_number().over(Window.partitionBy(*keys).orderBy(*order, tie)))
-    winners = ranked.filter(F.col("_r") == 1).drop("_r", "_incoming").checkpoint(eager=True)
-    if partition_col:
-        replace_partitions(winners, path, [partition_col])
-    else:
-        overwrite_table(winners, path)
+    received = F.col("received_at").desc() if newest_wins_ties else F.col("received_at").asc()
+    ranked = changes.withColumn("_r", F.row_number().over(Window.partitionBy(*keys).orderBy(*order, received)))
+    return ranked.filter(F.col("_r") == 1).drop("_r", "received_at")

@@ -11,6 +11,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from fleetscope.operators import audit, security, storage, telemetry
+from fleetscope.plans import streams
+from fleetscope.schemas import AUDIT_EVENTS
 from fleetscope.sources import read_table
 from fleetscope.streaming import jobs
 from fleetscope.streaming.merge import read_if_exists
@@ -110,7 +112,7 @@ def test_backup_history_merge(spark, sf001, dirs):
     )
     _two_phase(os.path.join(sf001, "backup_history.parquet"), dirs, start)
     expected = read_table(spark, sf001, "backup_history").distinct()
-    got = spark.read.parquet(f"{base}/history").select(*expected.columns)
+    got = jobs.read_backup_history(spark, f"{base}/history").select(*expected.columns)
     assert_same_rows(got.collect(), expected.collect(), "backup merge")
     assert got.count() == got.select("backup_set_id").distinct().count()
 
@@ -136,7 +138,7 @@ def test_cpu_memory_stream_keeps_latest_capture(spark, sf001, dirs):
     run(start)
     both = spark.read.parquet(source).unionByName(spark.read.parquet(os.path.join(stage, "later.parquet")))
     expected = telemetry.latest_record_per_key(telemetry.cpu_memory_timeline(both))
-    got = spark.read.parquet(f"{base}/timeline").select(*expected.columns)
+    got = jobs.read_timeline(spark, f"{base}/timeline").select(*expected.columns)
     assert_same_rows(got.collect(), expected.collect(), "cpu stream")
 
 
@@ -159,7 +161,7 @@ def test_failed_login_bursts(spark, data_root, dirs, newest_first):
         """
     ).fetchall()
     assert expected, "the sample needs at least one window with two failures"
-    got = read_if_exists(spark, f"{base}/bursts")
+    got = jobs.read_bursts(spark, f"{base}/bursts")
     rows = [] if got is None else got.select("server_name", "principal_name", "window_start", "window_end", "failures").collect()
     assert_same_rows(rows, expected, "bursts")
 
@@ -168,3 +170,38 @@ def test_empty_landing_folder_writes_nothing(spark, dirs):
     base = dirs[2]
     run(lambda: jobs.security_event_stream(spark, jobs.Landing(dirs[1]), f"{base}/log", f"{base}/cp", available_now=True))
     assert read_if_exists(spark, f"{base}/log") is None or spark.read.parquet(f"{base}/log").count() == 0
+
+
+@pytest.mark.parametrize("name", ["audit_event_stream", "security_event_stream", "failed_login_bursts", "backup_history_merge"])
+def test_exports_of_several_files_and_empty_exports(spark, data_root, tmp_path, name):
+    source = os.path.join(data_root, "sf0.001")
+    table = {"security_event_stream": "ddl_events", "backup_history_merge": "backup_history"}.get(name, "audit_events")
+    whole = spark.read.parquet(os.path.join(source, f"{table}.parquet"))
+    whole.repartition(3).write.parquet(str(tmp_path / f"several/{table}.parquet"))
+    whole.limit(0).write.parquet(str(tmp_path / f"empty/{table}.parquet"))
+    more = {"threshold": 1} if name == "failed_login_bursts" else {}
+    one = getattr(streams, name)(spark, source, **more).collect()
+    assert one
+    assert_same_rows(getattr(streams, name)(spark, str(tmp_path / "several"), **more).collect(), one, name)
+    assert getattr(streams, name)(spark, str(tmp_path / "empty"), **more).collect() == []
+
+
+def test_repeats_after_the_retention_and_events_from_the_future(spark, tmp_path):
+    def event(number, minute, year=2026):
+        at = dt.datetime(year, 12, 1, 8, minute)
+        return (number, "a", "f", at, "FAILED_LOGIN_GROUP", False, "p", None, None, 10)
+
+    landing, base = str(tmp_path / "landing"), str(tmp_path)
+    os.makedirs(landing)
+    batches = [[event(1, 0), event(2, 1)], [event(3, 0, 2099)], [event(1, 0), event(4, 2)]]
+    for number, batch in enumerate(batches):
+        spark.createDataFrame(batch, AUDIT_EVENTS).coalesce(1).write.parquet(f"{landing}/{number}")
+        files = jobs.Landing(f"{landing}/*")
+        run(lambda: jobs.failed_login_bursts(spark, files, f"{base}/bursts", f"{base}/cp1", 2, available_now=True))
+        run(
+            lambda: jobs.audit_event_stream(
+                spark, files, f"{base}/audit", f"{base}/bad", f"{base}/cp2", available_now=True, retention="1 second"
+            )
+        )
+    assert [(r.window_start.minute, r.failures) for r in jobs.read_bursts(spark, f"{base}/bursts").collect()] == [(0, 3)]
+    assert sorted(r.event_id for r in jobs.read_events(spark, f"{base}/audit", ["event_id"]).collect()) == [1, 2, 3, 4]

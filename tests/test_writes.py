@@ -13,6 +13,7 @@ from fleetscope.operators import backups as backup_ops
 from fleetscope.operators import security
 from fleetscope.plans import backups, compliance, storage, streams, telemetry
 from fleetscope.schemas import ADMIN_ALLOWLIST
+from fleetscope.sinks.csv import read_monthly_csv, write_monthly_csv
 from fleetscope.sources import read_table
 from tests.compare import assert_same_rows
 
@@ -61,9 +62,9 @@ def test_admin_review_queues_a_report_only_with_findings(spark, sf001, tmp_path)
     found = compliance.admin_review(spark, sf001, folder=folder)
     assert found.count() > 0
     assert spark.read.parquet(f"{folder}/outbox").count() == 1
-    compliance.admin_review(spark, sf001, folder=folder)
-    assert spark.read.parquet(f"{folder}/outbox").count() == 1
-    compliance.admin_review(spark, sf001, as_of=dt.datetime(2026, 12, 31), folder=folder)
+    compliance.admin_review(spark, sf001, folder=folder, run_id="second")
+    assert spark.read.parquet(f"{folder}/outbox").count() == 2
+    compliance.admin_review(spark, sf001, folder=folder, run_id="second")  # a retry
     assert spark.read.parquet(f"{folder}/outbox").count() == 2
     empty = str(tmp_path / "review_empty")
     none = compliance.admin_review(spark, sf001, as_of=dt.datetime(2000, 1, 1), folder=empty)
@@ -77,8 +78,10 @@ def test_compliance_report_outbox(spark, sf001, tmp_path):
     assert len(first) == 1 and first[0].finding_count > 0
     capped = compliance.compliance_report(spark, sf001, max_rows=1, outbox_path=outbox).collect()
     assert len(capped) == 1 and capped[0].omitted_rows > 0
-    assert spark.read.parquet(outbox).count() == 1
-    assert compliance.compliance_report(spark, sf001, as_of=dt.datetime(2000, 1, 1), outbox_path=str(tmp_path / "o2")).count() >= 0
+    assert spark.read.parquet(outbox).count() == 2
+    message = spark.createDataFrame(first).limit(0)
+    assert compliance.queue_message(message, outbox, dt.datetime(2027, 1, 1)).count() == 0
+    assert spark.read.parquet(outbox).count() == 2
 
 
 def test_monthly_export_round_trip_and_rerun(spark, sf001, tmp_path):
@@ -100,16 +103,30 @@ def test_history_append_is_not_idempotent(spark, sf001, tmp_path):
     assert all(d.name.startswith("capture_date=") for d in os.scandir(path) if d.is_dir())
 
 
-def test_file_io_capture_writes_survivors_elsewhere(spark, sf001, tmp_path):
+def test_file_io_capture_goes_on_from_the_last_purge(spark, sf001, tmp_path):
     folder = str(tmp_path / "capture")
-    survivors = storage.file_io_capture(spark, sf001, folder=folder)
-    history = spark.read.parquet(f"{folder}/history")
-    assert history.count() == read_table(spark, sf001, "file_snapshots").count()
-    assert survivors.count() < history.count()
     cutoff = dt.datetime(2026, 12, 22)
-    assert survivors.filter(F.col("date_captured") >= F.lit(cutoff)).count() == history.filter(
-        F.col("date_captured") >= F.lit(cutoff)
-    ).count()
+    expired = [
+        storage.file_io_capture(spark, sf001, max_rows=20, folder=folder).filter(F.col("date_captured") < cutoff).count()
+        for _ in range(2)
+    ]
+    snapshots = read_table(spark, sf001, "file_snapshots")
+    per_server = [r["count"] for r in snapshots.filter(F.col("date_captured") < cutoff).groupBy("server_name").count().collect()]
+    assert expired == [sum(max(0, n - 20 * k) for n in per_server) for k in (1, 2)]
+    assert storage.file_io_capture(spark, sf001, as_of=dt.datetime(2027, 2, 1), folder=str(tmp_path / "late")).count() == 0
+
+
+def test_freshness_report_without_captures_is_empty(spark, sf001, tmp_path):
+    assert backups.backup_freshness_report(spark, sf001, dt.datetime(2000, 1, 1), str(tmp_path / "r")).collect() == []
+
+
+def test_monthly_csv_keeps_every_value(spark, tmp_path):
+    at = dt.datetime(2026, 12, 1)
+    names = ["", None, "a\nb", 'say "x"', "ends in \\", " blank ", "\\N?"]
+    rows = spark.createDataFrame([(i, n, at) for i, n in enumerate(names)], "id int, name string, at timestamp_ntz")
+    write_monthly_csv(rows, "at", str(tmp_path / "csv"))
+    back = read_monthly_csv(spark, str(tmp_path / "csv"), rows.schema)
+    assert [r.name for r in back.orderBy("id").collect()] == names
 
 
 def _winners(rows):
@@ -132,7 +149,7 @@ def test_allowlist_upsert_in_batches_with_replay(spark, sf001, tmp_path):
     batches = [rows[i::3] for i in range(3)]
     for batch in batches + [batches[0]]:
         streams.merge_allowlist(spark.createDataFrame(batch, ADMIN_ALLOWLIST), target, quarantine)
-    merged = spark.read.parquet(target).collect()
+    merged = streams.read_allowlist(spark, target).collect()
     best = _winners(rows)
     assert len(merged) == len(best)
     for m in merged:

@@ -42,14 +42,18 @@ def shard_transform(text: np.ndarray, before: np.ndarray, after: np.ndarray) ->
     ``before`` and ``after`` have each place's neighbours. Returns the places in
     suffix order, the symbol before each, and the row of the suffix that begins there.
     """
-    rank, step, at = text.astype(np.int64), after, 1
-    while at < 128:
+    key, step = np.zeros(len(text), dtype=np.uint64), np.arange(len(text))
+    for _ in range(8):
+        key, step = (key << np.uint64(8)) | text[step], after[step]
+    _, rank = np.unique(key, return_inverse=True)
+    at = 8
+    while at < 64:
         key = rank * (int(rank.max()) + 1) + rank[step]
         _, rank = np.unique(key, return_inverse=True)
         step, at = step[step], at * 2
-    order = np.argsort(rank, kind="stable")
-    row = np.empty(len(order), dtype=np.int64)
-    row[order] = np.arange(len(order))
+    order = np.argsort(rank, kind="stable").astype(np.int32)
+    row = np.empty(len(order), dtype=np.int32)
+    row[order] = np.arange(len(order), dtype=np.int32)
     return order, text[before[order]], row[before[order]]
 
 
@@ -65,15 +69,15 @@ def merge_transforms(shards: list[tuple[np.ndarray, np.ndarray]], length: int) -
     """
     starts = np.cumsum([0, *(len(symbols) for symbols, _ in shards)])
     symbols = np.concatenate([s for s, _ in shards])
-    longer = np.concatenate([rows + start for (_, rows), start in zip(shards, starts)])
-    rows, interval = np.arange(len(symbols)), np.zeros(len(symbols), dtype=np.int64)
+    longer = np.concatenate([rows + np.int32(start) for (_, rows), start in zip(shards, starts)])
+    rows, interval = np.arange(len(symbols), dtype=np.int32), np.zeros(len(symbols), dtype=np.int32)
     for _ in range(length):
         own = symbols[rows]
         dealt = np.argsort(own, kind="stable")
         own, interval = own[dealt], interval[dealt]
-        fresh = np.ones(len(rows), dtype=np.int64)
+        fresh = np.ones(len(rows), dtype=np.int32)
         fresh[1:] = (own[1:] != own[:-1]) | (interval[1:] != interval[:-1])
-        rows, interval = longer[rows[dealt]], np.cumsum(fresh)
+        rows, interval = longer[rows[dealt]], np.cumsum(fresh, dtype=np.int32)
     return rows, interval
 
 
@@ -106,6 +110,21 @@ def earliest_documents(text: np.ndarray, sizes: np.ndarray, docs: np.ndarray, le
     return out
 
 
+def _extended(data: np.ndarray, begins: np.ndarray, sizes: np.ndarray, anchors: np.ndarray, size: int, more: int) -> np.ndarray:
+    """Which strings agree with another one in their anchor and ``more`` bytes on one side of it.
+
+    A string that two surroundings share has at least ``more`` bytes on one
+    side of the anchor, so the others cannot share one.
+    """
+    codes = mixed(data.astype(np.uint64) + np.uint64(1))
+    found = np.zeros(len(begins), dtype=bool)
+    for first, last in ((anchors - more, anchors + size), (anchors, anchors + size + more)):
+        whole = np.flatnonzero((first >= begins) & (last <= begins + sizes))
+        _, kind, counts = np.unique(span_hashes(codes, first[whole], last[whole]), return_inverse=True, return_counts=True)
+        found[whole] |= counts[kind] > 1
+    return found
+
+
 def _surroundings(high: np.ndarray, low: np.ndarray, weights: np.ndarray, docs: np.ndarray) -> np.ndarray:
     """WHOLE where an earlier document has the same surroundings, PART where others share only the anchor, else 0."""
     order = np.lexsort((docs, low, high))
@@ -127,13 +146,13 @@ def remove_earlier_strings(docs: DataFrame, length: int = 50) -> DataFrame:
 
     Texts are UTF-8 bytes, matches stay inside one document, and strings are
     judged on the input. Every string of ``length`` bytes has an anchor, its
-    run of ``length // 3`` bytes with the least hash, so equal strings meet at
+    run of ``2 * length // 5`` bytes with the least hash, so equal strings meet at
     equal anchors:
 
     1. Anchors that occur once are left aside.
     2. The bytes around an anchor that lie in any string with it are its
        surroundings. Copies of the same surroundings are combined.
-    3. Surroundings that differ but share an anchor are compared by merging
+    3. Surroundings that differ but agree beyond the anchor are compared by merging
        their Burrows-Wheeler transforms: the merged order has an interval for
        each repeated string, and the least document of the interval decides.
 
@@ -141,7 +160,7 @@ def remove_earlier_strings(docs: DataFrame, length: int = 50) -> DataFrame:
     runs) and ``kept`` (the other bytes). A null text is empty; an empty table
     gives an empty result.
     """
-    size = length // 3
+    size = 2 * length // 5
     reach = length - size
     groups = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col("doc_id").cast("long"), "text")
@@ -197,14 +216,21 @@ def remove_earlier_strings(docs: DataFrame, length: int = 50) -> DataFrame:
                     "docs": lists(ids[owner], rows, pa.int64()),
                     "places": lists((first - limits[owner]).astype(np.int32), rows, pa.int32()),
                     "sizes": lists(sizes.astype(np.int32), rows, pa.int32()),
+                    "anchors": lists((at - first).astype(np.int32), rows, pa.int32()),
                     "strings": pa.array([flat[x:y] for x, y in zip(stops, stops[1:])], pa.binary()),
                 }
             )
 
     def compare(group: pa.Table) -> pa.Table:
-        docs_, places, sizes = (group.column(c).combine_chunks().flatten().to_numpy() for c in ("docs", "places", "sizes"))
+        columns = ("docs", "places", "sizes", "anchors")
+        docs_, places, sizes, anchors = (group.column(c).combine_chunks().flatten().to_numpy() for c in columns)
         data = np.frombuffer(b"".join(group.column("strings").to_pylist()), np.uint8)
         sizes = sizes.astype(np.int64)
+        begins = np.cumsum(sizes) - sizes
+        kept = _extended(data, begins, sizes, begins + anchors, size, (length - size) // 2)
+        if not kept.any():
+            return pa.table({"doc_id": pa.array([], pa.int64()), "starts": pa.array([], pa.list_(pa.int32()))})
+        data, docs_, places, sizes = data[np.repeat(kept, sizes)], docs_[kept], places[kept], sizes[kept]
         text = np.zeros(len(data) + len(sizes), dtype=np.uint8)
         ended = np.ones(len(text), dtype=bool)
         ended[np.cumsum(sizes + 1) - 1] = False
@@ -251,7 +277,7 @@ def remove_earlier_strings(docs: DataFrame, length: int = 50) -> DataFrame:
         texts.join(anchors, "doc_id", "left").mapInArrow(surrounding_rows, repeats.RECORDS), _surroundings
     )
     strings = texts.join(surroundings, "doc_id", "left").mapInArrow(
-        string_rows, "code int, docs array<long>, places array<int>, sizes array<int>, strings binary"
+        string_rows, "code int, docs array<long>, places array<int>, sizes array<int>, anchors array<int>, strings binary"
     )
     found = strings.groupBy("code").applyInArrow(compare, "doc_id long, starts array<int>")
     starts = found.groupBy("doc_id").agg(F.flatten(F.collect_list("starts")).alias("starts"))

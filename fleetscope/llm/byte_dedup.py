@@ -201,7 +201,7 @@ def remove_earlier_strings(docs: DataFrame, length: int = 50) -> DataFrame:
         for data, ids, limits, owner, at, counts in known_places(batches):
             part = counts == PART
             owner, at = owner[part], at[part]
-            code = (span_hashes(mixed(data.astype(np.uint64) + np.uint64(1)), at, at + size) % np.uint64(4 * groups)).astype(np.int64)
+            code = (span_hashes(mixed(data.astype(np.uint64) + np.uint64(1)), at, at + size) % np.uint64(16 * groups)).astype(np.int64)
             order = np.argsort(code, kind="stable")
             owner, at, code = owner[order], at[order], code[order]
             first, last = np.maximum(limits[owner], at - reach), np.minimum(limits[owner + 1], at + size + reach)

@@ -2,7 +2,7 @@
 
     python -m fleetscope list
     python -m fleetscope backup_freshness_report /data/exports --out /data/reports/freshness
-    spark-submit fleetscope/__main__.py index_report /data/exports --out /data/reports/indexes
+    spark-submit --py-files fleetscope.zip fleetscope/__main__.py index_report /data/exports --out /data/reports/indexes
 
 Jobs are the functions of ``fleetscope.plans`` taking (spark, export folder).
 Stream jobs here process every landed file and stop (available-now); run

@@ -212,6 +212,37 @@ AG_REPLICAS = _s(
     ("date_captured", TS),
 )
 
+BACKUP_LSNS = _s(
+    ("backup_set_id", LongType()),
+    ("first_lsn", LongType()),
+    ("last_lsn", LongType()),
+    ("checkpoint_lsn", LongType()),
+    ("differential_base_lsn", LongType()),
+)
+
+INDEX_USAGE_HISTORY = _s(
+    ("server_name", StringType()),
+    ("database_id", IntegerType()),
+    ("object_id", IntegerType()),
+    ("index_id", IntegerType()),
+    ("user_seeks", LongType()),
+    ("user_scans", LongType()),
+    ("user_lookups", LongType()),
+    ("user_updates", LongType()),
+    ("date_captured", TS),
+)
+
+AG_REPLICA_STATES = _s(
+    ("server_name", StringType()),
+    ("group_id", StringType()),
+    ("group_name", StringType()),
+    ("replica_id", StringType()),
+    ("is_local", BooleanType()),
+    ("role_desc", StringType()),
+    ("synchronization_health_desc", StringType()),
+    ("date_captured", TS),
+)
+
 TABLES = {
     "db_servers": DB_SERVERS,
     "admin_allowlist": ADMIN_ALLOWLIST,
@@ -225,4 +256,7 @@ TABLES = {
     "errorlog_lines": ERRORLOG_LINES,
     "index_catalog": INDEX_CATALOG,
     "ag_replicas": AG_REPLICAS,
+    "backup_lsns": BACKUP_LSNS,
+    "index_usage_history": INDEX_USAGE_HISTORY,
+    "ag_replica_states": AG_REPLICA_STATES,
 }

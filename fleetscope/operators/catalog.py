@@ -80,3 +80,34 @@ def availability_health(replicas: DataFrame) -> DataFrame:
         "failover_mode_desc",
         "synchronization_health_desc",
     )
+
+
+def replica_health_periods(states: DataFrame) -> DataFrame:
+    """Periods that each local replica spent in one role and synchronization health.
+
+    A period ends where the replica's next one starts; the latest is open. A
+    missing capture does not end a period.
+    """
+    replica = ["server_name", "replica_id"]
+    order = Window.partitionBy(*replica).orderBy("date_captured")
+    condition = ["role_desc", "synchronization_health_desc"]
+    same = [F.col(c).eqNullSafe(F.lag(c).over(order)) for c in condition]
+    periods = (
+        states.filter("is_local")
+        .withColumn("_starts", F.when(F.row_number().over(order) == 1, 1).when(same[0] & same[1], 0).otherwise(1))
+        .withColumn("_period", F.sum("_starts").over(order))
+        .groupBy(*replica, "_period", *condition)
+        .agg(
+            F.min("date_captured").alias("period_start"),
+            F.min(F.struct("date_captured", "group_name")).alias("_first"),
+            F.count(F.lit(1)).alias("captures"),
+        )
+    )
+    return periods.select(
+        *replica,
+        "period_start",
+        F.lead("period_start").over(Window.partitionBy(*replica).orderBy("period_start")).alias("period_end"),
+        F.col("_first.group_name").alias("group_name"),
+        *condition,
+        "captures",
+    )

@@ -4,12 +4,15 @@
 usage counters nested inside the row. Every per-index result here is
 computed inside that row with higher-order array functions, so these
 operators are narrow (no shuffle) however large the catalog; only
-:func:`duplicate_indexes` groups across rows.
+:func:`duplicate_indexes` and :func:`usage_growth` group across rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetscope import DEFAULT_AS_OF
@@ -262,3 +265,34 @@ def filegroup_map(catalog: DataFrame) -> DataFrame:
         "index_id",
         F.col("data_space_name").alias("filegroup_name"),
     )
+
+
+def usage_growth(captures: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Reads and updates that each index gained between its captures, added up across server restarts.
+
+    Counters start again from zero when a server restarts. So where any of the
+    four is lower than in the capture before, the new values are the gain.
+    """
+    order = Window.partitionBy(*INDEX_KEY).orderBy("date_captured")
+    before = {c: F.lag(c).over(order) for c in USAGE_COUNTERS}
+    restarted = reduce(or_, [F.col(c) < before[c] for c in USAGE_COUNTERS])
+    gained = {c: F.when(restarted, F.col(c)).otherwise(F.col(c) - before[c]) for c in USAGE_COUNTERS}
+    intervals = captures.select(
+        *INDEX_KEY,
+        "date_captured",
+        (gained["user_seeks"] + gained["user_scans"] + gained["user_lookups"]).alias("_reads"),
+        gained["user_updates"].alias("_updates"),
+    ).withColumn("_previous", F.lag("_reads").over(order))
+    growth = intervals.groupBy(*INDEX_KEY).agg(
+        F.count(F.lit(1)).alias("captures"),
+        F.min("date_captured").alias("first_capture"),
+        F.max("date_captured").alias("last_capture"),
+        F.coalesce(F.sum("_reads"), F.lit(0).cast("long")).alias("reads"),
+        F.coalesce(F.sum("_updates"), F.lit(0).cast("long")).alias("updates"),
+        F.max_by("_reads", "date_captured").alias("latest_reads"),
+        F.max_by("_previous", "date_captured").alias("previous_reads"),
+        F.max(F.when(F.col("_reads") > 0, F.col("date_captured"))).alias("last_read"),
+    )
+    names = catalog.select(*INDEX_KEY, "schema_name", "table_name", "index_name")
+    totals = [c for c in growth.columns if c not in INDEX_KEY]
+    return growth.join(names, INDEX_KEY, "left").select(*INDEX_KEY, "schema_name", "table_name", "index_name", *totals)

@@ -251,3 +251,27 @@ def database_inventory_changes(spark: SparkSession, root: str) -> DataFrame:
 def availability_health(spark: SparkSession, root: str) -> DataFrame:
     """Local availability replicas with their listeners."""
     return cat.availability_health(read_table(spark, root, "ag_replicas"))
+
+
+REPLICA_HEALTH_PERIODS_SQL = """
+WITH s AS (
+    SELECT *, row_number() OVER (PARTITION BY server_name, replica_id ORDER BY date_captured)
+              - row_number() OVER (PARTITION BY server_name, replica_id, role_desc, synchronization_health_desc
+                                   ORDER BY date_captured) AS run
+    FROM ag_replica_states WHERE is_local
+),
+p AS (
+    SELECT server_name, replica_id, role_desc, synchronization_health_desc, min(date_captured) AS period_start,
+           arg_min(group_name, date_captured) AS group_name, count(*) AS captures
+    FROM s GROUP BY server_name, replica_id, role_desc, synchronization_health_desc, run
+)
+SELECT server_name, replica_id, period_start,
+       lead(period_start) OVER (PARTITION BY server_name, replica_id ORDER BY period_start) AS period_end,
+       group_name, role_desc, synchronization_health_desc, captures
+FROM p
+"""
+
+
+def replica_health_periods(spark: SparkSession, root: str) -> DataFrame:
+    """Health history of each local availability replica: outages, failovers and how long they lasted."""
+    return cat.replica_health_periods(read_table(spark, root, "ag_replica_states"))

@@ -170,3 +170,37 @@ def duplicate_indexes(spark: SparkSession, root: str) -> DataFrame:
 def filegroup_map(spark: SparkSession, root: str) -> DataFrame:
     """Filegroup of each table and index."""
     return ops.filegroup_map(_catalog(spark, root))
+
+
+INDEX_USAGE_GROWTH_SQL = """
+WITH steps AS (
+    SELECT *, user_seeks + user_scans + user_lookups AS total,
+           lag(user_seeks) OVER w AS seeks0, lag(user_scans) OVER w AS scans0, lag(user_lookups) OVER w AS lookups0,
+           lag(user_updates) OVER w AS updates0, row_number() OVER w AS n
+    FROM index_usage_history
+    WINDOW w AS (PARTITION BY server_name, database_id, object_id, index_id ORDER BY date_captured)
+),
+gains AS (
+    SELECT *, user_seeks < seeks0 OR user_scans < scans0 OR user_lookups < lookups0 OR user_updates < updates0 AS reset,
+           CASE WHEN reset THEN total ELSE total - seeks0 - scans0 - lookups0 END AS reads_gained,
+           CASE WHEN reset THEN user_updates ELSE user_updates - updates0 END AS updates_gained
+    FROM steps
+),
+growth AS (
+    SELECT server_name, database_id, object_id, index_id, count(*) AS captures, min(date_captured) AS first_capture,
+           max(date_captured) AS last_capture, coalesce(sum(reads_gained), 0)::BIGINT AS reads,
+           coalesce(sum(updates_gained), 0)::BIGINT AS updates,
+           list(reads_gained ORDER BY n DESC) AS latest,
+           max(date_captured) FILTER (WHERE reads_gained > 0) AS last_read
+    FROM gains GROUP BY ALL
+)
+SELECT g.server_name, g.database_id, g.object_id, g.index_id, c.schema_name, c.table_name, c.index_name, g.captures,
+       g.first_capture, g.last_capture, g.reads, g.updates, g.latest[1], g.latest[2], g.last_read
+FROM growth g LEFT JOIN index_catalog c
+  ON c.server_name = g.server_name AND c.database_id = g.database_id AND c.object_id = g.object_id AND c.index_id = g.index_id
+"""
+
+
+def index_usage_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Reads and updates each index gained over all its usage captures, whatever restarts came between."""
+    return ops.usage_growth(read_table(spark, root, "index_usage_history"), read_table(spark, root, "index_catalog"))

@@ -75,7 +75,7 @@ GROUP BY ALL
 
 
 def ring_buffers(spark: SparkSession, root: str) -> DataFrame:
-    """Ring-buffer records, spread over all cores when the export is small (parsing is CPU-bound)."""
+    """Ring-buffer records as exported."""
     return read_table(spark, root, "ring_buffer_records")
 
 

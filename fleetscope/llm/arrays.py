@@ -31,12 +31,12 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return held[ends[0] : ends[-1]], ends - ends[0]
 
 
-def chunks(bounds: np.ndarray, size: int = CHUNK_BYTES) -> Iterator[tuple[int, int]]:
-    """Ranges of texts that hold up to ``size`` bytes together, or one longer text."""
+def chunks(bounds: np.ndarray, size: int = CHUNK_BYTES, texts: int = CHUNK_TEXTS) -> Iterator[tuple[int, int]]:
+    """Ranges of up to ``texts`` texts that hold up to ``size`` bytes together, or one longer text."""
     first, n = 0, len(bounds) - 1
     while first < n:
         fitting = int(np.searchsorted(bounds, bounds[first] + size, side="right")) - 1
-        last = min(max(first + 1, fitting), first + CHUNK_TEXTS)
+        last = min(max(first + 1, fitting), first + texts)
         yield first, last
         first = last
 

@@ -13,11 +13,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetscope.llm.arrays import lists, spread
+from fleetscope.llm.arrays import chunks, lists, spread, text_bytes
 from fleetscope.session import shared_root
 
 #: Words whose ids a Python worker keeps between batches, about 200 bytes each.
 KEPT_WORDS = 800_000
+#: Bytes of text encoded at a time; a word that repeats among them is looked up once.
+ENCODED_BYTES = 8 << 20
 
 
 def _word_encoder(tokenizer):
@@ -42,7 +44,7 @@ def _word_encoder(tokenizer):
     def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         split = pc.ascii_split_whitespace(texts.cast(pa.large_string()).fill_null(""))
         coded = split.flatten().dictionary_encode()
-        words = coded.dictionary.to_pylist()
+        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         ends = [w[-1] if w[-1:] in marks and w[-2:-1].isalpha() else "" for w in words]
         words = [w[:-1] if end else w for w, end in zip(words, ends)]
         words = [w if "\u03a3" in w else w.lower() for w in words]  # a capital sigma's lower case depends on its place
@@ -82,8 +84,9 @@ def token_pieces(
 
         encode = _word_encoder(Tokenizer.from_str(definition.value))
         for whole in batches:
-            for at in range(0, whole.num_rows, 1000):
-                batch = whole.slice(at, 1000)
+            _, bounds = text_bytes(whole.column(1))
+            for a, b in chunks(bounds, ENCODED_BYTES, texts=whole.num_rows):
+                batch = whole.slice(a, b - a)
                 ids, sizes = encode(batch.column(1))
                 ends = np.cumsum(sizes + 1)
                 out = np.full(ends[-1], end_id, dtype="<u4")
@@ -95,7 +98,7 @@ def token_pieces(
                 start = piece * capacity
                 length = np.minimum(capacity, np.repeat(sizes + 1, pieces) - start)
                 stops = np.cumsum(length)
-                crc = [zlib.crc32(out[a:b]) for a, b in zip(stops - length, stops)]
+                crc = [zlib.crc32(out[x:y]) for x, y in zip(stops - length, stops)]
                 rows = {
                     "doc_id": batch.column(0).take(pa.array(np.repeat(np.arange(len(sizes)), pieces))),
                     "piece": pa.array(piece, pa.int32()),

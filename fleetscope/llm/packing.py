@@ -28,13 +28,17 @@ def _word_encoder(tokenizer):
     The tokenizer must ignore case and split at white space and between letters
     and punctuation before it merges, so that a text's ids are those of its
     words, and a word's those of its lower-case form and a full stop or comma
-    after it. Each distinct form is then encoded once.
+    after it. Each distinct form is then encoded once. Words of ASCII letters
+    must reach the tokenizer's model as they are, and are handed to it directly.
     """
+    pieces_of = tokenizer.model.tokenize
     known: dict[str, bytes] = {}
 
     def encode_new(words: list[str]) -> None:
-        for at in range(0, len(words), 20_000):
-            part = words[at : at + 20_000]
+        known.update((w, array("I", [p.id for p in pieces_of(w)]).tobytes()) for w in words if w.isascii() and w.isalpha())
+        others = [w for w in words if w not in known]
+        for at in range(0, len(others), 20_000):
+            part = others[at : at + 20_000]
             encoded = tokenizer.encode_batch_fast(part, add_special_tokens=False)
             known.update((w, array("I", e.ids).tobytes()) for w, e in zip(part, encoded))
 
@@ -59,7 +63,9 @@ def _word_encoder(tokenizer):
         counts = sizes[codes]
         stops = np.concatenate([[0], np.cumsum(counts)])
         bounds = split.offsets.to_numpy() - split.offsets[0].as_py()
-        return flat[np.repeat(begins[codes], counts) + spread(counts)], np.diff(stops[bounds])
+        at = np.repeat(begins[codes] - stops[:-1], counts)
+        at += np.arange(len(at))
+        return flat[at], np.diff(stops[bounds])
 
     return encode
 

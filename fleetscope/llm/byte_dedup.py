@@ -14,6 +14,8 @@ from fleetscope.llm.arrays import chunks, lists, mixed, run_hashes, span_hashes,
 
 #: Characters of a shard, whose transform is sorted on its own.
 SHARD = 1 << 16
+#: Rounds of the merge after which rows that stand alone are left out.
+ALONE_ROUNDS = 8
 #: What is known of an anchor's surroundings: an earlier document has all of them, or some may have a part.
 WHOLE, PART = 3, 2
 
@@ -57,27 +59,32 @@ def shard_transform(text: np.ndarray, before: np.ndarray, after: np.ndarray) ->
     return order, text[before[order]], row[before[order]]
 
 
-def merge_transforms(shards: list[tuple[np.ndarray, np.ndarray]], length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Interleave the rows of shard transforms by the first ``length`` symbols of their suffixes.
+def merge_transforms(shards: list[tuple[np.ndarray, np.ndarray]], rows: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Interleave rows of shard transforms by the ``length`` symbols before their suffixes.
 
     Each shard gives its symbols and the row of the suffix one symbol longer.
-    Rows that agree in their first h symbols stand together after h rounds: a
-    round deals the rows out by the symbol before them, in their present order,
-    which refines the interleave to h + 1 symbols. No suffix is compared.
-    Returns the rows in order and the number of each row's interval, whose
-    suffixes share ``length`` symbols.
+    A round deals the rows out by the symbol before them, in their present
+    order, and steps to the longer suffixes. After h rounds these stand in the
+    order of their first h symbols, those that agree in them together. No
+    suffix is compared. A row that stands alone will never agree with another
+    one, so it is left out.
+    Returns the rows reached, in order, and the number of each row's interval,
+    whose suffixes share ``length`` symbols.
     """
     starts = np.cumsum([0, *(len(symbols) for symbols, _ in shards)])
     symbols = np.concatenate([s for s, _ in shards])
     longer = np.concatenate([rows + np.int32(start) for (_, rows), start in zip(shards, starts)])
-    rows, interval = np.arange(len(symbols), dtype=np.int32), np.zeros(len(symbols), dtype=np.int32)
-    for _ in range(length):
+    interval = np.zeros(len(rows), dtype=np.int32)
+    for done in range(1, length + 1):
         own = symbols[rows]
         dealt = np.argsort(own, kind="stable")
         own, interval = own[dealt], interval[dealt]
-        fresh = np.ones(len(rows), dtype=np.int32)
-        fresh[1:] = (own[1:] != own[:-1]) | (interval[1:] != interval[:-1])
-        rows, interval = longer[rows[dealt]], np.cumsum(fresh, dtype=np.int32)
+        fresh = np.ones(len(rows) + 1, dtype=bool)
+        fresh[1:-1] = (own[1:] != own[:-1]) | (interval[1:] != interval[:-1])
+        rows, interval = longer[rows[dealt]], np.cumsum(fresh[:-1], dtype=np.int32)
+        if done % ALONE_ROUNDS == 0:
+            shared = ~(fresh[:-1] & fresh[1:])
+            rows, interval = rows[shared], interval[shared]
     return rows, interval
 
 
@@ -85,7 +92,8 @@ def earliest_documents(text: np.ndarray, sizes: np.ndarray, docs: np.ndarray, le
     """For each place, the least document among the strings that have the same ``length`` bytes somewhere.
 
     ``text`` holds the strings one after another, each ending in a 0 of its
-    own; places without ``length`` bytes before that get the greatest number.
+    own. Places without ``length`` bytes before that, and those whose bytes
+    occur once, may get the greatest number.
     """
     ends = np.cumsum(sizes)
     begins = ends - sizes
@@ -98,15 +106,15 @@ def earliest_documents(text: np.ndarray, sizes: np.ndarray, docs: np.ndarray, le
         order, symbols, rows = shard_transform(text[at:stop], before[at:stop] - at, after[at:stop] - at)
         shards.append((symbols, rows))
         places.append(order + at)
-    rows, interval = merge_transforms(shards, length)
-    place = np.concatenate(places)[rows]
-    most = np.iinfo(np.int64).max
-    whole = np.repeat(ends, sizes)[place] - 1 - place >= length
-    own = np.where(whole, np.repeat(docs, sizes)[place], most)
-    edges = np.flatnonzero(np.append(True, interval[1:] != interval[:-1]))
-    out = np.empty(len(text), dtype=np.int64)
-    out[place] = np.repeat(np.minimum.reduceat(own, edges), np.diff(np.append(edges, len(interval))))
-    out[np.repeat(ends, sizes) - 1 - np.arange(len(text)) < length] = most
+    place = np.concatenate(places)
+    # only suffixes with ``length`` symbols before them in their string lead to a whole one
+    rows, interval = merge_transforms(shards, np.flatnonzero(spread(sizes)[place] >= length).astype(np.int32), length)
+    out = np.full(len(text), np.iinfo(np.int64).max)
+    if len(rows):
+        place = place[rows]
+        edges = np.flatnonzero(np.append(True, interval[1:] != interval[:-1]))
+        least = np.minimum.reduceat(np.repeat(docs, sizes)[place], edges)
+        out[place] = np.repeat(least, np.diff(np.append(edges, len(interval))))
     return out
 
 

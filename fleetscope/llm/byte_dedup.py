@@ -15,7 +15,7 @@ from fleetscope.llm.arrays import chunks, lists, mixed, run_hashes, span_hashes,
 #: Characters of a shard, whose transform is sorted on its own.
 SHARD = 1 << 16
 #: Rounds of the merge after which rows that stand alone are left out.
-ALONE_ROUNDS = 8
+ALONE_ROUNDS = 4
 #: What is known of an anchor's surroundings: an earlier document has all of them, or some may have a part.
 WHOLE, PART = 3, 2
 
@@ -44,15 +44,16 @@ def shard_transform(text: np.ndarray, before: np.ndarray, after: np.ndarray) ->
     ``before`` and ``after`` have each place's neighbours. Returns the places in
     suffix order, the symbol before each, and the row of the suffix that begins there.
     """
-    key, step = np.zeros(len(text), dtype=np.uint64), np.arange(len(text))
-    for _ in range(8):
-        key, step = (key << np.uint64(8)) | text[step], after[step]
+    key, step, known = text.astype(np.uint64), after, 1
+    while known < 8:
+        key, step, known = (key << np.uint64(8 * known)) | key[step], step[step], 2 * known
     _, rank = np.unique(key, return_inverse=True)
-    at = 8
-    while at < 64:
-        key = rank * (int(rank.max()) + 1) + rank[step]
+    while known < 64 and (bits := int(rank.max()).bit_length()) and rank.max() + 1 < len(rank):
+        key, at, fitting = rank, step, min(63 // bits, -(-64 // known))
+        for _ in range(fitting - 1):
+            key, at = (key << bits) | rank[at], step[at]
         _, rank = np.unique(key, return_inverse=True)
-        step, at = step[step], at * 2
+        step, known = at, known * fitting
     order = np.argsort(rank, kind="stable").astype(np.int32)
     row = np.empty(len(order), dtype=np.int32)
     row[order] = np.arange(len(order), dtype=np.int32)
@@ -63,9 +64,9 @@ def merge_transforms(shards: list[tuple[np.ndarray, np.ndarray]], rows: np.ndarr
     """Interleave rows of shard transforms by the ``length`` symbols before their suffixes.
 
     Each shard gives its symbols and the row of the suffix one symbol longer.
-    A round deals the rows out by the symbol before them, in their present
+    A round deals the rows out by the two symbols before them, in their present
     order, and steps to the longer suffixes. After h rounds these stand in the
-    order of their first h symbols, those that agree in them together. No
+    order of their first 2 * h symbols, those that agree in them together. No
     suffix is compared. A row that stands alone will never agree with another
     one, so it is left out.
     Returns the rows reached, in order, and the number of each row's interval,
@@ -75,7 +76,9 @@ def merge_transforms(shards: list[tuple[np.ndarray, np.ndarray]], rows: np.ndarr
     symbols = np.concatenate([s for s, _ in shards])
     longer = np.concatenate([rows + np.int32(start) for (_, rows), start in zip(shards, starts)])
     interval = np.zeros(len(rows), dtype=np.int32)
-    for done in range(1, length + 1):
+    pairs, longer_by_two = symbols | (symbols[longer].astype(np.uint16) << 8), longer[longer]
+    rounds = [(symbols, longer)] * (length % 2) + [(pairs, longer_by_two)] * (length // 2)
+    for done, (symbols, longer) in enumerate(rounds, 1):
         own = symbols[rows]
         dealt = np.argsort(own, kind="stable")
         own, interval = own[dealt], interval[dealt]
@@ -280,9 +283,9 @@ def remove_earlier_strings(docs: DataFrame, length: int = 50) -> DataFrame:
                 }
             )
 
-    anchors = repeats.repeated_places(texts.mapInArrow(anchor_rows, repeats.RECORDS))
+    anchors = repeats.repeated_places(texts.mapInArrow(anchor_rows, repeats.RECORDS), groups)
     surroundings = repeats.repeated_places(
-        texts.join(anchors, "doc_id", "left").mapInArrow(surrounding_rows, repeats.RECORDS), _surroundings
+        texts.join(anchors, "doc_id", "left").mapInArrow(surrounding_rows, repeats.RECORDS), groups, _surroundings
     )
     strings = texts.join(surroundings, "doc_id", "left").mapInArrow(
         string_rows, "code int, docs array<long>, places array<int>, sizes array<int>, anchors array<int>, strings binary"

@@ -77,7 +77,7 @@ def repeated_windows(docs: DataFrame, length: int = 35) -> DataFrame:
                     ids[a:b][owner], at - begins[owner], keys, np.zeros_like(keys), keys % np.uint64(groups), groups
                 )
 
-    anchors = repeats.repeated_places(texts.mapInArrow(anchor_rows, repeats.RECORDS))
+    anchors = repeats.repeated_places(texts.mapInArrow(anchor_rows, repeats.RECORDS), groups)
 
     def suffix_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -106,7 +106,7 @@ def repeated_windows(docs: DataFrame, length: int = 35) -> DataFrame:
 
     # a left join, as later for the result, so that both read the same shuffled texts
     suffixes = texts.join(anchors, "doc_id", "left").mapInArrow(suffix_rows, repeats.RECORDS)
-    return repeats.repeated_places(suffixes, _shared_depth)
+    return repeats.repeated_places(suffixes, groups, _shared_depth)
 
 
 def remove_repeated_passages(docs: DataFrame, length: int = 35) -> DataFrame:

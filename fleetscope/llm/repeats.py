@@ -1,7 +1,7 @@
 """Records of keyed places in documents, brought together to find the keys that occur more than once.
 
 A record says that some key (a hashed run of text) occurs at a place of a
-document. Records travel as lists, one row for many of them, grouped by a code
+document. Records travel packed, one row for many of them, grouped by a code
 that depends on the key alone.
 """
 
@@ -14,11 +14,33 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetscope.llm.arrays import lists
+from fleetscope.llm.arrays import lists, mixed
 
-RECORDS = "code int, docs array<long>, places array<int>, weights array<int>, high array<long>, low array<long>"
+RECORDS = "code int, records binary"
 FOUND = "doc_id long, places array<int>, counts array<int>"
 
+_PLACE = [("doc", "<i8"), ("place", "<i4"), ("count", "<i4")]
+_KEYED = np.dtype([*_PLACE, ("high", "<u8"), ("low", "<u8")])
+_PLACE = np.dtype(_PLACE)
+
+
+def _packed(records: np.ndarray, codes: np.ndarray) -> pa.RecordBatch:
+    """One row for each run of equal codes.
+
+    A row has the first byte of all its records, then the second, and so on:
+    the many bytes that hardly change stand together and compress well.
+    """
+    edges = np.flatnonzero(np.append(True, codes[1:] != codes[:-1])) if len(codes) else np.zeros(0, np.int64)
+    table = records.view(np.uint8).reshape(len(records), records.dtype.itemsize)
+    rows = [table[a:b].T.tobytes() for a, b in zip(edges, np.append(edges[1:], len(codes)))]
+    return pa.RecordBatch.from_pydict({"code": pa.array(codes[edges], pa.int32()), "records": pa.array(rows, pa.binary())})
+
+
+def _unpacked(group: pa.Table, kind: np.dtype) -> np.ndarray:
+    """All records of the rows of a group."""
+    rows = [np.frombuffer(row, np.uint8).reshape(kind.itemsize, -1).T for row in group.column("records").to_pylist()]
+    return np.ascontiguousarray(np.concatenate(rows)).view(kind).ravel()
+
 
 def _runs(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Order that sorts by the keys, the first most significant, and where each run of equal keys begins in it."""
@@ -29,6 +51,11 @@ def _runs(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, np.flatnonzero(fresh)
 
 
+def _shares(docs: np.ndarray, groups: int) -> np.ndarray:
+    """Which of ``groups`` even shares of all documents each one is in."""
+    return (mixed(docs.astype(np.int64).view(np.uint64)) % np.uint64(groups)).astype(np.int64)
+
+
 def record_rows(
     docs: np.ndarray,
     places: np.ndarray,
@@ -59,23 +86,13 @@ def record_rows(
     if earliest is not None:
         known = docs[order] != np.repeat(docs[order[begins]], counts)
         weights = np.where(known, earliest, 1)
-    codes[known] = -1 - docs[order[known]] % groups
+    codes[known] = -1 - _shares(docs[order[known]], groups)
     by_code = np.lexsort((places[order], docs[order], codes))
     order, weights, codes = order[by_code], weights[by_code], codes[by_code]
-    edges = np.flatnonzero(np.append(True, codes[1:] != codes[:-1])) if len(codes) else np.zeros(0, np.int64)
-    sizes = np.diff(np.append(edges, len(codes)))
-    keyed = np.where(codes[edges] >= 0, sizes, 0)
-    with_key = order[codes >= 0]
-    return pa.RecordBatch.from_pydict(
-        {
-            "code": pa.array(codes[edges], pa.int32()),
-            "docs": lists(docs[order], sizes, pa.int64()),
-            "places": lists(places[order].astype(np.int32), sizes, pa.int32()),
-            "weights": lists(weights.astype(np.int32), sizes, pa.int32()),
-            "high": lists(high[with_key].view(np.int64), keyed, pa.int64()),
-            "low": lists(low[with_key].view(np.int64), keyed, pa.int64()),
-        }
-    )
+    records = np.zeros(len(order), dtype=_KEYED)
+    records["doc"], records["place"], records["count"] = docs[order], places[order], weights
+    records["high"], records["low"] = np.where(codes >= 0, high[order], 0), np.where(codes >= 0, low[order], 0)
+    return _packed(records, codes)
 
 
 def equal_keys(high: np.ndarray, low: np.ndarray, weights: np.ndarray, docs: np.ndarray) -> np.ndarray:
@@ -87,29 +104,40 @@ def equal_keys(high: np.ndarray, low: np.ndarray, weights: np.ndarray, docs: np.
     return out
 
 
-def repeated_places(records: DataFrame, count: Callable[..., np.ndarray] = equal_keys) -> DataFrame:
-    """Per document, the places whose key occurs more than once, and how often."""
+def repeated_places(records: DataFrame, groups: int, count: Callable[..., np.ndarray] = equal_keys) -> DataFrame:
+    """Per document, the places whose key occurs more than once, and how often.
+
+    What a group finds goes out in one row for each of ``groups`` shares of the
+    documents, not in one for each document.
+    """
 
     def meet(group: pa.Table) -> pa.Table:
-        flat = {c: group.column(c).combine_chunks().flatten().to_numpy() for c in group.column_names[1:]}
-        docs, places, counts = flat["docs"], flat["places"], flat["weights"].astype(np.int64)
+        found = _unpacked(group, _KEYED)
+        counts = found["count"].astype(np.int64)
         if group.column("code")[0].as_py() >= 0:
-            counts = count(flat["high"].view(np.uint64), flat["low"].view(np.uint64), counts, docs)
+            counts = count(found["high"], found["low"], counts, found["doc"])
         kept = np.flatnonzero(counts > 1)
-        kept = kept[np.argsort(docs[kept], kind="stable")]
-        owners, sizes = np.unique(docs[kept], return_counts=True)
+        share = _shares(found["doc"][kept], groups)
+        order = np.lexsort((found["place"][kept], found["doc"][kept], share))
+        kept = kept[order]
+        places = np.empty(len(kept), dtype=_PLACE)
+        places["doc"], places["place"], places["count"] = found["doc"][kept], found["place"][kept], np.minimum(counts[kept], 2**31 - 1)
+        return pa.Table.from_batches([_packed(places, share[order])])
+
+    def by_document(group: pa.Table) -> pa.Table:
+        found = _unpacked(group, _PLACE)
+        found = found[np.argsort(found["doc"], kind="stable")]
+        owners, sizes = np.unique(found["doc"], return_counts=True)
         return pa.table(
             {
                 "doc_id": pa.array(owners, pa.int64()),
-                "places": lists(places[kept], sizes, pa.int32()),
-                "counts": lists(np.minimum(counts[kept], 2**31 - 1).astype(np.int32), sizes, pa.int32()),
+                "places": lists(np.ascontiguousarray(found["place"]), sizes, pa.int32()),
+                "counts": lists(np.ascontiguousarray(found["count"]), sizes, pa.int32()),
             }
         )
 
-    found = records.groupBy("code").applyInArrow(meet, FOUND)
-    return found.groupBy("doc_id").agg(
-        F.flatten(F.collect_list("places")).alias("places"), F.flatten(F.collect_list("counts")).alias("counts")
-    )
+    found = records.groupBy("code").applyInArrow(meet, RECORDS)
+    return found.groupBy("code").applyInArrow(by_document, FOUND)
 
 
 def per_text(column: pa.Array, first: int, last: int, bounds: np.ndarray) -> np.ndarray:

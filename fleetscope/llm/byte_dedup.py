@@ -35,7 +35,8 @@ def _anchors(data: np.ndarray, bounds: np.ndarray, length: int, size: int) -> tu
     text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
     whole = text[: len(text) - length + 1] == text[length - 1 :]
     at = least[whole] & ((np.uint64(1) << bits) - np.uint64(1))
-    return np.unique(at).astype(np.int64), runs
+    # the least run never moves back from one window to the next
+    return at[np.append(True, at[1:] != at[:-1])[: len(at)]].astype(np.int64), runs
 
 
 def shard_transform(text: np.ndarray, before: np.ndarray, after: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -76,19 +76,19 @@ def record_rows(
     are known, and they are sent with that number as their count.
     """
     by_doc = np.argsort(docs, kind="stable")
-    docs, places, high, low, codes = docs[by_doc], places[by_doc], high[by_doc], low[by_doc], codes[by_doc]
+    docs, places, high, low = docs[by_doc], places[by_doc], high[by_doc], low[by_doc]
+    codes = codes[by_doc].astype(np.int16 if groups < 1 << 15 else np.int64)
     order, begins = _runs(high, low)
     counts = np.diff(np.append(begins, len(order)))
-    weights = np.repeat(counts, counts)
-    codes = codes[order].astype(np.int64)
-    known = np.ones(len(order), dtype=bool)
-    known[begins] = False
+    weights, known = np.empty(len(order), dtype=np.int32), np.ones(len(order), dtype=bool)
+    weights[order] = np.repeat(counts, counts)
+    known[order[begins]] = False
     if earliest is not None:
-        known = docs[order] != np.repeat(docs[order[begins]], counts)
+        known[order] = docs[order] != np.repeat(docs[order[begins]], counts)
         weights = np.where(known, earliest, 1)
-    codes[known] = -1 - _shares(docs[order[known]], groups)
-    by_code = np.lexsort((places[order], docs[order], codes))
-    order, weights, codes = order[by_code], weights[by_code], codes[by_code]
+    codes[known] = -1 - _shares(docs[known], groups)
+    order = np.argsort(codes, kind="stable")
+    weights, codes = weights[order], codes[order]
     records = np.zeros(len(order), dtype=_KEYED)
     records["doc"], records["place"], records["count"] = docs[order], places[order], weights
     records["high"], records["low"] = np.where(codes >= 0, high[order], 0), np.where(codes >= 0, low[order], 0)

@@ -60,7 +60,8 @@ def repeated_windows(docs: DataFrame, length: int = 35) -> DataFrame:
        window.
     """
     parts = (length // 3, length // 3, length - 2 * (length // 3))
-    groups = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    groups = 4 * partitions
     texts = docs.select(F.col("doc_id").cast("long"), "text")
 
     def anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,7 +78,7 @@ def repeated_windows(docs: DataFrame, length: int = 35) -> DataFrame:
                     ids[a:b][owner], at - begins[owner], keys, np.zeros_like(keys), keys % np.uint64(groups), groups
                 )
 
-    anchors = repeats.repeated_places(texts.mapInArrow(anchor_rows, repeats.RECORDS), groups)
+    anchors = repeats.repeated_places(texts.mapInArrow(anchor_rows, repeats.RECORDS), partitions)
 
     def suffix_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -106,7 +107,7 @@ def repeated_windows(docs: DataFrame, length: int = 35) -> DataFrame:
 
     # a left join, as later for the result, so that both read the same shuffled texts
     suffixes = texts.join(anchors, "doc_id", "left").mapInArrow(suffix_rows, repeats.RECORDS)
-    return repeats.repeated_places(suffixes, groups, _shared_depth)
+    return repeats.repeated_places(suffixes, partitions, _shared_depth)
 
 
 def remove_repeated_passages(docs: DataFrame, length: int = 35) -> DataFrame:

@@ -12,9 +12,6 @@ from pyspark.sql import functions as F
 from fleetscope.llm import repeats
 from fleetscope.llm.arrays import chunks, mixed, run_hashes, text_bytes, word_hashes, word_spans
 
-#: A prefix that more suffixes than this share is lengthened, so that their group still fits in memory.
-PREFIX_SUFFIXES = 100_000
-
 
 def _words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word, and where each text's words begin (and the last ends)."""
@@ -47,15 +44,14 @@ def repeated_windows(docs: DataFrame, length: int = 35) -> DataFrame:
     """``doc_id``, ``places``: starts of the ``length``-word windows that occur more than once.
 
     A suffix is the text from some word on, cut after ``length`` words and
-    written as three hashed parts. Building a tree needs the suffixes that
-    share a prefix in one task, so:
+    written as three hashed parts. Equal suffixes must meet in one task, so:
 
     1. Every window has an anchor, its run of ``length // 3`` words with the
        least hash. Equal windows have equal anchors, so a window whose anchor
        occurs once needs no suffix.
-    2. The other suffixes are grouped by prefix: the first part, or two or all
-       three parts where the anchor is so frequent that a group would not fit
-       in memory.
+    2. The other suffixes are grouped by all three parts and nothing else, so
+       equal ones meet however frequent their anchor is, and different ones
+       that begin with a common phrase spread over the groups.
     3. The subtrees of each group have a node at full depth for each repeated
        window.
     """
@@ -88,22 +84,16 @@ def repeated_windows(docs: DataFrame, length: int = 35) -> DataFrame:
             for a, b in chunks(bounds):
                 words, begins = _words(data[bounds[a] : bounds[b]], bounds[a : b + 1] - bounds[a])
                 starts, at, first = _anchors(words, begins, length, parts)
-                counts = np.zeros(len(words) + 1, dtype=np.int64)
-                counts[repeats.per_text(batch.column("places"), a, b, begins)] = (
-                    batch.column("counts").slice(a, b - a).flatten().to_numpy()
-                )
-                shared = counts[at] > 1
-                starts, often = starts[shared], counts[at[shared]]
+                repeated = np.zeros(len(words) + 1, dtype=bool)
+                repeated[repeats.per_text(batch.column("places"), a, b, begins)] = True
+                starts = starts[repeated[at]]
                 second = run_hashes(words, parts[1])[starts + parts[0]]
                 third = run_hashes(words, parts[2])[starts + parts[0] + parts[1]]
                 prefix = first[starts]
-                longer = np.where(often > PREFIX_SUFFIXES, mixed(prefix + second), prefix)
-                longer = np.where(often > PREFIX_SUFFIXES**2, mixed(longer + third), longer)
                 low = (second & np.uint64(0xFFFFFFFF00000000)) | (third >> np.uint64(32))
                 owner = np.searchsorted(begins, starts, side="right") - 1
-                yield repeats.record_rows(
-                    ids[a:b][owner], starts - begins[owner], prefix, low, longer % np.uint64(groups), groups
-                )
+                codes = mixed(prefix + low) % np.uint64(groups)
+                yield repeats.record_rows(ids[a:b][owner], starts - begins[owner], prefix, low, codes, groups)
 
     # a left join, as later for the result, so that both read the same shuffled texts
     suffixes = texts.join(anchors, "doc_id", "left").mapInArrow(suffix_rows, repeats.RECORDS)

@@ -10,9 +10,10 @@ from collections import Counter
 from itertools import combinations, groupby
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from fleetscope.llm import byte_dedup, exact_dedup, language_id, near_dedup, packing, passage_dedup, piece_sampling, quality
+from fleetscope.llm import arrays, byte_dedup, exact_dedup, language_id, near_dedup, packing, passage_dedup, piece_sampling, quality
 from fleetscope.llm.components import connected_components
 from fleetscope.llm.jobs import PIECE_MODEL, WORD_TOKENIZER, tokenizer_path
 
@@ -111,10 +112,20 @@ def test_repeated_passages(docs, nothing, texts):
     assert passage_dedup.remove_repeated_passages(nothing).collect() == []
 
 
-def test_frequent_prefixes_change_no_result(docs, monkeypatch):
-    whole = {tuple(r) for r in passage_dedup.remove_repeated_passages(docs).collect()}
-    monkeypatch.setattr(passage_dedup, "PREFIX_SUFFIXES", 2)
-    assert {tuple(r) for r in passage_dedup.remove_repeated_passages(docs).collect()} == whole
+def test_frequent_prefixes_change_no_result(spark):
+    """A phrase occurs over 100,000 times in all, but seldom in the stretches of text that share a passage around it."""
+    names = [f"w{i}" for i in range(1000)]
+    data, bounds = arrays.text_bytes(pa.array(names))
+    codes = arrays.word_hashes(data, bounds[:-1], bounds[1:])
+    least = min(range(1000), key=lambda i: arrays.run_hashes(np.repeat(codes[i], 11), 11)[0])
+    draw = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    phrase = " ".join([names[least]] * 11)
+    passage = f"{draw('a', 20)} {phrase} {draw('b', 20)}"
+    # the second text is over a megabyte long, so it is always a stretch of its own
+    stretches = [passage, f"{draw('c', 150_000)} {phrase} {draw('d', 40)} {passage}", " ".join([names[least]] * 100_100)]
+    frames = [spark.createDataFrame([(i, t)], "doc_id long, text string").coalesce(1) for i, t in enumerate(stretches)]
+    got = passage_dedup.remove_repeated_passages(frames[0].union(frames[1]).union(frames[2]))
+    assert {r.doc_id: r.n_removed for r in got.collect()} == {0: 51, 1: 51, 2: 100_100}
 
 
 def test_strings_of_earlier_documents(docs, nothing, texts):

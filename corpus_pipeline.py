@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,12 +12,17 @@ from fleetscope.llm.jobs import WORD_TOKENIZER, tokenizer_path
 from fleetscope.session import run_folder
 
 
+def _matched(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply a step that matches rows by ``doc_id``; those without one are matched by a hash of their text."""
+    keyed = docs.withColumn("_own_id", F.col("doc_id")).withColumn("doc_id", F.coalesce("doc_id", F.xxhash64("text")))
+    return step(keyed).withColumn("doc_id", F.col("_own_id")).select(*docs.columns)
+
+
 def identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose language can be told; ``lang`` is filled in where it was missing."""
-    found = language_id.identify_language(docs, language_id.train_language_model(docs))
-    found = found.where(F.col("lang_pred") != language_id.UNDETERMINED).select("doc_id", "lang_pred")
-    filled = docs.join(found, "doc_id").withColumn("lang", F.coalesce("lang", "lang_pred"))
-    return filled.select(*docs.columns)
+    found = language_id.with_language(docs, language_id.train_language_model(docs))
+    found = found.where(F.col("lang_pred") != language_id.UNDETERMINED)
+    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -25,11 +32,10 @@ def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group whose five-word shingles agree to 80 percent or more."""
-    return near_dedup.drop_near_duplicates(docs)
+    return _matched(docs, near_dedup.drop_near_duplicates)
 
 
-def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without passages that others repeat; a text without any keeps its white space, an emptied one goes."""
+def _without_passages(docs: DataFrame) -> DataFrame:
     cut = passage_dedup.remove_repeated_passages(docs).where("n_removed > 0")
     cut = cut.select("doc_id", F.col("text").alias("_cut"))
     text = F.coalesce("_cut", "text")
@@ -39,6 +45,11 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     return changed.withColumn("text", text).select(*docs.columns)
 
 
+def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents without passages that others repeat; a text without any keeps its white space, an emptied one goes."""
+    return _matched(docs, _without_passages)
+
+
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document piece with its place in sequences of 2048 tokens."""
     return packing.pack(packing.token_pieces(docs, tokenizer_path(WORD_TOKENIZER)))

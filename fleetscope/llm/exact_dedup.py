@@ -46,6 +46,16 @@ def exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", s
 
 
 def drop_exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows of ``docs`` that stay, with all their columns."""
-    kept = exact_duplicates(docs, key, text).where("kept").select(key)
-    return docs.join(kept, key, "left_semi")
+    """One whole row of each group of equal texts: one with the smallest key, or any if none has a key.
+
+    Rows are chosen, not keys, so it does not matter if several have the same
+    key. Every input task first reduces its rows to one per text, so a very
+    frequent text stays balanced here too. Whole texts are compared.
+    """
+    rows = docs.select(
+        normalised(F.col(text)).alias("_text"),
+        F.struct(F.col(key).isNull().alias("missing"), F.col(key).alias("key")).alias("_order"),
+        F.struct("*").alias("_row"),
+    )
+    kept = rows.groupBy(F.sha2("_text", 256), "_text").agg(F.min_by("_row", "_order").alias("_row"))
+    return kept.select("_row.*")

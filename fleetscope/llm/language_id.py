@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fleetscope.llm.arrays import chunks, gram_table, text_bytes
 
@@ -107,33 +108,35 @@ def train_language_model(docs: DataFrame, sample: int = 3000) -> dict | None:
     return fit_languages(x, np.array([r["lang"] for r in rows], dtype=object))
 
 
-def identify_language(docs: DataFrame, model: dict | None) -> DataFrame:
-    """``doc_id``, ``lang_pred`` and ``score`` of every row, from its whole text alone.
+def with_language(docs: DataFrame, model: dict | None, columns: list[str] | None = None) -> DataFrame:
+    """Each row of ``docs`` once, with ``lang_pred`` and ``score`` from its whole text alone.
 
-    A null text, one without letters, or a missing model gives ``und`` with
-    score 0.
+    Rows are not matched by an id, so one without an id or with that of another
+    row is kept as it is. ``columns`` are those to keep, by default all. A null
+    text, one without letters, or a missing model gives ``und`` with score 0.
     """
+    columns = columns or docs.columns
     held = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, bounds = text_bytes(batch.column("text"))
-            letters = batch.column("letters").to_numpy(zero_copy_only=False).astype(bool)
+            letters = batch.column("_letters").to_numpy(zero_copy_only=False).astype(bool)
             for a, b in chunks(bounds):
                 language, score = np.full(b - a, UNDETERMINED, dtype=object), np.zeros(b - a)
                 if held.value is not None:
                     x = _features(data[bounds[a] : bounds[b]], bounds[a : b + 1] - bounds[a])
                     named, sure = predict_languages(held.value, x)
                     language, score = np.where(letters[a:b], named, language), np.where(letters[a:b], sure, score)
-                yield pa.RecordBatch.from_pydict(
-                    {
-                        "doc_id": batch.column("doc_id").slice(a, b - a),
-                        "lang_pred": pa.array(language, pa.string()),
-                        "score": pa.array(score, pa.float64()),
-                    }
-                )
-
-    letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("letters")
-    return docs.select(F.col("doc_id").cast("long"), "text", letters).mapInArrow(
-        predict, "doc_id long, lang_pred string, score double"
-    )
+                kept = {c: batch.column(c).slice(a, b - a) for c in columns}
+                found = {"lang_pred": pa.array(language, pa.string()), "score": pa.array(score, pa.float64())}
+                yield pa.RecordBatch.from_pydict(kept | found)
+
+    letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("_letters")
+    schema = StructType([docs.schema[c] for c in columns]).add("lang_pred", "string").add("score", "double")
+    return docs.select("*", letters).mapInArrow(predict, schema)
+
+
+def identify_language(docs: DataFrame, model: dict | None) -> DataFrame:
+    """``doc_id``, ``lang_pred`` and ``score`` of every row; see ``with_language``."""
+    return with_language(docs.select(F.col("doc_id").cast("long"), "text"), model, ["doc_id"])

@@ -187,7 +187,7 @@ def remove_earlier_strings(docs: DataFrame, length: int = 50) -> DataFrame:
                 owner = np.searchsorted(limits, at, side="right") - 1
                 keys = runs[at]
                 codes = keys % np.uint64(groups)
-                yield repeats.record_rows(ids[a:b][owner], at - limits[owner], keys >> np.uint64(32), np.zeros_like(keys), codes, groups)
+                yield repeats.record_rows(ids[a:b][owner], at - limits[owner], keys, np.zeros_like(keys), codes, groups)
 
     def known_places(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         """Per stretch of text: bytes, document ids, limits, document, place and count of each found anchor."""

@@ -145,6 +145,26 @@ def test_strings_of_earlier_documents(docs, nothing, texts):
     assert byte_dedup.remove_earlier_strings(nothing).collect() == []
 
 
+def test_anchors_with_half_their_hash_in_common_stay_apart(spark):
+    """Two strings in one stretch of text whose anchors differ only in the lower half of the hash; a third text has the second."""
+    data = np.random.default_rng(5).integers(97, 123, 8_000_000, dtype=np.uint8)
+    at, runs = byte_dedup._anchors(data, np.array([0, len(data)]), 50, 20)
+    at = at[np.argsort(runs[at], kind="stable")]
+    near = np.flatnonzero(runs[at[1:]] >> np.uint64(32) == runs[at[:-1]] >> np.uint64(32))
+    groups = np.uint64(spark.conf.get("spark.sql.shuffle.partitions"))
+    x, y = next((at[i], at[i + 1]) for i in near if runs[at[i]] % groups != runs[at[i + 1]] % groups)
+
+    def around(place):
+        for start in range(place - 30, place + 1):
+            own = data[start : start + 50]
+            if byte_dedup._anchors(own, np.array([0, 50]), 50, 20)[0].tolist() == [place - start]:
+                return own.tobytes().decode()
+
+    halves = spark.sparkContext.parallelize([(0, around(x)), (1, around(y)), (2, around(y)), (3, "")], 2)
+    got = byte_dedup.remove_earlier_strings(spark.createDataFrame(halves, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.n_removed for r in got} == {0: 0, 1: 0, 2: 50, 3: 0}
+
+
 def test_packing(docs, nothing, texts):
     from tokenizers import Tokenizer
 

@@ -167,6 +167,9 @@ def remove_earlier_strings(docs: DataFrame, length: int = 50) -> DataFrame:
     3. Surroundings that differ but agree beyond the anchor are compared by merging
        their Burrows-Wheeler transforms: the merged order has an interval for
        each repeated string, and the least document of the interval decides.
+       A shared string has half of its other bytes on one side of the anchor, so
+       surroundings are grouped by the anchor with those on its left, and again
+       with those on its right: a frequent anchor alone brings nothing together.
 
     Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed
     runs) and ``kept`` (the other bytes). A null text is empty; an empty table
@@ -174,6 +177,7 @@ def remove_earlier_strings(docs: DataFrame, length: int = 50) -> DataFrame:
     """
     size = 2 * length // 5
     reach = length - size
+    half = reach // 2
     groups = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col("doc_id").cast("long"), "text")
 
@@ -213,10 +217,16 @@ def remove_earlier_strings(docs: DataFrame, length: int = 50) -> DataFrame:
         for data, ids, limits, owner, at, counts in known_places(batches):
             part = counts == PART
             owner, at = owner[part], at[part]
-            code = (span_hashes(mixed(data.astype(np.uint64) + np.uint64(1)), at, at + size) % np.uint64(16 * groups)).astype(np.int64)
+            codes = mixed(data.astype(np.uint64) + np.uint64(1))
+            left = np.flatnonzero(at - half >= limits[owner])
+            right = np.flatnonzero(at + length - half <= limits[owner + 1])
+            keys = [span_hashes(codes, at[left] - half, at[left] + size), span_hashes(codes, at[right], at[right] + length - half)]
+            code = (np.concatenate(keys) % np.uint64(16 * groups)).astype(np.int64)
             order = np.argsort(code, kind="stable")
-            owner, at, code = owner[order], at[order], code[order]
-            first, last = np.maximum(limits[owner], at - reach), np.minimum(limits[owner + 1], at + size + reach)
+            is_left, of = order < len(left), np.concatenate([left, right])[order]
+            owner, at, code = owner[of], at[of], code[order]
+            first = np.maximum(limits[owner], at - np.where(is_left, reach, half))
+            last = np.minimum(limits[owner + 1], at + np.where(is_left, length - half, length))
             edges = np.flatnonzero(np.append(True, code[1:] != code[:-1])) if len(code) else np.zeros(0, np.int64)
             rows = np.diff(np.append(edges, len(code)))
             sizes = last - first
@@ -239,7 +249,7 @@ def remove_earlier_strings(docs: DataFrame, length: int = 50) -> DataFrame:
         data = np.frombuffer(b"".join(group.column("strings").to_pylist()), np.uint8)
         sizes = sizes.astype(np.int64)
         begins = np.cumsum(sizes) - sizes
-        kept = _extended(data, begins, sizes, begins + anchors, size, (length - size) // 2)
+        kept = _extended(data, begins, sizes, begins + anchors, size, half)
         if not kept.any():
             return pa.table({"doc_id": pa.array([], pa.int64()), "starts": pa.array([], pa.list_(pa.int32()))})
         data, docs_, places, sizes = data[np.repeat(kept, sizes)], docs_[kept], places[kept], sizes[kept]

@@ -165,6 +165,25 @@ def test_anchors_with_half_their_hash_in_common_stay_apart(spark):
     assert {r.doc_id: r.n_removed for r in got} == {0: 0, 1: 0, 2: 50, 3: 0}
 
 
+def test_surroundings_of_a_frequent_anchor_spread_over_groups(spark, monkeypatch):
+    pick = random.Random(11)
+    draw = lambda n: "".join(pick.choices("abcdefghijklmnopqrstuvwxyz", k=n))
+    hashed = lambda t: arrays.run_hashes(np.frombuffer(t.encode(), np.uint8).astype(np.uint64) + np.uint64(1), 20)[0]
+    phrase = min((draw(20) for _ in range(3000)), key=hashed)
+    left, right = draw(30), draw(30)
+    texts = [draw(60) + phrase + draw(60) for _ in range(400)]
+    texts += [draw(40) + phrase + right + "1", draw(50) + phrase + right + "2", "3" + left + phrase + draw(40), "4" + left + phrase + draw(50)]
+    extended = byte_dedup._extended
+
+    def small(data, begins, *others):
+        assert len(begins) < 100
+        return extended(data, begins, *others)
+
+    monkeypatch.setattr(byte_dedup, "_extended", small)
+    got = byte_dedup.remove_earlier_strings(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.n_removed for r in got if r.n_removed} == {401: 50, 403: 50}
+
+
 def test_packing(docs, nothing, texts):
     from tokenizers import Tokenizer
 

@@ -85,7 +85,7 @@ def _similar_sketches(sketches: np.ndarray, at: int, others: np.ndarray, least:
 
 def _links_of_lists(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Links that connect the similar sketches of each inverted list; rows come sorted by value."""
-    rest = None
+    rest = long_list = None
 
     def link(ids: np.ndarray, sketches: np.ndarray) -> list[tuple[int, int]]:
         if len(ids) > BLOCK:  # too many to compare here; the exact step separates them
@@ -112,12 +112,20 @@ def _links_of_lists(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
     for rows in batches:
         rows = rows if rest is None else pd.concat([rest, rows], ignore_index=True)
+        if long_list is not None:  # its other rows are no longer here to compare with
+            value, leader = long_list
+            more = rows["value"].to_numpy() == value
+            yield pd.DataFrame({"a": leader, "b": rows[more]["doc_id"]})
+            rows = rows[~more]
+            if not len(rows):
+                continue
+            long_list = None
         last = rows["value"].to_numpy() == rows["value"].iloc[-1] if len(rows) else np.zeros(0, bool)
-        if last.sum() > 4 * BLOCK:  # a very long list: keep its first row only to link the next ones to
-            leader, part = rows[last]["doc_id"].iloc[0], rows[last]
+        if last.sum() > 4 * BLOCK:  # a very long list: keep only its value and first document, to link the next rows to
             yield links(rows[~last])
-            yield pd.DataFrame({"a": leader, "b": part["doc_id"].iloc[1:]})
-            rest = part.iloc[:1]
+            part = rows[last]
+            long_list, rest = (part["value"].iloc[0], part["doc_id"].iloc[0]), None
+            yield pd.DataFrame({"a": long_list[1], "b": part["doc_id"].iloc[1:]})
         else:
             yield links(rows[~last])
             rest = rows[last]

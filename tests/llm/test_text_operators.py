@@ -10,6 +10,7 @@ from collections import Counter
 from itertools import combinations, groupby
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 
@@ -94,6 +95,14 @@ def test_blocks_of_a_large_group_link_as_one(docs, monkeypatch):
     assert {tuple(r) for r in near_dedup.near_duplicates(docs, 2).collect()} == whole
 
 
+def test_all_rows_of_a_very_long_list_are_linked(monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK", 4)
+    rows = lambda value, ids: pd.DataFrame({"value": value, "doc_id": ids, "sketch": [[1000 * i + k for k in range(32)] for i in ids]})
+    batches = [rows(1, range(20)), rows(1, range(20, 23)), rows(1, range(23, 24)), pd.concat([rows(1, range(24, 26)), rows(2, range(30, 32))])]
+    found = pd.concat(near_dedup._links_of_lists(iter(batches)))
+    assert set(found["a"]) == {0} and set(found["b"]) == set(range(1, 26))
+
+
 def test_connected_components(spark):
     chain = [(i, i + 1) for i in range(100, 130)] + [(5, 3), (3, 5), (7, 7)]
     got = {tuple(r) for r in connected_components(spark.createDataFrame(chain, "a long, b long")).collect()}

@@ -1,4 +1,4 @@
-"""Removal of word passages that occur more than once, found with prefix-partitioned suffix trees."""
+"""Removal of word passages that occur more than once, found by grouping hashed windows of words."""
 
 from __future__ import annotations
 
@@ -30,16 +30,6 @@ def _anchors(words: np.ndarray, begins: np.ndarray, length: int, sizes: tuple[in
     return starts, starts + least[starts], runs
 
 
-def _shared_depth(high: np.ndarray, low: np.ndarray, weights: np.ndarray, docs: np.ndarray) -> np.ndarray:
-    """How many suffixes hang below each suffix's deepest node, for the subtrees of one group.
-
-    The sorted suffixes are a tree's leaves in order, and what two neighbours
-    share is the depth of the node above both. Here only nodes at the full
-    depth matter: each is a maximal run of neighbours that agree in all parts.
-    """
-    return repeats.equal_keys(high, low, weights, docs)
-
-
 def repeated_windows(docs: DataFrame, length: int = 35) -> DataFrame:
     """``doc_id``, ``places``: starts of the ``length``-word windows that occur more than once.
 
@@ -52,8 +42,7 @@ def repeated_windows(docs: DataFrame, length: int = 35) -> DataFrame:
     2. The other suffixes are grouped by all three parts and nothing else, so
        equal ones meet however frequent their anchor is, and different ones
        that begin with a common phrase spread over the groups.
-    3. The subtrees of each group have a node at full depth for each repeated
-       window.
+    3. Suffixes of a group that agree in all parts are a repeated window.
     """
     parts = (length // 3, length // 3, length - 2 * (length // 3))
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -97,7 +86,7 @@ def repeated_windows(docs: DataFrame, length: int = 35) -> DataFrame:
 
     # a left join, as later for the result, so that both read the same shuffled texts
     suffixes = texts.join(anchors, "doc_id", "left").mapInArrow(suffix_rows, repeats.RECORDS)
-    return repeats.repeated_places(suffixes, partitions, _shared_depth)
+    return repeats.repeated_places(suffixes, partitions)
 
 
 def remove_repeated_passages(docs: DataFrame, length: int = 35) -> DataFrame:

@@ -133,3 +133,27 @@ def gram_table(data: np.ndarray, bounds: np.ndarray, codes: np.ndarray, sizes: t
             counts += np.bincount((text[: len(gram)] * width + gram)[whole], minlength=n * width)
     table = np.sqrt(counts).reshape(n, width)
     return table / np.maximum(np.linalg.norm(table, axis=1, keepdims=True), 1e-12)
+
+
+def whole_runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Rows that come sorted by ``key``, never cut inside a run of equal keys, and where the runs begin and end."""
+    held: list[pa.RecordBatch] = []
+
+    def ready(rows: pa.Table) -> tuple[pa.Table, np.ndarray]:
+        keys = rows.column(key).to_numpy()
+        return rows, np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1], [True]]))
+
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys = batch.column(key).to_numpy()
+        last = int(np.searchsorted(keys, keys[-1]))
+        if held and held[-1].column(key)[0].as_py() != keys[0]:
+            yield ready(pa.Table.from_batches(held))
+            held = []
+        if last:
+            yield ready(pa.Table.from_batches([*held, batch.slice(0, last)]))
+            held = []
+        held.append(batch.slice(last))
+    if held:
+        yield ready(pa.Table.from_batches(held))

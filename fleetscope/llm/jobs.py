@@ -7,7 +7,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetscope.llm import byte_dedup, exact_dedup, html_text, language_id, near_dedup, packing, passage_dedup, piece_sampling, quality, vector_search
+from fleetscope.llm import (
+    byte_dedup,
+    clustering,
+    exact_dedup,
+    html_text,
+    importance_resampling,
+    language_id,
+    near_dedup,
+    packing,
+    passage_dedup,
+    piece_sampling,
+    quality,
+    simhash_dedup,
+    vector_search,
+)
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -79,3 +93,18 @@ def repeated_strings(spark: SparkSession, root: str) -> DataFrame:
     """Documents without the 50-byte strings that earlier documents have, as counts and a digest."""
     kept = byte_dedup.remove_earlier_strings(_table(spark, root, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def fingerprint_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents whose fingerprints of three-word shingles differ in three bits or fewer."""
+    return simhash_dedup.simhash_duplicates(_table(spark, root, "documents"), words=3, radius=3)
+
+
+def resampled_documents(spark: SparkSession, root: str) -> DataFrame:
+    """A tenth of the documents, drawn to resemble the benchmark's texts, with all weights and scores."""
+    return importance_resampling.resample(_table(spark, root, "documents"), _table(spark, root, "benchmark"), percent=10, seed=2024)
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Embeddings of 64 components in 40 clusters after five rounds."""
+    return clustering.cluster_vectors(_table(spark, root, "embeddings"), clusters=40, rounds=5, width=64, seed=2)

@@ -9,6 +9,7 @@ operators are narrow (no shuffle) however large the catalog; only
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 from operator import or_
 
@@ -93,21 +94,38 @@ def index_description() -> Column:
     )
 
 
+def _bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, which is computed once however often the body uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def size_groups(parts: Column | None = None) -> Column:
-    """Partitions grouped by their row count: array of (rows, pages) with pages summed per count."""
+    """Partitions grouped by their row count: array of (rows, pages) with pages summed per count.
+
+    Partitions are sorted by row count, and each run of equal counts is summed
+    once, so the time grows in line with the partitions of an index.
+    """
     parts = F.col("partitions") if parts is None else parts
-    counts = F.array_distinct(F.transform(parts, lambda p: p["rows"]))
-    return F.transform(
-        counts,
-        lambda r: F.struct(
-            r.alias("rows"),
-            F.aggregate(
-                F.filter(parts, lambda p: p["rows"].eqNullSafe(r)),
-                F.lit(0).cast("long"),
-                lambda acc, p: acc + F.coalesce(p["total_pages"], F.lit(0).cast("long")),
-            ).alias("pages"),
-        ),
-    )
+    pages = lambda p: F.coalesce(p["total_pages"], F.lit(0).cast("long"))
+    ordered = F.array_sort(F.transform(parts, lambda p: F.struct(p["rows"].alias("rows"), pages(p).alias("pages"))))
+
+    def grouped(s: Column) -> Column:
+        places = F.filter(F.sequence(F.lit(0), F.size(s)), lambda i: i < F.size(s))
+        begins = F.filter(places, lambda i: (i == 0) | ~F.get(s, i)["rows"].eqNullSafe(F.get(s, i - 1)["rows"]))
+        return _bound(
+            begins,
+            lambda at: F.transform(
+                at,
+                lambda i, n: F.struct(
+                    F.get(s, i)["rows"].alias("rows"),
+                    F.aggregate(
+                        F.slice(s, i + 1, F.coalesce(F.get(at, n + 1), F.size(s)) - i), F.lit(0).cast("long"), lambda acc, p: acc + p["pages"]
+                    ).alias("pages"),
+                ),
+            ),
+        )
+
+    return _bound(ordered, grouped)
 
 
 def index_size(catalog: DataFrame) -> DataFrame:

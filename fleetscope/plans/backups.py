@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fleetscope import DEFAULT_AS_OF
 from fleetscope.functions.times import moment
@@ -11,7 +12,7 @@ from fleetscope.operators import backups as ops
 from fleetscope.operators import catalog as cat
 from fleetscope.schemas import BACKUP_HISTORY
 from fleetscope.session import job_folder, run_folder
-from fleetscope.sinks import overwrite_table, read_written
+from fleetscope.sinks import DayTable
 from fleetscope.sinks.csv import read_monthly_csv, write_monthly_csv
 from fleetscope.sources import read_table, snapshot_scan as _snapshot_scan
 
@@ -196,15 +197,20 @@ def backup_freshness(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> Dat
 def backup_freshness_report(
     spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, report_path: str | None = None
 ) -> DataFrame:
-    """Write the freshness report as a table partitioned by capture date; returns that date's report.
+    """Write the freshness report as a table by capture date; returns that date's report.
 
-    A rerun for the same ``as_of`` replaces only that date's partition.
+    A rerun for the same date replaces that date's report alone, and readers
+    have the earlier one until the new one is complete.
     """
-    rows = backup_freshness(spark, root, as_of)
-    path = report_path or f"{job_folder(spark, 'backup_freshness')}/report"
-    day = f"{path}/capture_date={as_of:%Y-%m-%d}"
-    overwrite_table(rows, day)  # also without rows, so that an earlier report does not stay
-    return read_written(spark, day, rows.schema)
+    rows = backup_freshness(spark, root, as_of).withColumn("capture_date", F.lit(as_of.date()))
+    table = freshness_reports(spark, report_path or f"{job_folder(spark, 'backup_freshness')}/report", rows.schema)
+    table.rewrite([as_of.date()], rows, {})
+    return table.rows().where(F.col("capture_date") == as_of.date()).drop("capture_date")
+
+
+def freshness_reports(spark: SparkSession, path: str, schema: StructType) -> DayTable:
+    """All dated freshness reports at ``path``."""
+    return DayTable(spark, path, schema, "capture_date", ["server_name", "database_name"])
 
 
 def backup_plan(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, location: str = "C:\\Temp\\") -> DataFrame:

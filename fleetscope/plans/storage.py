@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fleetscope import DEFAULT_AS_OF
 from fleetscope.operators import storage as ops
 from fleetscope.session import job_folder, run_folder
-from fleetscope.sinks import append_table, current_version, next_version, overwrite_table, read_written
+from fleetscope.sinks import DayTable, append_table
 from fleetscope.sources import read_table
 
 _LATEST = """
@@ -153,6 +154,15 @@ def history_append(spark: SparkSession, root: str, history_path: str | None = No
     return spark.read.parquet(path).select(*rows.columns)
 
 
+def capture_tables(spark: SparkSession, base: str, schema: StructType) -> tuple[DayTable, DayTable]:
+    """The captured I/O history under ``base``, and the list of captures that were ever entered into it."""
+    keys = ["server_name", "date_captured", "database_id", "file_id"]
+    captures = StructType([schema[c] for c in ("server_name", "date_captured", "capture_date")])
+    return DayTable(spark, f"{base}/history", schema, "capture_date", keys), DayTable(
+        spark, f"{base}/captures", captures, "capture_date", ["server_name", "date_captured"]
+    )
+
+
 def file_io_capture(
     spark: SparkSession,
     root: str,
@@ -161,32 +171,34 @@ def file_io_capture(
     max_rows: int = 10000,
     folder: str | None = None,
 ) -> DataFrame:
-    """The scheduled capture: append new history rows, purge expired ones, write survivors to a new version.
+    """The scheduled capture: enter new captures into the history, then purge expired rows.
 
-    The history is a table of versions. A run appends the captures that are
-    newer than a server's last one to the present version, purges, and writes
-    the survivors as the next version, never over the path it reads; the next
-    run continues from there. Returns the survivors.
+    A capture is new if it was never entered before, however late it arrives;
+    the list of captures outlives the purge, so purged rows do not come back.
+    The purge writes the surviving rows of the days that lose some to a new
+    place; all other days stay as they are. Returns the history.
     """
-    snapshots = read_table(spark, root, "file_snapshots")
-    rows = ops.history_rows(snapshots, read_table(spark, root, "db_catalog"))
-    base = f"{folder or job_folder(spark, 'io_capture')}/history"
-    history_path = current_version(spark, base)
-    layout = ops.by_capture_date(rows.withColumn("capture_date", F.to_date("date_captured"))).schema
-    if history_path is None:
-        history_path = next_version(spark, base)
-    else:
-        seen = read_written(spark, history_path, layout).groupBy("server_name").agg(F.max("date_captured").alias("_last"))
-        fresh = F.col("_last").isNull() | (F.col("date_captured") > F.col("_last"))
-        rows = rows.join(seen, "server_name", "left").filter(fresh).select(*rows.columns)
-    append_table(ops.by_capture_date(rows.withColumn("capture_date", F.to_date("date_captured"))), history_path, ["capture_date"])
-    history = read_written(spark, history_path, layout).select(*rows.columns)
-    survivors = ops.retention_purge(history, as_of, days, max_rows)
-    survivors_path = next_version(spark, base)
-    overwrite_table(
-        ops.by_capture_date(survivors.withColumn("capture_date", F.to_date("date_captured"))), survivors_path, ["capture_date"]
-    )
-    return read_written(spark, survivors_path, layout).select(*rows.columns)
+    rows = ops.history_rows(read_table(spark, root, "file_snapshots"), read_table(spark, root, "db_catalog"))
+    dated = rows.withColumn("capture_date", F.to_date("date_captured"))
+    history, captures = capture_tables(spark, folder or job_folder(spark, "io_capture"), dated.schema)
+    capture = captures.schema.names
+    # captures in the history are known too: a run may have stopped before it listed them
+    known = captures.rows().union(history.rows().select(*capture)).distinct()
+    fresh = dated.join(known, capture, "left_anti").select(*dated.columns)
+    history.append_next(ops.by_capture_date(fresh), "capture")
+    listed = history.rows().select(*capture).distinct().join(captures.rows(), capture, "left_anti")
+    captures.append_next(listed.select(*capture), "capture")
+
+    last_day = ops.purge_cutoff(as_of, days).date()
+    expiring = history.rows().filter(F.col("capture_date") <= last_day)
+    survivors = ops.retention_purge(expiring, as_of, days, max_rows)
+    left = survivors.groupBy("capture_date").agg(F.count(F.lit(1)).alias("left"))
+    sizes = expiring.groupBy("capture_date").agg(F.count(F.lit(1)).alias("n")).join(left, "capture_date", "left")
+    losing = [r.capture_date for r in sizes.filter(F.coalesce("left", F.lit(0)) < F.col("n")).collect()]
+    if losing:
+        merged = history.appended(F.col("capture_date").isin(losing))
+        history.rewrite(losing, survivors.filter(F.col("capture_date").isin(losing)), merged)
+    return history.rows().select(*rows.columns)
 
 
 def purge_history(snapshots: DataFrame) -> DataFrame:

@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.functions import name_key
-from fleetscope.operators import security, storage, telemetry
+from fleetscope.operators import telemetry
 from fleetscope.operators.audit import AUDITED_GROUPS
 from fleetscope.session import job_folder
 from fleetscope.streaming import jobs
-from fleetscope.streaming.merge import append_changes, insert_new, latest_rows, read_if_exists
+from fleetscope.streaming.merge import append_changes, insert_new, latest_rows
 from fleetscope.sources import read_table
 
 AUDIT_EVENT_STREAM_SQL = """
@@ -137,18 +137,14 @@ def audit_event_stream(spark: SparkSession, root: str) -> DataFrame:
             spark, _landing(root, "audit_events"), f"{base}/audit", f"{base}/quarantine", f"{base}/checkpoint", True
         )
     )
-    return _result(
-        jobs.read_events(spark, f"{base}/audit", ["event_id"]), AUDIT_COLUMNS, read_table(spark, root, "audit_events")
-    )
+    return jobs.read_events(jobs.audit_table(spark, f"{base}/audit")).select(*AUDIT_COLUMNS)
 
 
 def security_event_stream(spark: SparkSession, root: str) -> DataFrame:
     """Security log built by the stream from the DDL export."""
     base = job_folder(spark, "security_stream")
     _finish(jobs.security_event_stream(spark, _landing(root, "ddl_events"), f"{base}/log", f"{base}/checkpoint", True))
-    return _result(
-        read_if_exists(spark, f"{base}/log"), SECURITY_COLUMNS, security.security_event_log(read_table(spark, root, "ddl_events"))
-    )
+    return jobs.security_table(spark, f"{base}/log").rows().select(*SECURITY_COLUMNS)
 
 
 def cpu_memory_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -167,9 +163,7 @@ def file_io_capture_stream(spark: SparkSession, root: str) -> DataFrame:
     _finish(
         jobs.file_io_capture_stream(spark, _landing(root, "file_snapshots"), f"{base}/history", f"{base}/checkpoint", True)
     )
-    keys = ["server_name", "date_captured", "database_id", "file_id"]
-    batch = storage.appended_rows(read_table(spark, root, "file_snapshots"))
-    return _result(jobs.read_events(spark, f"{base}/history", keys), HISTORY_COLUMNS, batch)
+    return jobs.read_events(jobs.io_history_table(spark, f"{base}/history")).select(*HISTORY_COLUMNS)
 
 
 def backup_history_merge(spark: SparkSession, root: str) -> DataFrame:

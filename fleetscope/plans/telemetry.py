@@ -9,7 +9,7 @@ from fleetscope.operators import errorlog as elog
 from fleetscope.operators import security as sec
 from fleetscope.operators import telemetry as ops
 from fleetscope.session import run_folder
-from fleetscope.sinks import read_written, write_time_clustered
+from fleetscope.sinks import overwrite_table, read_written, time_clustered
 from fleetscope.sources import read_table
 
 ERRORLOG_SEARCH_SQL = r"""
@@ -144,9 +144,11 @@ def time_clustered_write(
 
     Range partitioning gives each file a post_time range disjoint from the
     others, and sorting within partitions orders rows inside each file, so
-    Parquet min/max statistics let time-range reads skip files.
+    Parquet min/max statistics let time-range reads skip files. Raw events are
+    laid out first and parsed on the way to the files, each once.
     """
-    log = sec.security_event_log(read_table(spark, root, "ddl_events")).select(*TIME_CLUSTERED_COLUMNS)
+    events = sec.security_events(read_table(spark, root, "ddl_events")).dropDuplicates(["event_id"])
+    log = sec.parse_security_events(time_clustered(events, "post_time", partitions)).select(*TIME_CLUSTERED_COLUMNS)
     path = log_path or f"{run_folder(spark, 'security_log')}/log"
-    write_time_clustered(log, path, "post_time", partitions)
+    overwrite_table(log, path)
     return read_written(spark, path, log.schema)

@@ -1,12 +1,6 @@
 """Writers for the tables the jobs maintain (Parquet and CSV folders)."""
 
-from fleetscope.sinks.tables import (
-    append_table,
-    current_version,
-    next_version,
-    overwrite_table,
-    read_written,
-    write_time_clustered,
-)
+from fleetscope.sinks.days import DayTable
+from fleetscope.sinks.tables import append_table, overwrite_table, read_current, read_written, replace_table, time_clustered
 
-__all__ = ["append_table", "current_version", "next_version", "overwrite_table", "read_written", "write_time_clustered"]
+__all__ = ["DayTable", "append_table", "overwrite_table", "read_current", "read_written", "replace_table", "time_clustered"]

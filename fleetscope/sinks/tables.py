@@ -34,15 +34,17 @@ def read_written(spark: SparkSession, path: str, schema: StructType | None = Non
     return reader.parquet(path)
 
 
-def write_time_clustered(df: DataFrame, path: str, time_col: str, partitions: int | None = None) -> None:
-    """Write ``df`` range-partitioned and sorted by ``time_col`` (replacing the table at ``path``).
+def time_clustered(df: DataFrame, time_col: str, partitions: int | None = None) -> DataFrame:
+    """``df`` range-partitioned and sorted by ``time_col``, ready to be written.
 
     Each written file covers a ``time_col`` range disjoint from the other
     files' ranges (equal times never straddle two files) and is sorted
     inside, so Parquet min/max statistics let time-range reads skip files.
+    Ranges come from a sample of ``df``, which is computed for it once more,
+    so costly columns are better added afterwards.
     """
     ranged = df.repartitionByRange(partitions, time_col) if partitions else df.repartitionByRange(time_col)
-    ranged.sortWithinPartitions(time_col).write.mode("overwrite").parquet(path)
+    return ranged.sortWithinPartitions(time_col)
 
 
 def _versions(spark: SparkSession, path: str) -> tuple[list[int], list[int]]:
@@ -68,3 +70,16 @@ def next_version(spark: SparkSession, path: str) -> str:
     """Folder for the next version; readers switch to it when its last file is in place."""
     found, _ = _versions(spark, path)
     return f"{path}/version-{max(found, default=0) + 1:06d}"
+
+
+def replace_table(df: DataFrame, path: str) -> None:
+    """Replace the table at ``path`` by writing a new version; until it is complete, readers get the one before."""
+    overwrite_table(df, next_version(df.sparkSession, path))
+
+
+def read_current(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """The newest complete version of a table that ``replace_table`` writes."""
+    version = current_version(spark, path)
+    if version is None:
+        raise FileNotFoundError(f"no complete version of a table at {path}")
+    return read_written(spark, version, schema)

@@ -1,13 +1,15 @@
 """Streaming jobs over landed export files.
 
 Every job reads a landing folder as a file stream with an explicit schema and
-applies the same operators as the batch reports. High-volume append-only
-tables are written by Spark's exactly-once Parquet file sink; repeats that
-arrive soon are dropped on the way and any others when the table is read
-(``read_events``). The small security log is checked exactly against the
-partitions a batch touches. Tables whose rows get replaced (latest capture
-wins, running window counts, re-sent backup sets) are written as changes and
-resolved on read (``read_timeline``, ``read_backup_history``, ``read_bursts``).
+applies the same operators as the batch reports. Append-only tables are
+``DayTable``s: a micro-batch is one append, named by its stream and number, so
+that a replayed batch adds nothing. Repeats that arrive soon are dropped on
+the way, others when closed days are compacted (``plans.upkeep``) and until
+then by readers who ask for distinct events (``read_events``). The small
+security log is checked exactly against the days a batch touches. Tables whose
+rows get replaced (latest capture wins, running window counts, re-sent backup
+sets) are written as changes and resolved on read (``read_timeline``,
+``read_backup_history``, ``read_bursts``).
 
 In production the trigger fires about every second; ``available_now=True``
 processes everything landed so far and stops, which is how batch schedulers
@@ -16,7 +18,7 @@ and tests run them.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,9 +26,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from fleetscope.operators import audit, security, storage, telemetry
-from fleetscope.sinks import append_table
+from fleetscope.sinks import DayTable, append_table
 from fleetscope.schemas import AUDIT_EVENTS, BACKUP_HISTORY, DDL_EVENTS, FILE_SNAPSHOTS, RING_BUFFER_RECORDS
-from fleetscope.streaming.merge import append_changes, insert_new, latest_rows, read_if_exists, touched_partitions
+from fleetscope.streaming.merge import append_changes, latest_rows, read_if_exists, touched_partitions
 
 
 @dataclass(frozen=True)
@@ -51,10 +53,40 @@ def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool, nam
     return writer.start()
 
 
-def read_events(spark: SparkSession, target: str, keys: list[str]) -> DataFrame | None:
-    """An appended table with each key once, however late a repeat arrived; None before the first write."""
-    written = read_if_exists(spark, target)
-    return None if written is None else written.dropDuplicates(keys)
+def _empty(spark: SparkSession, schema: StructType) -> DataFrame:
+    return spark.createDataFrame([], schema)
+
+
+def _audit_rows(events: DataFrame) -> DataFrame:
+    """Well-formed records of the audited groups with their ``event_date``."""
+    kept = audit.well_formed(events).filter(F.col("action_group").isin(*audit.AUDITED_GROUPS))
+    return kept.select(*audit.RECORD_COLUMNS, F.to_date("event_time").alias("event_date"))
+
+
+def _security_rows(events: DataFrame) -> DataFrame:
+    """Parsed events of the security groups with their ``post_date``."""
+    return security.parse_security_events(security.security_events(events)).withColumn("post_date", F.to_date("post_time"))
+
+
+def audit_table(spark: SparkSession, path: str) -> DayTable:
+    """Audited records by the date of the event."""
+    return DayTable(spark, path, _audit_rows(_empty(spark, AUDIT_EVENTS)).schema, "event_date", ["event_id"])
+
+
+def security_table(spark: SparkSession, path: str) -> DayTable:
+    """The security log by the date of the event."""
+    return DayTable(spark, path, _security_rows(_empty(spark, DDL_EVENTS)).schema, "post_date", ["event_id"])
+
+
+def io_history_table(spark: SparkSession, path: str) -> DayTable:
+    """File I/O history by capture date."""
+    keys = ["server_name", "date_captured", "database_id", "file_id"]
+    return DayTable(spark, path, storage.appended_rows(_empty(spark, FILE_SNAPSHOTS)).schema, "capture_date", keys)
+
+
+def read_events(table: DayTable) -> DataFrame:
+    """Each record of an appended table once, however late a repeat arrived and whether or not its day is compacted."""
+    return table.rows().dropDuplicates(table.keys)
 
 
 def read_timeline(spark: SparkSession, target: str) -> DataFrame | None:
@@ -95,6 +127,16 @@ def _deduplicated(stream: DataFrame, keys: list[str], retention: str) -> DataFra
     )
 
 
+def _append_batches(stream: DataFrame, table: DayTable, checkpoint: str, available_now: bool, name: str) -> StreamingQuery:
+    """Append every micro-batch to ``table`` under the stream's id, which a restart from the checkpoint keeps."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        own = batch.sparkSession
+        replace(table, spark=own).append(batch, own.sparkContext.getLocalProperty("sql.streaming.queryId"), batch_id)
+
+    return _start(stream, handle, checkpoint, available_now, name)
+
+
 def _file_sink(stream: DataFrame, target: str, partition_col: str, checkpoint: str, available_now: bool, name: str):
     """Exactly-once Parquet file sink: its commit log makes a replayed micro-batch invisible to readers."""
     writer = (
@@ -119,19 +161,17 @@ def audit_event_stream(
     """Apply the audit policy to arriving records; malformed ones go to quarantine, never to the result.
 
     Two queries share the landing folder: audited well-formed records are
-    appended to the audit table partitioned by event date, without repeats
-    that arrive within ``retention`` (``read_events`` drops later ones); malformed records
-    are appended as they arrive to the quarantine table. Late records are
-    kept like any other. Both sinks are exactly-once across restarts from
-    their checkpoints.
+    appended to the audit table (``audit_table``) by event date, without
+    repeats that arrive within ``retention`` (``read_events`` and compaction
+    drop later ones); malformed records are appended as they arrive to the
+    quarantine table. Late records are kept like any other. Both sinks are
+    exactly-once across restarts from their checkpoints.
     """
     raw = landing.read(spark, AUDIT_EVENTS)
-    kept = _deduplicated(
-        audit.well_formed(raw).filter(F.col("action_group").isin(*audit.AUDITED_GROUPS)), ["event_id"], retention
-    ).select(*audit.RECORD_COLUMNS, F.to_date("event_time").alias("event_date"))
+    kept = _deduplicated(_audit_rows(raw), ["event_id"], retention)
     bad = audit.malformed(raw).withColumn("received_date", F.current_date())
     return [
-        _file_sink(kept, target, "event_date", f"{checkpoint}/audit", available_now, "audit_event_stream"),
+        _append_batches(kept, audit_table(spark, target), f"{checkpoint}/audit", available_now, "audit_event_stream"),
         _file_sink(bad, quarantine, "received_date", f"{checkpoint}/quarantine", available_now, "audit_quarantine"),
     ]
 
@@ -142,13 +182,18 @@ def security_event_stream(
     """Parse arriving security DDL events into the security log, dropping events already written.
 
     Security DDL is rare, so each micro-batch is checked exactly against the
-    log partitions (post dates) it touches: an event re-sent at any later
-    time, or a batch replayed after a crash, adds nothing.
+    days of the log (``security_table``) that it touches: an event re-sent at
+    any later time, or a batch replayed after a crash, adds nothing.
     """
+    table = security_table(spark, target)
 
-    def handle(batch: DataFrame, _batch_id: int) -> None:
-        rows = security.parse_security_events(security.security_events(batch).dropDuplicates(["event_id"]))
-        insert_new(rows.withColumn("post_date", F.to_date("post_time")), target, ["event_id"], "post_date")
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        own = replace(table, spark=batch.sparkSession)
+        rows = _security_rows(batch.dropDuplicates(["event_id"]))
+        days = [r.post_date for r in rows.select("post_date").distinct().collect()]
+        known = own.rows().filter(F.col("post_date").isin(days)).select("event_id")
+        writer = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        own.append(rows.join(known, "event_id", "left_anti"), writer, batch_id)
 
     return _start(landing.read(spark, DDL_EVENTS), handle, checkpoint, available_now, "security_event_stream")
 
@@ -178,10 +223,10 @@ def file_io_capture_stream(
     available_now: bool = False,
     retention: str = "30 days",
 ) -> StreamingQuery:
-    """Append landed file snapshots to the I/O history, once per (server, capture, database, file)."""
-    keys = ["server_name", "date_captured", "database_id", "file_id"]
-    snapshots = _deduplicated(landing.read(spark, FILE_SNAPSHOTS), keys, retention)
-    return _file_sink(storage.appended_rows(snapshots), target, "capture_date", checkpoint, available_now, "file_io_capture_stream")
+    """Append landed file snapshots to the I/O history (``io_history_table``), once per (server, capture, database, file)."""
+    table = io_history_table(spark, target)
+    snapshots = _deduplicated(landing.read(spark, FILE_SNAPSHOTS), table.keys, retention)
+    return _append_batches(storage.appended_rows(snapshots), table, checkpoint, available_now, "file_io_capture_stream")
 
 
 def backup_history_merge(

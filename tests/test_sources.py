@@ -30,6 +30,27 @@ def test_text_error_logs_round_trip(spark, sf001, tmp_path):
     assert_same_rows(got.collect(), renumbered.collect(), "text logs")
 
 
+def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
+    """Files of several splits and of one, with long and empty lines at the borders."""
+    texts = {
+        "a/ERRORLOG": [f"line {i} " + "x" * (i * 37 % 300) for i in range(400)],
+        "a/ERRORLOG.1": ["", "", "y" * 9000, "", "end"],
+        "b/ERRORLOG": [],
+    }
+    for name, lines in texts.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes("".join(f"{line}\r\n" for line in lines).encode())
+    held = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1500")
+    try:
+        got = read_errorlog_files(spark, str(tmp_path / "*" / "ERRORLOG*"))
+        assert got.rdd.getNumPartitions() > 10
+        found = {tuple(r) for r in got.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", held)
+    assert found == {(*name.split("/"), i + 1, line) for name, lines in texts.items() for i, line in enumerate(lines)}
+
+
 def test_audit_file_scan_reads_json_exports(spark, sf001, tmp_path):
     events = read_table(spark, sf001, "audit_events")
     folder = str(tmp_path / "json")

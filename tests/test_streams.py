@@ -15,7 +15,6 @@ from fleetscope.plans import streams
 from fleetscope.schemas import AUDIT_EVENTS
 from fleetscope.sources import read_table
 from fleetscope.streaming import jobs
-from fleetscope.streaming.merge import read_if_exists
 from tests.compare import assert_same_rows
 from tests.conftest import duck
 
@@ -73,7 +72,7 @@ def test_audit_event_stream(spark, data_root, dirs, folder):
     _two_phase(os.path.join(sf001, "audit_events.parquet"), dirs, start)
     events = read_table(spark, sf001, "audit_events")
     expected = audit.audit_policy_filter(audit.well_formed(events))
-    got = spark.read.parquet(f"{base}/audit").select(*audit.RECORD_COLUMNS)
+    got = jobs.audit_table(spark, f"{base}/audit").rows().select(*audit.RECORD_COLUMNS)
     assert_same_rows(got.collect(), expected.collect(), "audit stream")
     quarantined = spark.read.parquet(f"{base}/quarantine")
     assert quarantined.select("event_id").distinct().count() == audit.malformed(events).select("event_id").distinct().count()
@@ -89,7 +88,7 @@ def test_security_event_stream(spark, data_root, dirs, folder):
     )
     _two_phase(os.path.join(sf001, "ddl_events.parquet"), dirs, start)
     expected = security.security_event_log(read_table(spark, sf001, "ddl_events"))
-    got = spark.read.parquet(f"{base}/log").select(*expected.columns)
+    got = jobs.security_table(spark, f"{base}/log").rows().select(*expected.columns)
     assert_same_rows(got.collect(), expected.collect(), "security stream")
 
 
@@ -101,7 +100,7 @@ def test_file_io_capture_stream(spark, sf001, dirs, newest_first):
     )
     _two_phase(os.path.join(sf001, "file_snapshots.parquet"), dirs, start, newest_first)
     expected = storage.appended_rows(read_table(spark, sf001, "file_snapshots"))
-    got = spark.read.parquet(f"{base}/history").select(*expected.columns)
+    got = jobs.io_history_table(spark, f"{base}/history").rows().select(*expected.columns)
     assert_same_rows(got.collect(), expected.collect(), "io stream")
 
 
@@ -169,7 +168,7 @@ def test_failed_login_bursts(spark, data_root, dirs, newest_first):
 def test_empty_landing_folder_writes_nothing(spark, dirs):
     base = dirs[2]
     run(lambda: jobs.security_event_stream(spark, jobs.Landing(dirs[1]), f"{base}/log", f"{base}/cp", available_now=True))
-    assert read_if_exists(spark, f"{base}/log") is None or spark.read.parquet(f"{base}/log").count() == 0
+    assert jobs.security_table(spark, f"{base}/log").rows().count() == 0
 
 
 @pytest.mark.parametrize("name", ["audit_event_stream", "security_event_stream", "failed_login_bursts", "backup_history_merge"])
@@ -204,4 +203,4 @@ def test_repeats_after_the_retention_and_events_from_the_future(spark, tmp_path)
             )
         )
     assert [(r.window_start.minute, r.failures) for r in jobs.read_bursts(spark, f"{base}/bursts").collect()] == [(0, 3)]
-    assert sorted(r.event_id for r in jobs.read_events(spark, f"{base}/audit", ["event_id"]).collect()) == [1, 2, 3, 4]
+    assert sorted(r.event_id for r in jobs.read_events(jobs.audit_table(spark, f"{base}/audit")).collect()) == [1, 2, 3, 4]

@@ -7,6 +7,7 @@ import glob
 import os
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from fleetscope.operators import backups as backup_ops
@@ -14,6 +15,8 @@ from fleetscope.operators import security
 from fleetscope.plans import backups, compliance, storage, streams, telemetry
 from fleetscope.schemas import ADMIN_ALLOWLIST
 from fleetscope.sinks.csv import read_monthly_csv, write_monthly_csv
+from fleetscope.sinks.tables import current_version
+from fleetscope.sinks import days, read_current
 from fleetscope.sources import read_table
 from tests.compare import assert_same_rows
 
@@ -42,10 +45,36 @@ def test_freshness_report_rerun_replaces_only_its_date(spark, sf001, tmp_path):
     backups.backup_freshness_report(spark, sf001, as_of=other, report_path=path)
     again = backups.backup_freshness_report(spark, sf001, report_path=path)
     assert again.count() == first
-    dates = {r.capture_date for r in spark.read.parquet(path).select("capture_date").distinct().collect()}
+    schema = again.withColumn("capture_date", F.current_date()).schema
+    table = backups.freshness_reports(spark, path, schema).rows()
+    assert table.where(F.col("capture_date") == dt.date(2027, 1, 1)).count() == first
+    dates = {r.capture_date for r in table.select("capture_date").distinct().collect()}
     assert dates == {dt.date(2027, 1, 1), dt.date(2026, 12, 15)}
 
 
+def test_a_stop_before_the_switch_leaves_the_old_table(spark, sf001, tmp_path, monkeypatch):
+    """The last file of a version decides; a run that ends before it is written changes nothing for readers."""
+    staging, report = str(tmp_path / "staging"), str(tmp_path / "report")
+    old = compliance.staging_reload(spark, sf001, staging_path=staging).collect()
+    written = backups.backup_freshness_report(spark, sf001, report_path=report)
+    layout, reported = written.withColumn("capture_date", F.current_date()).schema, written.collect()
+    os.makedirs(f"{staging}/version-000002")  # begun, and stopped there
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(days, "next_version", lambda spark, path: f"{path}/version-000002")
+    monkeypatch.setattr(spark, "createDataFrame", stop)
+    with pytest.raises(RuntimeError):
+        backups.backup_freshness_report(spark, sf001, as_of=dt.datetime(2027, 1, 1, 12), report_path=report)
+    monkeypatch.undo()
+    assert_same_rows(read_current(spark, staging).collect(), old, "staging")
+    held = backups.freshness_reports(spark, report, layout).rows().drop("capture_date")
+    assert_same_rows(held.collect(), reported, "report")
+    assert_same_rows(compliance.staging_reload(spark, sf001, staging_path=staging).collect(), old, "the next run")
+    assert current_version(spark, staging).endswith("version-000003")
+
+
 def test_staging_reload_replaces_everything_and_empties(spark, sf001, tmp_path):
     path = str(tmp_path / "staging")
     rows = compliance.staging_reload(spark, sf001, staging_path=path)
@@ -54,7 +83,7 @@ def test_staging_reload_replaces_everything_and_empties(spark, sf001, tmp_path):
     assert compliance.staging_reload(spark, sf001, staging_path=path).count() == first
     before_any_capture = dt.datetime(2000, 1, 1)
     assert compliance.staging_reload(spark, sf001, as_of=before_any_capture, staging_path=path).count() == 0
-    assert spark.read.parquet(path).count() == 0
+    assert read_current(spark, path).count() == 0
 
 
 def test_admin_review_queues_a_report_only_with_findings(spark, sf001, tmp_path):
@@ -116,6 +145,25 @@ def test_file_io_capture_goes_on_from_the_last_purge(spark, sf001, tmp_path):
     assert storage.file_io_capture(spark, sf001, as_of=dt.datetime(2027, 2, 1), folder=str(tmp_path / "late")).count() == 0
 
 
+def test_a_late_capture_enters_the_history_and_purged_rows_stay_out(spark, sf001, tmp_path):
+    """The second run gets a capture that the first lacked, between captures it had; only days that change are written."""
+    snapshots = read_table(spark, sf001, "file_snapshots")
+    server = snapshots.orderBy("server_name").first().server_name
+    times = [r[0] for r in snapshots.where(F.col("server_name") == server).select("date_captured").distinct().orderBy("date_captured").collect()]
+    late = (F.col("server_name") == server) & (F.col("date_captured") == times[-2])
+    for name, rows in (("first", snapshots.where(~late)), ("second", snapshots)):
+        rows.write.parquet(str(tmp_path / name / "file_snapshots.parquet"))
+        read_table(spark, sf001, "db_catalog").write.parquet(str(tmp_path / name / "db_catalog.parquet"))
+    folder = str(tmp_path / "lasting")
+    run = lambda name, most: storage.file_io_capture(spark, str(tmp_path / name), max_rows=most, folder=folder)
+    expected = storage.file_io_capture(spark, str(tmp_path / "second"), folder=str(tmp_path / "fresh")).collect()
+    assert run("first", 10_000).where(late).count() == 0
+    written = set(glob.glob(f"{folder}/history/data/writer=upkeep/*/*"))
+    assert_same_rows(run("second", 0).collect(), expected, "history with the late capture")
+    assert set(glob.glob(f"{folder}/history/data/writer=upkeep/*/*")) == written
+    assert_same_rows(run("second", 10_000).collect(), expected, "history after one more run")
+
+
 def test_freshness_report_without_captures_is_empty(spark, sf001, tmp_path):
     assert backups.backup_freshness_report(spark, sf001, dt.datetime(2000, 1, 1), str(tmp_path / "r")).collect() == []
 

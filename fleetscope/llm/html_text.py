@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +24,8 @@ CONTAINERS = frozenset("article body div main section td".split())
 ASIDE = frozenset(
     "aside button dialog footer form head iframe menu nav noscript object script select style svg template textarea title".split()
 )
+#: Those of them that can stand inside a line, whose own text is no part of it.
+UNREAD = ASIDE - BLOCKS
 #: Elements without content, which have no end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Words in an element's class, id or role that mark it as something beside the article.
@@ -30,66 +34,145 @@ MARKS = frozenset(
     "cookies disqus footer login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo "
     "promoted related replies search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Marks of reader comments, which can be longer than the article.
+REMARKS = frozenset("comment comments disqus replies".split())
+#: Words that say nothing about what an element is for, so that "top-banner" is a banner but "has-sidebar" no sidebar.
+NEUTRAL = frozenset(
+    "area article articles bar block bottom box container content footer global header inner items left links list main news outer "
+    "page post posts primary right secondary section site stories text top wrap wrapper".split()
+)
+#: Open elements that end where the given element begins; every block also ends an open paragraph.
+ENDED_BY = {
+    **dict.fromkeys(BLOCKS, frozenset(["p"])),
+    "li": frozenset("li p".split()),
+    **dict.fromkeys(["dt", "dd"], frozenset("dt dd p".split())),
+    **dict.fromkeys(["td", "th"], frozenset("td th p".split())),
+    "tr": frozenset("td th tr p".split()),
+    **dict.fromkeys(["tbody", "tfoot", "thead"], frozenset("td th tr tbody tfoot thead p".split())),
+}
 _WHITE = re.compile(r"\s+")
 _NAME = re.compile(r"[a-z]+")
+_RIGHTS = re.compile(r"(©|\(c\)|copyright\b)", re.IGNORECASE)
+
+
+class _Open(NamedTuple):
+    """An element that has not ended: its tag, the mark it stands under (0: none) and its region."""
+
+    tag: str
+    mark: int
+    region: int
 
 
 class _Lines(HTMLParser):
-    """Collects a page's lines: text, tags, region, and whether the line stands beside the article."""
+    """Collects a page's lines: text, tags, mark and region.
+
+    Only elements that matter here are kept open. An end tag ends everything
+    inside its element, and one without an open element is passed over, so
+    the time grows in line with the page whatever is left open.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, int]] = [("", False, 0)]
-        self.regions = 0
-        self.lines: list[tuple[str, int, int, bool]] = []
+        self.open = [_Open("", 0, 0)]
+        self.tally: Counter[str] = Counter()
+        self.marks = [(0, False)]  # the mark around it, and whether an element that holds the page's text may have it
+        self.regions = [0]  # the region around it
+        self.lines: list[tuple[str, int, int, int]] = []
         self.text: list[str] = []
         self.tags = 0
 
     def end_line(self) -> None:
         text = _WHITE.sub(" ", "".join(self.text)).strip()
         if text:
-            _, beside, region = self.open[-1]
-            self.lines.append((text, self.tags, region, beside))
+            self.lines.append((text, self.tags, self.open[-1].mark, self.open[-1].region))
             self.tags = 0
         self.text = []
 
+    def end_element(self) -> str:
+        tag = self.open.pop().tag
+        self.tally[tag] -= 1
+        return tag
+
+    def marked(self, tag: str, attrs: list[tuple[str, str | None]], inside: bool) -> tuple[bool, bool]:
+        """Whether the element stands beside the article, and whether that is only a guess."""
+        if tag in ASIDE or (tag == "header" and not inside):
+            return True, tag == "form"
+        if tag in ("html", "body", "article", "main"):
+            return False, False
+        for name in " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower().split():
+            words = set(_NAME.findall(name))
+            if words & MARKS and words <= MARKS | NEUTRAL:
+                return True, not words & REMARKS
+        return False, False
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
             self.end_line()
         elif tag == "br":
             self.text.append(" ")
         self.tags += 1
+        ended = ENDED_BY.get(tag, frozenset())
+        while self.open[-1].tag in ended:
+            self.end_element()
         if tag in VOID:
             return
-        _, beside, region = self.open[-1]
-        inside = any(name in ("article", "main") for name, _, _ in self.open)
-        beside = beside or tag in ASIDE or (tag == "header" and not inside)
-        if not beside and tag not in ("html", "body", "article", "main"):
-            named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower()
-            beside = bool(named) and not MARKS.isdisjoint(_NAME.findall(named))
+        _, mark, region = self.open[-1]
+        inside = self.tally["article"] + self.tally["main"] > 0
+        beside, guess = self.marked(tag, attrs, inside)
+        if beside:
+            self.marks.append((mark, guess))
+            mark = len(self.marks) - 1
+        elif tag not in BLOCKS and not self.tally[tag]:
+            return
         if tag in CONTAINERS and not (inside and tag != "article"):
-            self.regions += 1
-            region = self.regions
-        self.open.append((tag, beside, region))
+            self.regions.append(region)
+            region = len(self.regions) - 1
+        self.open.append(_Open(tag, mark, region))
+        self.tally[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
             self.end_line()
         self.tags += 1
-        for at in range(len(self.open) - 1, 0, -1):
-            if self.open[at][0] == tag:
-                if tag not in BLOCKS:
-                    del self.open[at]
-                else:
-                    del self.open[at:]
-                break
-            if self.open[at][0] in CONTAINERS and tag not in CONTAINERS | ASIDE:
-                break
+        while self.tally[tag] > 0 and self.end_element() != tag:
+            pass
 
     def handle_data(self, data: str) -> None:
-        if self.open[-1][0] not in ("script", "style"):
+        if self.open[-1].tag not in UNREAD:
             self.text.append(data)
 
+    def beside(self) -> list[bool]:
+        """Per line, whether it stands beside the article.
+
+        A form or an element marked by its name alone counts as such only if
+        text is left without it: one that holds most of the page is a frame.
+        """
+        totals = [0] * len(self.marks)
+        for text, _, mark, _ in self.lines:
+            totals[mark] += len(text)
+        free, whole = totals[0], sum(totals)
+        for mark in range(len(self.marks) - 1, 0, -1):
+            around = self.marks[mark][0]
+            if around:
+                totals[around] += totals[mark]
+        hidden = [False] * len(self.marks)
+        for mark, (around, guess) in enumerate(self.marks[1:], 1):
+            frame = guess and 2 * totals[mark] > whole and 4 * free < totals[mark]
+            hidden[mark] = hidden[around] or not frame
+        return [hidden[mark] or bool(_RIGHTS.match(text)) for text, _, mark, _ in self.lines]
+
+    def joined_regions(self) -> list[int]:
+        """Per line, its region; one that holds a single line is a paragraph of the region around it."""
+        sizes = Counter(region for _, _, _, region in self.lines)
+        moved = list(range(len(self.regions)))
+        for region in range(len(self.regions) - 1, 0, -1):
+            if sizes[region] == 1:
+                moved[region] = self.regions[region]
+                sizes[self.regions[region]] += 1
+        for region in range(1, len(moved)):
+            moved[region] = moved[moved[region]] if moved[region] != region else region
+        return [moved[region] for _, _, _, region in self.lines]
+
 
 def _smoothed(ratios: np.ndarray, sigma: float) -> np.ndarray:
     reach = np.arange(-int(3 * sigma), int(3 * sigma) + 1)
@@ -126,10 +209,12 @@ def main_text(html: str | None, sigma: float = 1.0) -> str:
     page.end_line()
     if not page.lines:
         return ""
-    ratios = np.array([0.0 if beside else len(text) / max(1, tags) for text, tags, _, beside in page.lines])
+    beside = page.beside()
+    ratios = np.array([0.0 if aside else len(text) / max(1, tags) for (text, tags, _, _), aside in zip(page.lines, beside)])
     smooth = _smoothed(ratios, sigma)
     floor = _threshold(smooth)
-    own = [(text, region, value) for (text, _, region, beside), value in zip(page.lines, smooth) if not beside]
+    lines = zip(page.lines, page.joined_regions(), smooth, beside)
+    own = [(text, region, value) for (text, *_), region, value, aside in lines if not aside]
     if not own:
         return ""
     floor = min(floor, max(value for _, _, value in own))

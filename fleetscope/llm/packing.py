@@ -49,7 +49,8 @@ def _word_encoder(tokenizer):
         split = pc.ascii_split_whitespace(texts.cast(pa.large_string()).fill_null(""))
         coded = split.flatten().dictionary_encode()
         words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ends = [w[-1] if w[-1:] in marks and w[-2:-1].isalpha() else "" for w in words]
+        # the last character is judged in lower case: that of a dotted capital I is a combining dot, which stays with the mark
+        ends = [w[-1] if w[-1:] in marks and w[-2:-1].lower()[-1:].isalpha() else "" for w in words]
         words = [w[:-1] if end else w for w, end in zip(words, ends)]
         words = [w if "\u03a3" in w else w.lower() for w in words]  # a capital sigma's lower case depends on its place
         if len(known) > KEPT_WORDS:

@@ -213,6 +213,19 @@ def test_packing(docs, nothing, texts):
     assert packing.pack(packing.token_pieces(nothing, path)).collect() == []
 
 
+def test_words_are_encoded_as_the_tokenizer_does():
+    """Random strings of letters with unusual lower cases, marks, digits and white space."""
+    from tokenizers import Tokenizer
+
+    tokenizer, pick = Tokenizer.from_file(tokenizer_path(WORD_TOKENIZER)), random.Random(6)
+    letters = "aAbzİıIΣσςßẞÀéÉŒǅ.,,..;'-_09 \t\n\u0307\u0301中😀"
+    texts = ["İ.", "aİ, b.", "İ\u0307."] + ["".join(pick.choices(letters, k=pick.randint(0, 12))) for _ in range(20_000)]
+    ids, sizes = packing._word_encoder(tokenizer)(pa.array(texts))
+    expected = [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    found = [part.tolist() for part in np.split(ids, np.cumsum(sizes)[:-1])]
+    assert [t for t, x, y in zip(texts, found, expected) if x != y] == []
+
+
 def test_fullest_fill_matches_every_choice():
     pick = random.Random(3)
     for _ in range(100):

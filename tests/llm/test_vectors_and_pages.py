@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import time
 
 import numpy as np
 import pytest
@@ -50,6 +51,32 @@ def test_main_text(html):
     assert main_text(html) == EXPECTED
 
 
+@pytest.mark.parametrize(
+    "html",
+    [
+        f"<div class='has-sidebar'><article>{ARTICLE}</article></div><div class='sidebar'><p>Other rivers of this land</p></div>",
+        f"<div class='no-sidebar'><div>{ARTICLE}</div></div><div>© 2026 The river site, all rights reserved</div>",
+        f"<article><p class='share'>Share this{ARTICLE}</article>",
+        f"<article><ul><li class='ad'>Buy now<li>{ARTICLE}</ul></article>",
+        f"<body><select><option>x</select>{ARTICLE}",
+        f"<form action='/all'><nav>Home and more</nav><article>{ARTICLE}</article><div class='footer'>The end of the page</div></form>",
+        "<body><div><h1>On rivers</h1></div><div>Water runs &amp; falls, and it never rests for long.</div><div>So.</div>"
+        "<div class='comments'><p>" + "I liked this very much. " * 40 + "</p></div>",
+        f"<div><article>{ARTICLE}</article></div></div></p></span><div class='top-banner'>Our newest offers for you</div>",
+    ],
+)
+def test_ordinary_pages_keep_their_whole_article(html):
+    assert main_text(html) == EXPECTED
+
+
+def test_time_grows_in_line_with_what_is_left_open():
+    started = time.process_time()
+    for tag in ("p", "div", "li", "span class=ad", "td", "form"):
+        assert main_text(f"<article>{ARTICLE}</article>" + f"<{tag}>" * 100_000).startswith("On rivers")
+        main_text(f"<{tag}>a" * 50_000 + "</b></i></p>" * 50_000)
+    assert time.process_time() - started < 60
+
+
 def test_pages_without_text(spark):
     rows = [(1, None, None), (2, "u", ""), (3, "u", "<nav>x</nav>"), (4, "u", "<p" * 50), (5, "u", f"<article>{ARTICLE}</article>")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")

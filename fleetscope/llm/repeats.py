@@ -19,9 +19,7 @@ from fleetscope.llm.arrays import lists, mixed
 RECORDS = "code int, records binary"
 FOUND = "doc_id long, places array<int>, counts array<int>"
 
-_PLACE = [("doc", "<i8"), ("place", "<i4"), ("count", "<i4")]
-_KEYED = np.dtype([*_PLACE, ("high", "<u8"), ("low", "<u8")])
-_PLACE = np.dtype(_PLACE)
+_KEYED = np.dtype([("doc", "<i8"), ("place", "<i4"), ("count", "<i4"), ("high", "<u8"), ("low", "<u8")])
 
 
 def _packed(records: np.ndarray, codes: np.ndarray) -> pa.RecordBatch:
@@ -104,11 +102,11 @@ def equal_keys(high: np.ndarray, low: np.ndarray, weights: np.ndarray, docs: np.
     return out
 
 
-def repeated_places(records: DataFrame, groups: int, count: Callable[..., np.ndarray] = equal_keys) -> DataFrame:
+def repeated_places(records: DataFrame, count: Callable[..., np.ndarray] = equal_keys) -> DataFrame:
     """Per document, the places whose key occurs more than once, and how often.
 
-    What a group finds goes out in one row for each of ``groups`` shares of the
-    documents, not in one for each document.
+    What a group finds goes out in one row for each document with a hit, never
+    more than the found places, however many groups and partitions there are.
     """
 
     def meet(group: pa.Table) -> pa.Table:
@@ -117,27 +115,18 @@ def repeated_places(records: DataFrame, groups: int, count: Callable[..., np.nda
         if group.column("code")[0].as_py() >= 0:
             counts = count(found["high"], found["low"], counts, found["doc"])
         kept = np.flatnonzero(counts > 1)
-        share = _shares(found["doc"][kept], groups)
-        order = np.lexsort((found["place"][kept], found["doc"][kept], share))
-        kept = kept[order]
-        places = np.empty(len(kept), dtype=_PLACE)
-        places["doc"], places["place"], places["count"] = found["doc"][kept], found["place"][kept], np.minimum(counts[kept], 2**31 - 1)
-        return pa.Table.from_batches([_packed(places, share[order])])
-
-    def by_document(group: pa.Table) -> pa.Table:
-        found = _unpacked(group, _PLACE)
-        found = found[np.argsort(found["doc"], kind="stable")]
-        owners, sizes = np.unique(found["doc"], return_counts=True)
+        kept = kept[np.argsort(found["doc"][kept], kind="stable")]
+        owners, sizes = np.unique(found["doc"][kept], return_counts=True)
         return pa.table(
             {
                 "doc_id": pa.array(owners, pa.int64()),
-                "places": lists(np.ascontiguousarray(found["place"]), sizes, pa.int32()),
-                "counts": lists(np.ascontiguousarray(found["count"]), sizes, pa.int32()),
+                "places": lists(np.ascontiguousarray(found["place"][kept]), sizes, pa.int32()),
+                "counts": lists(np.minimum(counts[kept], 2**31 - 1).astype(np.int32), sizes, pa.int32()),
             }
         )
 
-    found = records.groupBy("code").applyInArrow(meet, RECORDS)
-    return found.groupBy("code").applyInArrow(by_document, FOUND)
+    found = records.groupBy("code").applyInArrow(meet, FOUND).groupBy("doc_id").agg(F.collect_list(F.struct("places", "counts")).alias("found"))
+    return found.select("doc_id", *[F.flatten(f"found.{c}").alias(c) for c in ("places", "counts")])
 
 
 def per_text(column: pa.Array, first: int, last: int, bounds: np.ndarray) -> np.ndarray:

@@ -109,7 +109,9 @@ def test_connected_components(spark):
     assert got == {(i, 100) for i in range(100, 131)} | {(3, 3), (5, 3)}
 
 
-def test_repeated_passages(docs, nothing, texts):
+@pytest.mark.parametrize("subtree", [4_000_000, 3, 0])
+def test_repeated_passages(docs, nothing, texts, monkeypatch, subtree):
+    monkeypatch.setattr(passage_dedup, "SUBTREE", subtree)  # prefixes of one, of more and of all symbols
     words = {i: WORDS.findall(t or "") for i, t in texts.items()}
     seen = Counter(tuple(w[k : k + 35]) for w in words.values() for k in range(len(w) - 34))
     expected = set()

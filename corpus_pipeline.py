@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,17 +10,26 @@ from fleetscope.llm.jobs import WORD_TOKENIZER, tokenizer_path
 from fleetscope.session import run_folder
 
 
-def _matched(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Apply a step that matches rows by ``doc_id``; those without one are matched by a hash of their text."""
-    keyed = docs.withColumn("_own_id", F.col("doc_id")).withColumn("doc_id", F.coalesce("doc_id", F.xxhash64("text")))
-    return step(keyed).withColumn("doc_id", F.col("_own_id")).select(*docs.columns)
+def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a number for each row in a column of a free name, for steps that match rows.
+
+    Document ids may be missing or stand for several texts. Numbers follow
+    from the place in the files that ``docs`` was read from, so every read of
+    them gives the same ones.
+    """
+    name = "row"
+    while name in (c.lower() for c in docs.columns):
+        name += "_"
+    return docs.withColumn(name, F.monotonically_increasing_id()), name
 
 
 def identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose language can be told; ``lang`` is filled in where it was missing."""
-    found = language_id.with_language(docs, language_id.train_language_model(docs))
+    whole = docs.select(F.struct(*docs.columns).alias("row"), "text")
+    found = language_id.with_language(whole, language_id.train_language_model(docs), ["row"])
     found = found.where(F.col("lang_pred") != language_id.UNDETERMINED)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    kept = {c: F.col("row")[c] for c in docs.columns}
+    return found.select(*[column.alias(c) for c, column in {**kept, "lang": F.coalesce(kept["lang"], "lang_pred")}.items()])
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,23 +38,25 @@ def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group whose five-word shingles agree to 80 percent or more."""
-    return _matched(docs, near_dedup.drop_near_duplicates)
-
-
-def _without_passages(docs: DataFrame) -> DataFrame:
-    cut = passage_dedup.remove_repeated_passages(docs).where("n_removed > 0")
-    cut = cut.select("doc_id", F.col("text").alias("_cut"))
-    text = F.coalesce("_cut", "text")
-    changed = docs.join(cut, "doc_id", "left").where(F.col("_cut").isNull() | (F.col("_cut") != ""))
-    if "n_chars" in docs.columns:
-        changed = changed.withColumn("n_chars", F.when(F.col("_cut").isNull(), F.col("n_chars")).otherwise(F.length("_cut")))
-    return changed.withColumn("text", text).select(*docs.columns)
+    """One document of each group whose five-word shingles agree to 80 percent or more: the one with the smallest id."""
+    rows, row = _numbered(docs)
+    groups = near_dedup.near_duplicates(rows.select(F.col(row).alias("doc_id"), "text"))
+    members = groups.select(F.col("doc_id").alias(row), "component_id").join(rows.select(row, F.col("doc_id").alias("id")), row)
+    order = F.struct(F.col("id").isNull(), "id", row)
+    stays = members.groupBy("component_id").agg(F.min_by(row, order).alias(row))
+    return rows.join(stays.select(row), row, "left_semi").select(*docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages that others repeat; a text without any keeps its white space, an emptied one goes."""
-    return _matched(docs, _without_passages)
+    rows, row = _numbered(docs)
+    cut = passage_dedup.remove_repeated_passages(rows.select(F.col(row).alias("doc_id"), "text")).where("n_removed > 0")
+    changed = rows.join(cut.select(F.col("doc_id").alias(row), F.struct("text").alias(f"{row}_cut")), row, "left")
+    left = F.col(f"{row}_cut")["text"]
+    new = {"text": F.coalesce(left, "text")}
+    if "n_chars" in docs.columns:
+        new["n_chars"] = F.when(left.isNull(), F.col("n_chars")).otherwise(F.length(left))
+    return changed.where(left.isNull() | (left != "")).select(*[new.get(c, F.col(c)).alias(c) for c in docs.columns])
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

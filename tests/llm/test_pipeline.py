@@ -24,6 +24,23 @@ def test_rows_that_occur_twice_or_have_no_id_stay_once(spark, tmp_path):
     assert packed.count() == len(expected)
 
 
+def test_ids_and_column_names_do_not_matter(spark, tmp_path):
+    """Two texts under one id, rows without id or text, and columns named like helpers of the stages."""
+    texts = [(7, _draw(1, 80)), (7, f"{_draw(2, 40)} {_draw(3, 40)}"), (7, _draw(4, 20)), (None, f"{_draw(5, 40)} {_draw(3, 40)}"), (None, _draw(6, 50)), (1, None)]
+    names = ["score", "lang_pred", "_letters", "_cut", "row", "row_cut", "component_id", "places", "_text", "id"]
+    schema = "doc_id long, text string, lang string, source string, n_chars long, " + ", ".join(f"{n} string" for n in names)
+    docs = spark.createDataFrame([(i, t, "en", None, None, *names) for i, t in texts], schema)
+    for number, (_, stage) in enumerate(corpus_pipeline.STAGES[:-1]):
+        stage(spark, docs, str(tmp_path)).write.parquet(str(tmp_path / str(number)))
+        docs = spark.read.parquet(str(tmp_path / str(number)))
+        assert [f.name for f in docs.schema] == [n.split()[0] for n in schema.split(", ")]
+    rows = docs.collect()
+    expected = {(7, _draw(1, 80)), (7, _draw(2, 40)), (7, _draw(4, 20)), (None, _draw(5, 40)), (None, _draw(6, 50))}
+    assert {(r.doc_id, r.text) for r in rows} == expected and len(rows) == len(expected)
+    assert {tuple(r)[5:] for r in rows} == {tuple(names)}
+    assert corpus_pipeline.packed(spark, docs, str(tmp_path)).count() == len(expected)
+
+
 def test_stages_keep_clean_documents_and_act_on_the_others(spark, tmp_path):
     shared = _draw(90, 60)
     texts = [_draw(1, 80), _draw(2, 80), _draw(1, 80), f"{_draw(3, 99)} end", f"{_draw(3, 99)} fin"]

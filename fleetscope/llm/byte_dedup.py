@@ -191,7 +191,7 @@ def remove_earlier_strings(docs: DataFrame, length: int = 50) -> DataFrame:
                 owner = np.searchsorted(limits, at, side="right") - 1
                 keys = runs[at]
                 codes = keys % np.uint64(groups)
-                yield repeats.record_rows(ids[a:b][owner], at - limits[owner], keys, np.zeros_like(keys), codes, groups)
+                yield repeats.record_rows(ids[a:b][owner], at - limits[owner], keys, np.zeros_like(keys), codes, groups, bits=32)
 
     def known_places(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         """Per stretch of text: bytes, document ids, limits, document, place and count of each found anchor."""
@@ -211,7 +211,7 @@ def remove_earlier_strings(docs: DataFrame, length: int = 50) -> DataFrame:
             high = span_hashes(codes, at, at + size)
             first, last = np.maximum(limits[owner], at - reach), np.minimum(limits[owner + 1], at + size + reach)
             low = mixed(span_hashes(codes, first, last) + (at - first).astype(np.uint64))
-            yield repeats.record_rows(ids[owner], at - limits[owner], high, low, high % np.uint64(groups), groups, earliest=WHOLE)
+            yield repeats.record_rows(ids[owner], at - limits[owner], high, low, high % np.uint64(groups), groups, WHOLE, bits=32)
 
     def string_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for data, ids, limits, owner, at, counts in known_places(batches):

@@ -118,7 +118,7 @@ def repeated_windows(docs: DataFrame, length: int = 35) -> DataFrame:
                 owner = np.searchsorted(begins, at, side="right") - 1
                 keys = runs[at]
                 yield repeats.record_rows(
-                    ids[a:b][owner], at - begins[owner], keys, np.zeros_like(keys), keys % np.uint64(groups), groups
+                    ids[a:b][owner], at - begins[owner], keys, np.zeros_like(keys), keys % np.uint64(groups), groups, bits=32
                 )
 
     anchors = repeats.repeated_places(texts.mapInArrow(anchor_rows, repeats.RECORDS))

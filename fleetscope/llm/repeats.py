@@ -62,6 +62,7 @@ def record_rows(
     codes: np.ndarray,
     groups: int,
     earliest: int | None = None,
+    bits: int = 64,
 ) -> pa.RecordBatch:
     """Rows with the records of one stretch of text; ``codes`` (below ``groups``) must follow from the keys.
 
@@ -72,6 +73,9 @@ def record_rows(
 
     With ``earliest`` only places in documents after the key's first document
     are known, and they are sent with that number as their count.
+
+    ``bits`` of ``high`` are sent. Fewer than all will do where a group only
+    proposes what is compared in full later: no equal keys are told apart.
     """
     by_doc = np.argsort(docs, kind="stable")
     docs, places, high, low = docs[by_doc], places[by_doc], high[by_doc], low[by_doc]
@@ -89,7 +93,7 @@ def record_rows(
     weights, codes = weights[order], codes[order]
     records = np.zeros(len(order), dtype=_KEYED)
     records["doc"], records["place"], records["count"] = docs[order], places[order], weights
-    records["high"], records["low"] = np.where(codes >= 0, high[order], 0), np.where(codes >= 0, low[order], 0)
+    records["high"], records["low"] = np.where(codes >= 0, high[order] >> np.uint64(64 - bits), 0), np.where(codes >= 0, low[order], 0)
     return _packed(records, codes)
 
 

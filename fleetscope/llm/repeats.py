@@ -12,32 +12,32 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from fleetscope.llm.arrays import lists, mixed
+from fleetscope.llm.arrays import lists
 
-RECORDS = "code int, records binary"
+RECORDS = "code int, stretch long, records binary"
 FOUND = "doc_id long, places array<int>, counts array<int>"
 
-_KEYED = np.dtype([("doc", "<i8"), ("place", "<i4"), ("count", "<i4"), ("high", "<u8"), ("low", "<u8")])
+_PLACE = [("doc", "<i8"), ("place", "<i4"), ("count", "<i4")]
+_KEYED = np.dtype([*_PLACE, ("high", "<u8"), ("low", "<u8")])
+_PLACE = np.dtype(_PLACE)
 
 
-def _packed(records: np.ndarray, codes: np.ndarray) -> pa.RecordBatch:
-    """One row for each run of equal codes.
+def _packed(records: np.ndarray, edges: np.ndarray) -> pa.Array:
+    """The records from each edge to the next as one value.
 
-    A row has the first byte of all its records, then the second, and so on:
+    A value has the first byte of all its records, then the second, and so on:
     the many bytes that hardly change stand together and compress well.
     """
-    edges = np.flatnonzero(np.append(True, codes[1:] != codes[:-1])) if len(codes) else np.zeros(0, np.int64)
     table = records.view(np.uint8).reshape(len(records), records.dtype.itemsize)
-    rows = [table[a:b].T.tobytes() for a, b in zip(edges, np.append(edges[1:], len(codes)))]
-    return pa.RecordBatch.from_pydict({"code": pa.array(codes[edges], pa.int32()), "records": pa.array(rows, pa.binary())})
+    return pa.array([table[a:b].T.tobytes() for a, b in zip(edges, np.append(edges[1:], len(records)))], pa.binary())
 
 
-def _unpacked(group: pa.Table, kind: np.dtype) -> np.ndarray:
-    """All records of the rows of a group."""
+def _unpacked(group: pa.Table, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """All records of the rows of a group, and where each row's begin."""
     rows = [np.frombuffer(row, np.uint8).reshape(kind.itemsize, -1).T for row in group.column("records").to_pylist()]
-    return np.ascontiguousarray(np.concatenate(rows)).view(kind).ravel()
+    begins = np.cumsum([0] + [len(row) for row in rows[:-1]])
+    return np.ascontiguousarray(np.concatenate(rows)).view(kind).ravel(), begins
 
 
 def _runs(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -49,11 +49,6 @@ def _runs(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, np.flatnonzero(fresh)
 
 
-def _shares(docs: np.ndarray, groups: int) -> np.ndarray:
-    """Which of ``groups`` even shares of all documents each one is in."""
-    return (mixed(docs.astype(np.int64).view(np.uint64)) % np.uint64(groups)).astype(np.int64)
-
-
 def record_rows(
     docs: np.ndarray,
     places: np.ndarray,
@@ -67,9 +62,9 @@ def record_rows(
     """Rows with the records of one stretch of text; ``codes`` (below ``groups``) must follow from the keys.
 
     A key that occurs several times here is sent once with its count, and the
-    other places are known to repeat: they travel apart, under negative codes
-    that follow from their documents. So a key that fills the table costs one
-    record per stretch of text in its group.
+    other places are known to repeat: they travel apart, under a negative code
+    of this stretch. So a key that fills the table costs one record per
+    stretch of text in its group. A stretch is named by its first document.
 
     With ``earliest`` only places in documents after the key's first document
     are known, and they are sent with that number as their count.
@@ -77,6 +72,7 @@ def record_rows(
     ``bits`` of ``high`` are sent. Fewer than all will do where a group only
     proposes what is compared in full later: no equal keys are told apart.
     """
+    stretch = int(docs[0]) if len(docs) else 0
     by_doc = np.argsort(docs, kind="stable")
     docs, places, high, low = docs[by_doc], places[by_doc], high[by_doc], low[by_doc]
     codes = codes[by_doc].astype(np.int16 if groups < 1 << 15 else np.int64)
@@ -88,13 +84,15 @@ def record_rows(
     if earliest is not None:
         known[order] = docs[order] != np.repeat(docs[order[begins]], counts)
         weights = np.where(known, earliest, 1)
-    codes[known] = -1 - _shares(docs[known], groups)
+    codes[known] = -1 - stretch % groups
     order = np.argsort(codes, kind="stable")
     weights, codes = weights[order], codes[order]
     records = np.zeros(len(order), dtype=_KEYED)
     records["doc"], records["place"], records["count"] = docs[order], places[order], weights
     records["high"], records["low"] = np.where(codes >= 0, high[order] >> np.uint64(64 - bits), 0), np.where(codes >= 0, low[order], 0)
-    return _packed(records, codes)
+    edges = np.flatnonzero(np.append(True, codes[1:] != codes[:-1])) if len(codes) else np.zeros(0, np.int64)
+    named = pa.array(np.full(len(edges), stretch), pa.int64())
+    return pa.RecordBatch.from_pydict({"code": pa.array(codes[edges], pa.int32()), "stretch": named, "records": _packed(records, edges)})
 
 
 def equal_keys(high: np.ndarray, low: np.ndarray, weights: np.ndarray, docs: np.ndarray) -> np.ndarray:
@@ -109,28 +107,36 @@ def equal_keys(high: np.ndarray, low: np.ndarray, weights: np.ndarray, docs: np.
 def repeated_places(records: DataFrame, count: Callable[..., np.ndarray] = equal_keys) -> DataFrame:
     """Per document, the places whose key occurs more than once, and how often.
 
-    What a group finds goes out in one row for each document with a hit, never
-    more than the found places, however many groups and partitions there are.
+    A group answers every stretch of text that sent it records with at most one
+    row, so it never writes more rows than it received.
     """
 
     def meet(group: pa.Table) -> pa.Table:
-        found = _unpacked(group, _KEYED)
+        found, begins = _unpacked(group, _KEYED)
         counts = found["count"].astype(np.int64)
         if group.column("code")[0].as_py() >= 0:
             counts = count(found["high"], found["low"], counts, found["doc"])
         kept = np.flatnonzero(counts > 1)
-        kept = kept[np.argsort(found["doc"][kept], kind="stable")]
-        owners, sizes = np.unique(found["doc"][kept], return_counts=True)
+        places = np.empty(len(kept), dtype=_PLACE)
+        places["doc"], places["place"], places["count"] = found["doc"][kept], found["place"][kept], np.minimum(counts[kept], 2**31 - 1)
+        row = np.searchsorted(begins, kept, side="right") - 1
+        edges = np.flatnonzero(np.append(True, row[1:] != row[:-1])) if len(row) else np.zeros(0, np.int64)
+        return pa.table({"stretch": group.column("stretch").take(pa.array(row[edges])), "records": _packed(places, edges)})
+
+    def by_document(group: pa.Table) -> pa.Table:
+        found, _ = _unpacked(group, _PLACE)
+        found = found[np.argsort(found["doc"], kind="stable")]
+        owners, sizes = np.unique(found["doc"], return_counts=True)
         return pa.table(
             {
                 "doc_id": pa.array(owners, pa.int64()),
-                "places": lists(np.ascontiguousarray(found["place"][kept]), sizes, pa.int32()),
-                "counts": lists(np.minimum(counts[kept], 2**31 - 1).astype(np.int32), sizes, pa.int32()),
+                "places": lists(np.ascontiguousarray(found["place"]), sizes, pa.int32()),
+                "counts": lists(np.ascontiguousarray(found["count"]), sizes, pa.int32()),
             }
         )
 
-    found = records.groupBy("code").applyInArrow(meet, FOUND).groupBy("doc_id").agg(F.collect_list(F.struct("places", "counts")).alias("found"))
-    return found.select("doc_id", *[F.flatten(f"found.{c}").alias(c) for c in ("places", "counts")])
+    found = records.groupBy("code").applyInArrow(meet, "stretch long, records binary")
+    return found.groupBy("stretch").applyInArrow(by_document, FOUND)
 
 
 def per_text(column: pa.Array, first: int, last: int, bounds: np.ndarray) -> np.ndarray:

@@ -16,9 +16,9 @@ import inspect
 import sys
 from datetime import datetime
 
-from fleetscope.plans import audit, backups, compliance, constraints, indexes, recovery, scorecard, storage, streams, telemetry, timeline
+from fleetscope.plans import audit, backups, compliance, constraints, failover, indexes, recovery, scorecard, storage, streams, telemetry, timeline
 
-MODULES = (compliance, audit, backups, constraints, indexes, recovery, scorecard, storage, streams, telemetry, timeline)
+MODULES = (compliance, audit, backups, constraints, failover, indexes, recovery, scorecard, storage, streams, telemetry, timeline)
 
 
 def available_jobs() -> dict:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
+from math import comb
 
 import numpy as np
 import pandas as pd
@@ -15,11 +17,21 @@ from fleetscope.llm.components import connected_components
 
 #: Values that a sketch retains.
 SKETCH = 32
-#: Of two sketches of sets with a similarity of 0.8, 26 values agree on average; fewer than 12 once in 10**8 pairs.
-LEAST_SHARED = 12
+#: Share of the pairs right at the wanted similarity whose sketches may agree in too few values to be proposed.
+LOSS = 1e-7
 #: Documents of a candidate group that one task compares; larger groups are compared in pairs of blocks.
 BLOCK = 4096
 
+
+
+def least_shared(percent: int) -> int:
+    """Values in which the sketches of two sets with that similarity agree, but for a share ``LOSS`` of such pairs; 1 at least."""
+    p, chance, least = percent / 100, 0.0, 0
+    while (chance := chance + comb(SKETCH, least) * p**least * (1 - p) ** (SKETCH - least)) <= LOSS:
+        least += 1
+    return max(1, least)
+
+
 _UPPER = np.arange(256, dtype=np.uint8)
 _UPPER[ord("A") : ord("Z") + 1] += 32
 
@@ -83,8 +95,8 @@ def _similar_sketches(sketches: np.ndarray, at: int, others: np.ndarray, least:
     return (again & inside).sum(axis=1) >= least * np.maximum(1, np.minimum(rank[:, -1], SKETCH))
 
 
-def _links_of_lists(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Links that connect the similar sketches of each inverted list; rows come sorted by value."""
+def _links_of_lists(batches: Iterator[pd.DataFrame], least: int) -> Iterator[pd.DataFrame]:
+    """Links that connect the sketches of each inverted list with ``least`` values in common; rows come sorted by value."""
     rest = long_list = None
 
     def link(ids: np.ndarray, sketches: np.ndarray) -> list[tuple[int, int]]:
@@ -95,7 +107,7 @@ def _links_of_lists(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             front, left = [left[0]], left[1:]
             while front and len(left):
                 at = front.pop()
-                near = _similar_sketches(sketches, at, left, LEAST_SHARED / SKETCH)
+                near = _similar_sketches(sketches, at, left, least / SKETCH)
                 found += [(int(ids[at]), int(i)) for i in ids[left[near]]]
                 front += left[near].tolist()
                 left = left[~near]
@@ -173,7 +185,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     2. Inverted lists of the retained values propose links. Only the rarest
        values of a sketch are listed, as many as make two similar sketches
        meet in one of them; the sketch of the union then estimates the similarity.
-       Links are kept as a forest, never as all pairs of a group.
+       Links are kept as a forest, never as all pairs of a group. Of pairs
+       right at ``percent``, one in ten million may not be proposed, down to 40
+       percent; below that the loss grows.
     3. Inside each connected group of proposals the full sets are compared
        exactly. A task holds at most two blocks of documents; larger groups
        are compared block by block.
@@ -182,12 +196,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     ``doc_id`` reachable over links) and ``kept``. A null or blank text has no
     shingles and no links; an empty table gives an empty result.
     """
+    least = least_shared(percent)
     sketches = shingle_sketches(docs, words).checkpoint()
     sets = sketches.where("n_shingles > 0").groupBy("set_hash", "n_shingles", "sketch").agg(F.min("doc_id").alias("doc_id"))
     postings = sets.select("doc_id", F.explode("sketch").alias("value"))
     frequent = postings.groupBy("value").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     size = F.least(F.col("n_shingles"), F.lit(SKETCH))
-    listed = F.when(F.col("n_shingles") < SKETCH, size - F.ceil(size * percent / 100) + 1).otherwise(SKETCH - LEAST_SHARED + 1)
+    listed = F.when(F.col("n_shingles") < SKETCH, size - F.ceil(size * percent / 100) + 1).otherwise(SKETCH - least + 1)
     rarest = (
         postings.join(frequent, "value")
         .groupBy("doc_id")
@@ -199,7 +214,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         .select("doc_id", "sketch", F.col("s.value").alias("value"))
     )
     proposed = (
-        rarest.repartition("value").sortWithinPartitions("value").mapInPandas(_links_of_lists, "a long, b long").where("a <> b")
+        rarest.repartition("value").sortWithinPartitions("value").mapInPandas(partial(_links_of_lists, least=least), "a long, b long").where("a <> b")
     )
     groups = connected_components(proposed)
 

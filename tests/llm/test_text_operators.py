@@ -89,6 +89,18 @@ def test_near_duplicates(docs, nothing, texts, words):
     assert near_dedup.near_duplicates(nothing, words).collect() == []
 
 
+def test_pairs_far_below_the_usual_similarity_are_linked_too(spark):
+    """Made-up pairs that share a little over half of their words, each pair with words of its own."""
+    rows = []
+    for i in range(300):
+        own = lambda side: " ".join(f"{side}{i}x{k}" for k in range(24))
+        both = " ".join(f"s{i}x{k}" for k in range(50))
+        rows += [(2 * i, f"{both} {own('a')}"), (2 * i + 1, f"{both} {own('b')}")]
+    found = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), words=1, percent=50)
+    assert {(r.doc_id, r.component_id) for r in found.collect()} == {(i, i - i % 2) for i in range(600)}
+    assert near_dedup.least_shared(80) == 12 and near_dedup.least_shared(1) == 1
+
+
 def test_blocks_of_a_large_group_link_as_one(docs, monkeypatch):
     whole = {tuple(r) for r in near_dedup.near_duplicates(docs, 2).collect()}
     monkeypatch.setattr(near_dedup, "BLOCK", 4)
@@ -99,7 +111,7 @@ def test_all_rows_of_a_very_long_list_are_linked(monkeypatch):
     monkeypatch.setattr(near_dedup, "BLOCK", 4)
     rows = lambda value, ids: pd.DataFrame({"value": value, "doc_id": ids, "sketch": [[1000 * i + k for k in range(32)] for i in ids]})
     batches = [rows(1, range(20)), rows(1, range(20, 23)), rows(1, range(23, 24)), pd.concat([rows(1, range(24, 26)), rows(2, range(30, 32))])]
-    found = pd.concat(near_dedup._links_of_lists(iter(batches)))
+    found = pd.concat(near_dedup._links_of_lists(iter(batches), 12))
     assert set(found["a"]) == {0} and set(found["b"]) == set(range(1, 26))
 
 

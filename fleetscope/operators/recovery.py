@@ -8,7 +8,7 @@ down to the sets after each database's full backup; only those are ordered.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -153,3 +153,126 @@ def restore_plan(sets: DataFrame, bases: DataFrame, target: datetime) -> DataFra
         "backup_finish_date",
         F.when(late, moment(target)).alias("stop_at"),
     )
+
+
+def _span_starts(sets: DataFrame, keys: list[str], at: str) -> DataFrame:
+    """Which set is the best one from when on: one row per ``keys`` and time at which a set arrives, with the ``until`` of that row.
+
+    The best of the sets that arrived so far has the greatest last_lsn; ties go
+    to the least first_lsn, then id.
+    """
+    by_time = Window.partitionBy(*keys).orderBy(at)
+    down = [(-F.col(c)).alias(f"{c}_down") for c in ("first_lsn", "backup_set_id")]
+    best = F.max(F.struct("last_lsn", *down, "backup_set_id", "checkpoint_lsn"))
+    arrivals = sets.groupBy(*keys, at).agg(best.alias("_arrived"))
+    return arrivals.withColumn("best", F.max("_arrived").over(by_time)).withColumn("until", F.lead(at).over(by_time)).drop("_arrived")
+
+
+def restore_spans(sets: DataFrame, since: datetime, until: datetime) -> DataFrame:
+    """From which backups a restore starts, for every moment from ``since`` to ``until``, both included.
+
+    One row per database and stretch of time in which neither the full backup
+    nor the differential on top of it changes: ``full_id``, ``top_id`` (the
+    differential, or the full backup again), ``from_lsn`` (where the logs take
+    over) and ``last_target``, the stretch's last moment.
+    """
+    start, end = moment(since), moment(until)
+    instant = F.expr("INTERVAL '0.000001' SECOND")
+    in_time = sets.filter(F.col("backup_finish_date") <= end)
+
+    spans = _span_starts(in_time.filter(F.col("type") == "D"), DATABASE, "backup_finish_date")
+    fulls = spans.groupBy(*DATABASE, F.col("best.backup_set_id").alias("full_id")).agg(
+        F.min("backup_finish_date").alias("_from"),
+        F.max(F.coalesce(F.col("until") - instant, end)).alias("_last"),
+        F.first("best").alias("_full"),
+    )
+    fulls = fulls.filter(F.col("_last") >= start).withColumn("_from", F.greatest("_from", start))
+
+    # The full backup itself stands for "no differential yet": every fitting differential has a greater last_lsn.
+    itself = fulls.select(
+        *DATABASE, "full_id", "_last", F.col("_from").alias("_at"), F.col("full_id").alias("backup_set_id"),
+        F.col("_full.last_lsn").alias("last_lsn"), (-F.col("_full.first_lsn_down")).alias("first_lsn"), F.col("_full.checkpoint_lsn").alias("checkpoint_lsn"),
+    )
+    fitting = (
+        in_time.filter(F.col("type") == "I")
+        .select(*DATABASE, "backup_set_id", "backup_finish_date", "first_lsn", "last_lsn", F.col("differential_base_lsn").alias("checkpoint_lsn"))
+        .join(fulls.withColumn("checkpoint_lsn", F.col("_full.checkpoint_lsn")), [*DATABASE, "checkpoint_lsn"])
+        .filter((F.col("last_lsn") > F.col("_full.last_lsn")) & (F.col("backup_finish_date") <= F.col("_last")))
+        .withColumn("_at", F.greatest("_from", "backup_finish_date"))
+    )
+    tops = _span_starts(itself.unionByName(fitting.select(itself.columns)), [*DATABASE, "full_id", "_last"], "_at")
+    return tops.select(
+        *DATABASE,
+        "full_id",
+        F.col("best.backup_set_id").alias("top_id"),
+        F.col("best.last_lsn").alias("from_lsn"),
+        F.coalesce(F.col("until") - instant, "_last").alias("last_target"),
+    )
+
+
+def needed_logs(sets: DataFrame, spans: DataFrame) -> DataFrame:
+    """Ids of the log backups that a restore to some moment of ``spans`` takes.
+
+    Within a stretch a later target takes all logs that an earlier one takes,
+    so only its last moment is looked at. A log can follow only if the log
+    before it finished by then, which leaves few pairs of stretch and log.
+    """
+    order = Window.partitionBy(*DATABASE).orderBy("last_lsn")
+    logs = (
+        _log_backups(sets)
+        .groupBy(*DATABASE, "last_lsn")
+        .agg(F.min(F.struct("first_lsn", "backup_set_id", "backup_finish_date")).alias("l"))
+        .select(*DATABASE, "last_lsn", "l.*")
+        .withColumn("_before", F.lag("last_lsn").over(order))
+        .withColumn("_before_finish", F.lag("backup_finish_date").over(order))
+    )
+    starts = spans.groupBy(*DATABASE, "from_lsn").agg(F.max("last_target").alias("last_target"))
+    first = F.col("_before").isNull() | (F.col("_before") <= F.col("from_lsn"))
+    # Each log that may follow is counted; a chain holds as long as none was left out and none starts too late.
+    place = Window.partitionBy(*DATABASE).orderBy("last_lsn")
+    pairs = (
+        logs.withColumn("_place", F.row_number().over(place))
+        .join(starts, DATABASE)
+        .filter((F.col("last_lsn") > F.col("from_lsn")) & (first | (F.col("_before_finish") <= F.col("last_target"))))
+        .withColumn("_gap", F.col("first_lsn") > F.when(first, F.col("from_lsn")).otherwise(F.col("_before")))
+    )
+    chain = Window.partitionBy(*DATABASE, "from_lsn").orderBy("last_lsn")
+    unbroken = ~F.max("_gap").over(chain) & (F.col("_place") - F.min("_place").over(chain) + 1 == F.row_number().over(chain))
+    return pairs.select("backup_set_id", unbroken.alias("_needed")).filter("_needed").select("backup_set_id").distinct()
+
+
+def backup_retention_plan(history: DataFrame, lsns: DataFrame, sets: DataFrame, as_of: datetime, days: int) -> DataFrame:
+    """Which backup sets are needed to restore to any moment of the last ``days`` days, and which can be deleted.
+
+    ``sets`` are the positioned sets of the same history. Sets that no restore
+    can use (unfinished, or without a log position) are listed, but never
+    called deletable; neither is anything of a database whose oldest usable
+    full backup is younger than the period.
+    """
+    cutoff = as_of - timedelta(days=days)
+    spans = restore_spans(sets, cutoff, as_of)
+    own_fulls = sets.filter((F.col("type") == "D") & ~F.col("is_copy_only") & (F.col("backup_finish_date") <= moment(as_of)))
+    newest = own_fulls.groupBy(*DATABASE).agg(_greatest(F.lit(True)).alias("full")).select(F.col("full.backup_set_id"))
+    based = spans.select(F.explode(F.array("full_id", "top_id")).alias("backup_set_id"))
+    needed = based.unionByName(newest).unionByName(needed_logs(sets, spans)).distinct()
+
+    usable = distinct_backup_sets(lsns).select("backup_set_id", F.lit(True).alias("_positioned"))
+    old_full = (F.col("type") == "D") & (F.col("backup_finish_date") <= moment(cutoff))
+    covered = sets.filter(old_full).select(*DATABASE).distinct().withColumn("_covered", F.lit(True))
+    listed = distinct_backup_sets(history.filter(F.col("type").isin("D", "I", "L"))).withColumn("database_key", name_key("database_name"))
+    flagged = (
+        listed.join(usable, "backup_set_id", "left")
+        .join(needed.withColumn("_needed", F.lit(True)), "backup_set_id", "left")
+        .join(covered, DATABASE, "left")
+    )
+    is_needed = F.col("_needed").isNotNull()
+    expired = F.coalesce(F.col("backup_finish_date") < moment(cutoff), F.lit(False))
+    return flagged.select(
+        "backup_set_id",
+        *DATABASE,
+        "type",
+        "backup_finish_date",
+        "backup_size",
+        is_needed.alias("needed"),
+        (~is_needed & expired & F.col("_positioned").isNotNull() & F.col("_covered").isNotNull()).alias("deletable"),
+    )

@@ -6,6 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetscope import DEFAULT_AS_OF
 from fleetscope.operators import recovery as ops
 from fleetscope.session import job_folder
 from fleetscope.sinks import overwrite_table, read_written
@@ -112,3 +113,20 @@ def restore_plan(spark: SparkSession, root: str, target: datetime = DEFAULT_TARG
     plan = ops.restore_plan(sets, bases, target)
     overwrite_table(plan, f"{base}/plan")
     return read_written(spark, f"{base}/plan", plan.schema)
+
+
+def backup_retention_plan(
+    spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF, days: int = 10, folder: str | None = None
+) -> DataFrame:
+    """Write and return the clean-up plan of all backup sets.
+
+    A set is deletable once no restore to any moment of the last ``days`` days
+    takes it. A rerun replaces the plan.
+    """
+    base = folder or job_folder(spark, "backup_retention_plan")
+    history, lsns = read_table(spark, root, "backup_history"), read_table(spark, root, "backup_lsns")
+    sets = ops.positioned_sets(history, lsns)
+    overwrite_table(sets, f"{base}/sets")
+    plan = ops.backup_retention_plan(history, lsns, read_written(spark, f"{base}/sets", sets.schema), as_of, days)
+    overwrite_table(plan, f"{base}/plan")
+    return read_written(spark, f"{base}/plan", plan.schema)

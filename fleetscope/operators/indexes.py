@@ -230,16 +230,25 @@ def index_report(catalog: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     )
 
 
+def _partition_total(field: str) -> Column:
+    """Sum of a counter over all partitions of an index."""
+    return F.aggregate("partitions", F.lit(0).cast("long"), lambda acc, p: acc + F.coalesce(p[field], F.lit(0).cast("long")))
+
+
+def _is_optional() -> Column:
+    """Indexes that only serve reads: no heap, no clustered index, nothing that keeps values unique."""
+    return (F.col("index_id") > 1) & ~F.col("is_unique") & ~F.col("is_primary_key")
+
+
+def _is_unread() -> Column:
+    """No read since the server last started."""
+    reads = F.col("usage.user_seeks") + F.col("usage.user_scans") + F.col("usage.user_lookups")
+    return F.col("usage").isNull() | (reads == 0)
+
+
 def unused_indexes(catalog: DataFrame) -> DataFrame:
     """Nonclustered, non-unique indexes that are maintained but never read, with their size."""
-    reads = F.col("usage.user_seeks") + F.col("usage.user_scans") + F.col("usage.user_lookups")
-    candidates = _user_tables(catalog).filter(
-        (F.col("index_id") > 1)
-        & ~F.col("is_unique")
-        & ~F.col("is_primary_key")
-        & (F.col("usage").isNull() | (reads == 0))
-    )
-    return candidates.select(
+    return _user_tables(catalog).filter(_is_optional() & _is_unread()).select(
         "server_name",
         "database_id",
         "schema_name",
@@ -248,12 +257,8 @@ def unused_indexes(catalog: DataFrame) -> DataFrame:
         "index_id",
         "index_name",
         F.coalesce(F.col("usage.user_updates"), F.lit(0).cast("long")).alias("user_updates"),
-        F.aggregate("partitions", F.lit(0).cast("long"), lambda acc, p: acc + F.coalesce(p["rows"], F.lit(0).cast("long"))).alias(
-            "total_rows"
-        ),
-        pages_to_mb(
-            F.aggregate("partitions", F.lit(0).cast("long"), lambda acc, p: acc + F.coalesce(p["total_pages"], F.lit(0).cast("long")))
-        ).alias("size_mb"),
+        _partition_total("rows").alias("total_rows"),
+        pages_to_mb(_partition_total("total_pages")).alias("size_mb"),
     )
 
 
@@ -285,7 +290,7 @@ def filegroup_map(catalog: DataFrame) -> DataFrame:
     )
 
 
-def usage_growth(captures: DataFrame, catalog: DataFrame) -> DataFrame:
+def _growth(captures: DataFrame) -> DataFrame:
     """Reads and updates that each index gained between its captures, added up across server restarts.
 
     Counters start again from zero when a server restarts. So where any of the
@@ -301,7 +306,7 @@ def usage_growth(captures: DataFrame, catalog: DataFrame) -> DataFrame:
         (gained["user_seeks"] + gained["user_scans"] + gained["user_lookups"]).alias("_reads"),
         gained["user_updates"].alias("_updates"),
     ).withColumn("_previous", F.lag("_reads").over(order))
-    growth = intervals.groupBy(*INDEX_KEY).agg(
+    return intervals.groupBy(*INDEX_KEY).agg(
         F.count(F.lit(1)).alias("captures"),
         F.min("date_captured").alias("first_capture"),
         F.max("date_captured").alias("last_capture"),
@@ -311,6 +316,104 @@ def usage_growth(captures: DataFrame, catalog: DataFrame) -> DataFrame:
         F.max_by("_previous", "date_captured").alias("previous_reads"),
         F.max(F.when(F.col("_reads") > 0, F.col("date_captured"))).alias("last_read"),
     )
+
+
+def usage_growth(captures: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Growth of each index's usage over all captures, with the index's names where the catalog still has it."""
+    growth = _growth(captures)
     names = catalog.select(*INDEX_KEY, "schema_name", "table_name", "index_name")
     totals = [c for c in growth.columns if c not in INDEX_KEY]
     return growth.join(names, INDEX_KEY, "left").select(*INDEX_KEY, "schema_name", "table_name", "index_name", *totals)
+
+
+def _table_name() -> Column:
+    return F.concat(quote_name("schema_name"), F.lit("."), quote_name("table_name"))
+
+
+def drop_statement() -> Column:
+    """Statement that drops the index of this catalog row."""
+    return F.concat(F.lit("DROP INDEX "), quote_name("index_name"), F.lit(" ON "), _table_name())
+
+
+def create_statement() -> Column:
+    """Statement that builds the index of this catalog row again.
+
+    Column store indexes take one plain list of columns. Partitioned indexes
+    get no ``ON``: they then follow the partitions of their table.
+    """
+    every_column = F.transform("index_columns", lambda c: F.struct(c["index_column_id"].alias("o"), quote_name(c["column_name"]).alias("t")))
+    column_store = F.col("type_desc").contains("COLUMNSTORE")
+    return F.concat(
+        F.lit("CREATE "),
+        F.when(F.col("is_unique"), "UNIQUE ").otherwise(""),
+        "type_desc",
+        F.lit(" INDEX "),
+        quote_name("index_name"),
+        F.lit(" ON "),
+        _table_name(),
+        F.lit(" ("),
+        F.coalesce(F.when(column_store, _joined(every_column)).otherwise(key_columns()), F.lit("")),
+        F.lit(")"),
+        F.when(column_store | included_columns().isNull(), "").otherwise(F.concat(F.lit(" INCLUDE ("), included_columns(), F.lit(")"))),
+        F.when(F.col("is_partition_scheme"), "").otherwise(F.concat(F.lit(" ON "), quote_name("data_space_name"))),
+    )
+
+
+def _covered(remaining: DataFrame) -> DataFrame:
+    """Optional indexes of ``remaining`` that another one makes superfluous, with the name of one that stays.
+
+    An index covers another if its key begins with the other's key and it
+    holds all the other's columns. Of indexes that cover each other, those
+    that must stay do, else the one with the least id. Indexes are compared
+    within their table, where a host allows at most 999 of them.
+    """
+    table = INDEX_KEY[:-1]
+    own = remaining.select(*table, "index_id", "keys", "columns", "optional").filter("optional")
+    other = remaining.select(*table, *[F.col(c).alias(f"by_{c}") for c in ("index_id", "index_name", "keys", "columns", "optional")])
+    begins = F.slice("by_keys", 1, F.size("keys")) == F.col("keys")
+    holds = F.size(F.array_except("columns", "by_columns")) == 0
+    mutual = (F.size("keys") == F.size("by_keys")) & (F.size("columns") == F.size("by_columns"))
+    stays_first = ~F.col("by_optional") | (F.col("by_index_id") < F.col("index_id"))
+    pairs = own.join(other, table).filter((F.col("index_id") != F.col("by_index_id")) & begins & holds & (~mutual | stays_first))
+    # Whatever covers the greatest in this order would itself be greater, so the greatest always stays.
+    rank = F.struct(F.size("by_keys"), F.size("by_columns"), ~F.col("by_optional"), -F.col("by_index_id"))
+    return pairs.groupBy(*INDEX_KEY).agg(F.max_by("by_index_name", rank).alias("covered_by"))
+
+
+def index_cleanup_plan(catalog: DataFrame, captures: DataFrame) -> DataFrame:
+    """Indexes to drop, why, and the statements to drop each and to build it again.
+
+    ``unread``: no reads since the server started, nor between any two usage
+    captures. ``covered``: another index that stays does the same work.
+    """
+    read_before = _growth(captures).filter(F.col("reads") > 0).select(*INDEX_KEY, F.lit(True).alias("_read_before"))
+    column = lambda c: F.struct(c["key_ordinal"], c["column_id"], F.coalesce(c["is_descending_key"], F.lit(False)).alias("down"))
+    keys = F.transform(F.array_sort(F.transform(F.filter("index_columns", _is_key), column)), lambda k: F.struct(k["column_id"], k["down"]))
+    indexes = (
+        _user_tables(catalog)
+        .filter(F.col("index_id") > 1)
+        .join(read_before, INDEX_KEY, "left")
+        .select(
+            *INDEX_KEY,
+            "schema_name",
+            "table_name",
+            "index_name",
+            (_is_optional() & F.col("index_name").isNotNull()).alias("optional"),
+            (_is_unread() & F.col("_read_before").isNull()).alias("_unread"),
+            (F.col("type_desc") == "NONCLUSTERED").alias("_plain"),
+            keys.alias("keys"),
+            F.array_distinct(F.transform("index_columns", lambda c: c["column_id"])).alias("columns"),
+            pages_to_mb(_partition_total("total_pages")).alias("size_mb"),
+            drop_statement().alias("drop_statement"),
+            create_statement().alias("create_statement"),
+        )
+    )
+    unread = F.col("optional") & F.col("_unread")
+    covered = _covered(indexes.filter(F.col("_plain") & ~unread))
+    reason = F.when(unread, "unread").when(F.col("_is_covered"), "covered")
+    return (
+        indexes.join(covered.withColumn("_is_covered", F.lit(True)), INDEX_KEY, "left")
+        .withColumn("reason", reason)
+        .filter(F.col("reason").isNotNull())
+        .select(*INDEX_KEY, "schema_name", "table_name", "index_name", "reason", "covered_by", "size_mb", "drop_statement", "create_statement")
+    )

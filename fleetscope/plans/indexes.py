@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetscope import DEFAULT_AS_OF
 from fleetscope.operators import indexes as ops
-from fleetscope.session import run_folder
+from fleetscope.session import job_folder, run_folder
 from fleetscope.sinks import overwrite_table, read_written
 from fleetscope.sources import read_table
 
@@ -204,3 +204,62 @@ FROM growth g LEFT JOIN index_catalog c
 def index_usage_growth(spark: SparkSession, root: str) -> DataFrame:
     """Reads and updates each index gained over all its usage captures, whatever restarts came between."""
     return ops.usage_growth(read_table(spark, root, "index_usage_history"), read_table(spark, root, "index_catalog"))
+
+
+INDEX_CLEANUP_PLAN_SQL = f"""WITH {_COLUMNS},
+shapes AS (
+    SELECT server_name, database_id, object_id, index_id,
+           coalesce(list((column_id, coalesce(is_descending_key, false)) ORDER BY key_ordinal)
+                    FILTER (WHERE NOT coalesce(is_included_column, false)), []) AS ks,
+           list(DISTINCT column_id) AS cs
+    FROM cols GROUP BY ALL
+),
+unused AS ({UNUSED_INDEXES_SQL}),
+growth AS ({INDEX_USAGE_GROWTH_SQL}),
+named AS (
+    SELECT i.*, s.ks, s.cs, k.key_columns, n.included_columns,
+           NOT i.is_unique AND NOT i.is_primary_key AND i.index_name IS NOT NULL AS candidate,
+           candidate AND u.index_id IS NOT NULL AND coalesce(g.reads, 0) = 0 AS unread,
+           (SELECT round(coalesce(sum(p.total_pages), 0) * 8 / 1024.0, 2)::DECIMAL(18,2) FROM parts p
+            WHERE p.server_name = i.server_name AND p.database_id = i.database_id AND p.object_id = i.object_id AND p.index_id = i.index_id) AS size_mb,
+           '[' || replace(i.index_name, ']', ']]') || ']' AS q,
+           '[' || replace(i.schema_name, ']', ']]') || '].[' || replace(i.table_name, ']', ']]') || ']' AS t
+    FROM index_catalog i LEFT JOIN shapes s {_JOIN} LEFT JOIN keys k {_JOIN} LEFT JOIN incl n {_JOIN}
+    LEFT JOIN unused u {_JOIN} LEFT JOIN growth g {_JOIN}
+    WHERE i.object_type = 'U' AND NOT i.is_ms_shipped AND i.index_id > 1
+),
+covers AS (
+    SELECT x.server_name, x.database_id, x.object_id, x.index_id, y.index_id AS by_id, y.index_name AS by_name,
+           len(y.ks) AS by_keys, len(y.cs) AS by_columns, y.candidate AS by_candidate
+    FROM named x JOIN named y ON x.server_name = y.server_name AND x.database_id = y.database_id AND x.object_id = y.object_id
+    WHERE x.candidate AND NOT x.unread AND NOT y.unread AND x.type_desc = 'NONCLUSTERED' AND y.type_desc = 'NONCLUSTERED'
+      AND x.index_id <> y.index_id AND y.ks[1:len(x.ks)] = x.ks AND list_has_all(y.cs, x.cs)
+      AND (NOT (x.ks = y.ks AND list_has_all(x.cs, y.cs)) OR NOT y.candidate OR y.index_id < x.index_id)
+),
+best AS (
+    SELECT * FROM covers c
+    WHERE NOT EXISTS (SELECT 1 FROM covers d WHERE d.server_name = c.server_name AND d.database_id = c.database_id
+                      AND d.object_id = c.object_id AND d.index_id = c.by_id)
+    QUALIFY row_number() OVER (PARTITION BY server_name, database_id, object_id, index_id
+                               ORDER BY by_keys DESC, by_columns DESC, by_candidate, by_id) = 1
+)
+SELECT i.server_name, i.database_id, i.object_id, i.index_id, i.schema_name, i.table_name, i.index_name,
+       CASE WHEN i.unread THEN 'unread' ELSE 'covered' END AS reason, b.by_name, i.size_mb,
+       'DROP INDEX ' || i.q || ' ON ' || i.t,
+       'CREATE ' || i.type_desc || ' INDEX ' || i.q || ' ON ' || i.t || ' (' ||
+       CASE WHEN i.type_desc LIKE '%COLUMNSTORE' THEN
+            (SELECT string_agg('[' || replace(c.column_name, ']', ']]') || ']', ', ' ORDER BY c.index_column_id) FROM cols c
+             WHERE c.server_name = i.server_name AND c.database_id = i.database_id AND c.object_id = i.object_id AND c.index_id = i.index_id) || ')'
+            ELSE i.key_columns || ')' || coalesce(' INCLUDE (' || i.included_columns || ')', '') END ||
+       CASE WHEN i.is_partition_scheme THEN '' ELSE ' ON [' || i.data_space_name || ']' END
+FROM named i LEFT JOIN best b {_JOIN}
+WHERE i.unread OR b.index_id IS NOT NULL
+"""
+
+
+def index_cleanup_plan(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Write and return the script of indexes to drop, with what builds each again. A rerun replaces it."""
+    plan = ops.index_cleanup_plan(_catalog(spark, root), read_table(spark, root, "index_usage_history"))
+    path = f"{folder or job_folder(spark, 'index_cleanup_plan')}/script"
+    overwrite_table(plan, path)
+    return read_written(spark, path, plan.schema)

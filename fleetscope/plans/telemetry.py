@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from fleetscope import DEFAULT_AS_OF
 from fleetscope.operators import compliance
 from fleetscope.operators import errorlog as elog
+from fleetscope.operators import messages
 from fleetscope.operators import security as sec
 from fleetscope.operators import telemetry as ops
-from fleetscope.session import run_folder
+from fleetscope.session import job_folder, run_folder
 from fleetscope.sinks import overwrite_table, read_written, time_clustered
 from fleetscope.sources import read_table
 
@@ -114,6 +119,26 @@ def errorlog_failed_logins(spark: SparkSession, root: str) -> DataFrame:
     return elog.errorlog_failed_logins(elog.parse_lines(read_table(spark, root, "errorlog_lines")))
 
 
+def errorlog_message_kinds(
+    spark: SparkSession, root: str, last_day: date | None = None, recent_days: int = 7, folder: str | None = None
+) -> DataFrame:
+    """Kinds of error-log messages that are new or suddenly frequent in the week up to ``last_day``.
+
+    ``last_day`` defaults to the last day in the logs. The learned kinds are
+    kept in the table ``kinds``, one row per message pattern.
+    """
+    base = folder or job_folder(spark, "errorlog_message_kinds")
+    daily = messages.daily_patterns(elog.parse_lines(read_table(spark, root, "errorlog_lines")))
+    overwrite_table(daily, f"{base}/daily")
+    daily = read_written(spark, f"{base}/daily", daily.schema)
+    kinds = messages.message_kinds(daily)
+    overwrite_table(kinds, f"{base}/kinds")
+    kinds = read_written(spark, f"{base}/kinds", kinds.schema)
+    first, last = daily.agg(F.min("log_day"), F.max("log_day")).first()
+    last = last_day or last or DEFAULT_AS_OF.date()
+    return messages.unusual_kinds(daily, kinds, first or last, last, recent_days)
+
+
 def security_event_log(spark: SparkSession, root: str) -> DataFrame:
     """Security audit log from DDL events."""
     return sec.security_event_log(read_table(spark, root, "ddl_events"))

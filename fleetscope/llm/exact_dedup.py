@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,32 +19,36 @@ def exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", s
 
     Equal texts are combined in three steps, each of which compares whole
     texts and not only digests: inside every input task (partial aggregation),
-    per digest and salt, and across the salts of a digest. So no task sees
-    more than a salt's share of the rows of a very frequent text, and the last
-    step sees one row per salt.
+    per digest and salt, and across the salts of a digest. The last step sees
+    one row per salt, without the keys that it stands for; its result then goes
+    back to each salt's keys. So no task sees more than a salt's share of the
+    rows of a very frequent text.
 
     Returns one row per input row: ``key``, ``keep_id`` (smallest key of the
     group), ``group_size``, ``kept`` and ``text_sha256`` of the normalised
     text. Null and empty texts are equal; an empty table gives an empty result;
-    other columns are ignored. ``salts`` defaults to the shuffle partitions.
+    other columns are ignored. Rows without a key count too, and are kept only
+    where no row of their group has one. ``salts`` defaults to the shuffle
+    partitions.
     """
     spark = docs.sparkSession
     salts = salts or int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.col(key).alias("_id"), normalised(F.col(text)).alias("_text")).select(
         "_id", "_text", F.sha2("_text", 256).alias("_digest"), F.pmod(F.xxhash64("_id"), F.lit(salts)).alias("_salt")
     )
-    salted = rows.groupBy("_digest", "_text", "_salt").agg(
-        F.min("_id").alias("_least"), F.count(F.lit(1)).alias("_rows"), F.collect_list("_id").alias("_ids")
-    )
-    group = Window.partitionBy("_digest", "_text")
-    combined = salted.select(
-        "_ids",
-        F.min("_least").over(group).alias("keep_id"),
-        F.sum("_rows").over(group).alias("group_size"),
-        F.col("_digest").alias("text_sha256"),
+    # Both uses below need the same columns of this step, so Spark shuffles the texts for it once.
+    salted = rows.groupBy("_digest", "_text", "_salt").agg(F.min("_id").alias("_least"), F.collect_list(F.struct("_id")).alias("_ids"))
+    groups = (
+        salted.select("_digest", "_text", "_salt", "_least", F.size("_ids").cast("long").alias("_rows"))
+        .groupBy("_digest", "_text")
+        .agg(F.min("_least").alias("keep_id"), F.sum("_rows").alias("group_size"), F.collect_list(F.struct("_salt", "_least")).alias("_parts"))
+        .select("keep_id", "group_size", F.col("_digest").alias("text_sha256"), F.inline("_parts").alias("_part_salt", "_part_least"))
     )
-    return combined.select(F.explode("_ids").alias(key), "keep_id", "group_size", "text_sha256").select(
-        key, "keep_id", "group_size", (F.col(key) == F.col("keep_id")).alias("kept"), "text_sha256"
+    # Null-safe throughout: plain equality would add a filter to one of the two uses only.
+    same_part = reduce(and_, [F.col(a).eqNullSafe(F.col(b)) for a, b in (("_digest", "text_sha256"), ("_salt", "_part_salt"), ("_least", "_part_least"))])
+    members = salted.select("_digest", "_salt", "_least", "_ids").join(groups, same_part)
+    return members.select(F.inline("_ids").alias(key), "keep_id", "group_size", "text_sha256").select(
+        key, "keep_id", "group_size", F.col(key).eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"
     )
 
 

@@ -69,6 +69,20 @@ def test_exact_duplicates(docs, nothing, texts):
     assert exact_dedup.exact_duplicates(nothing).collect() == []
 
 
+def test_exact_duplicates_without_keys(spark):
+    rows = [(None, "a"), (7, "a"), (7, "a"), (9, "a"), (None, "b"), (None, None), (3, "")]
+    found = exact_dedup.exact_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), salts=3).drop("text_sha256").collect()
+    expected = [(None, 7, 4, False), (7, 7, 4, True), (7, 7, 4, True), (9, 7, 4, False), (None, None, 1, True), (None, 3, 2, False), (3, 3, 2, True)]
+    assert sorted(map(tuple, found), key=repr) == sorted(expected, key=repr)
+
+
+def test_exact_duplicates_shuffle_texts_once_per_step(docs):
+    found = exact_dedup.exact_duplicates(docs)
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.count("ReusedExchange") == 1
+
+
 @pytest.mark.parametrize("words", [2, 5])
 def test_near_duplicates(docs, nothing, texts, words):
     sets = {}

@@ -9,6 +9,8 @@ work is split into time buckets whose summaries are combined afterwards.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -144,16 +146,20 @@ def audit_activity_daily(events: DataFrame) -> DataFrame:
 def audit_distinct_principals_approx(events: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per server and day: HyperLogLog estimate of distinct principals and the exact event count.
 
-    Repeated records are dropped first, so that each task then keeps one
-    sketch per server and day, not one per event.
+    ``rsd`` is the estimate's relative standard error, at most. Server-days are
+    many and most have few principals, so the sketches are ones that grow with
+    what they hold; at a fixed size, a task's memory would grow with the fleet.
     """
+    lg_k = max(4, math.ceil(2 * math.log2(1.04 / rsd)))
     rows = distinct_events(
         events.filter(F.col("event_time").isNotNull() & F.col("principal_name").isNotNull()).select(
             "event_id", "server_name", "event_time", "principal_name"
         )
     )
+    # names are hashed first, since sketches leave out empty strings
+    sketch = F.hll_sketch_agg(F.xxhash64("principal_name"), lg_k)
     return rows.groupBy("server_name", F.to_date("event_time").alias("event_day")).agg(
-        F.approx_count_distinct("principal_name", rsd).alias("principals_estimate"),
+        F.hll_sketch_estimate(sketch).alias("principals_estimate"),
         F.count(F.lit(1)).alias("events"),
     )
 

@@ -32,6 +32,41 @@ def test_distinct_principals_within_tolerance(spark, data_root, folder):
             assert abs(row.principals_estimate - principals) <= 0.05 * principals
 
 
+def _peak_memory(plan) -> int:
+    """Most bytes that one operator of an executed plan reports to have held."""
+    inner = {"AdaptiveSparkPlan": "executedPlan", "ResultQueryStage": "plan", "ShuffleQueryStage": "plan"}.get(plan.nodeName())
+    if inner:
+        return _peak_memory(getattr(plan, inner)())
+    held = plan.metrics().get("peakMemory")
+    below = [_peak_memory(plan.children().apply(i)) for i in range(plan.children().size())]
+    return max([held.get().value() if held.isDefined() else 0, *below])
+
+
+def test_distinct_principals_hold_no_more_memory_for_more_server_days(spark):
+    def peak(servers: int, days: int) -> int:
+        events = spark.range(20_000).repartition(4).select(
+            F.col("id").alias("event_id"),
+            F.concat(F.lit("db"), F.col("id") % servers).alias("server_name"),
+            F.expr(f"timestamp'2026-01-01 00:00:00' + make_dt_interval(cast(id div {servers} % {days} as int))").alias("event_time"),
+            F.concat(F.lit("login"), F.col("id") % 7).alias("principal_name"),
+        )
+        found = audit.audit_distinct_principals_approx(events)
+        assert len(found.collect()) == servers * days
+        return _peak_memory(found._jdf.queryExecution().executedPlan())
+
+    few = peak(2, 5)
+    assert 0 < peak(1_000, 20) < 2 * few
+
+
+def test_distinct_principals_count_an_empty_name(spark):
+    rows = [(1, "db1", ""), (2, "db1", "sa"), (3, "db1", "sa"), (4, "db2", ""), (4, "db2", ""), (5, "db3", None)]
+    events = spark.createDataFrame(rows, "event_id long, server_name string, principal_name string").withColumn(
+        "event_time", F.lit("2026-01-01 12:00:00").cast("timestamp")
+    )
+    found = audit.audit_distinct_principals_approx(events).collect()
+    assert {(r.server_name, r.principals_estimate, r.events) for r in found} == {("db1", 2, 3), ("db2", 1, 1)}
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
 def test_top_principals_within_tolerance(spark, data_root, folder):
     root = os.path.join(data_root, folder)

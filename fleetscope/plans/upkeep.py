@@ -32,8 +32,9 @@ def table_upkeep(tables: dict[str, DayTable], as_of=DEFAULT_AS_OF, quiet_days: i
     """
     reports = []
     for name, table in tables.items():
-        before = table.contents().select("day", F.col("n_rows").alias("rows_before")).checkpoint()
-        table.compact(as_of, quiet_days)
+        now = table.snapshot()
+        table.compact(as_of, quiet_days, now)
+        before = table.spark.createDataFrame([*now.n_rows.items()], "day date, rows_before long")
         closed = F.col("day") < F.lit((as_of - timedelta(days=quiet_days)).date())
         reports.append(
             before.join(table.contents(), "day").select(

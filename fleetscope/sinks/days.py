@@ -21,6 +21,7 @@ from fleetscope.sinks.tables import current_version, next_version, overwrite_tab
 
 UPKEEP = "upkeep"
 FILE_BYTES = 100 * 1_000_000
+VERSION_SCHEMA = "day date, version int, merged map<string,long>"
 
 
 @dataclass(frozen=True)
@@ -31,6 +32,20 @@ class _Day:
     merged: dict[str, int]
 
 
+@dataclass(frozen=True)
+class Snapshot:
+    """What readers see at one moment: the rows, and per day their number, the bytes of their files and what is new.
+
+    ``appended`` has each writer's last batch that is not yet part of a
+    rewrite. Rows without a day are in ``rows`` only.
+    """
+
+    rows: DataFrame
+    n_rows: dict[date, int]
+    n_bytes: dict[date, int]
+    appended: dict[date, dict[str, int]]
+
+
 @dataclass
 class DayTable:
     """A table at ``path`` whose rows belong to days, given by the date column ``day`` of ``schema``.
@@ -49,17 +64,22 @@ class DayTable:
     def _folder(self, writer: str, batch: int) -> str:
         return f"{self.path}/data/writer={writer}/batch={batch}"
 
-    def _glob(self, pattern: str) -> list[str]:
-        """``<writer>/<batch>`` of every folder of appends that matches."""
+    def _found(self, pattern: str) -> list[list[str]]:
+        """Writer, ``batch=<n>`` and what follows of every path of the data that matches."""
         found = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/data/{pattern}")
         statuses = found.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(found) or []
-        parts = [s.getPath().toString().split("/data/writer=")[-1].split("/") for s in statuses]
-        return [f"{p[0]}/{p[1].removeprefix('batch=')}" for p in parts]
+        return [s.getPath().toString().split("/data/writer=")[-1].split("/") for s in statuses]
+
+    def _glob(self, pattern: str) -> list[str]:
+        """``<writer>/<batch>`` of every folder of appends that matches."""
+        return [f"{p[0]}/{p[1].removeprefix('batch=')}" for p in self._found(pattern)]
 
     def _days(self) -> dict[date, _Day]:
         """The current version: one entry for each day that was ever rewritten."""
         version = current_version(self.spark, f"{self.path}/versions")
-        return {r.day: _Day(r.version, r.merged) for r in self.spark.read.parquet(version).collect()} if version else {}
+        if not version:
+            return {}
+        return {r.day: _Day(r.version, r.merged) for r in self.spark.read.schema(VERSION_SCHEMA).parquet(version).collect()}
 
     def _stored(self) -> DataFrame:
         """All completely written rows, also replaced ones, with their ``writer`` and ``batch``."""
@@ -87,14 +107,37 @@ class DayTable:
         """The table's rows; a filter on the day column reads only those days."""
         return self._stored().where(self._current(self._days())).select(*self.schema.names)
 
-    def contents(self, stored: DataFrame | None = None) -> DataFrame:
+    def _files(self, seen: DataFrame) -> DataFrame:
+        """``day``, ``writer``, ``batch``, ``n_rows`` and ``n_bytes`` of each file that these stored rows come from."""
+        size = F.col("_metadata.file_size").alias("n_bytes")
+        files = seen.groupBy(F.col(self.day).alias("day"), "writer", "batch", F.col("_metadata.file_path"), size)
+        return files.agg(F.count(F.lit(1)).alias("n_rows"))
+
+    def contents(self) -> DataFrame:
         """``day``, ``n_rows``, ``n_files`` and ``n_bytes`` of each day as readers see it."""
         if not self._glob("writer=*/batch=*"):
             return self.spark.createDataFrame([], "day date, n_rows long, n_files long, n_bytes long")
-        stored = self._stored() if stored is None else stored
-        size = F.col("_metadata.file_size").alias("size")
-        files = stored.where(self._current(self._days())).groupBy(F.col(self.day).alias("day"), F.col("_metadata.file_path"), size).count()
-        return files.groupBy("day").agg(F.sum("count").alias("n_rows"), F.count(F.lit(1)).alias("n_files"), F.sum("size").alias("n_bytes"))
+        files = self._files(self._stored().where(self._current(self._days())))
+        return files.groupBy("day").agg(
+            F.sum("n_rows").alias("n_rows"), F.count(F.lit(1)).alias("n_files"), F.sum("n_bytes").alias("n_bytes")
+        )
+
+    def snapshot(self) -> Snapshot:
+        """The table as it is now, for steps that must agree on it: its files are listed and counted once.
+
+        Appends that arrive later stay out of it.
+        """
+        now = Snapshot(self._stored().where(self._current(self._days())), {}, {}, {})
+        if not self._glob("writer=*/batch=*"):
+            return now
+        held = self._files(now.rows).where(F.col("day").isNotNull()).groupBy("day", "writer")
+        sums = held.agg(F.sum("n_rows").alias("n_rows"), F.sum("n_bytes").alias("n_bytes"), F.max("batch").alias("last"))
+        for r in sums.collect():
+            now.n_rows[r.day] = now.n_rows.get(r.day, 0) + r.n_rows
+            now.n_bytes[r.day] = now.n_bytes.get(r.day, 0) + r.n_bytes
+            if r.writer != UPKEEP:
+                now.appended.setdefault(r.day, {})[r.writer] = r.last
+        return now
 
     def holds(self, writer: str, batch: int) -> bool:
         """Whether this append was written to the end before."""
@@ -115,17 +158,21 @@ class DayTable:
         done = [int(x.split("/")[1]) for x in self._glob(f"writer={writer}/batch=*/_SUCCESS")]
         self.append(rows, writer, max(done, default=-1) + 1)
 
-    def rewrite(self, days: list[date], rows: DataFrame, merged: dict[date, dict[str, int]], stored: DataFrame | None = None) -> None:
+    def rewrite(
+        self, days: list[date], rows: DataFrame, merged: dict[date, dict[str, int]], n_bytes: dict[date, int] | None = None
+    ) -> None:
         """Publish ``rows`` as the new content of ``days``, in place of the appends named in ``merged``.
 
         A stop before the list of days is in place leaves the old state, and
         the next run writes the same folder again. A day gets at most one
-        file for every started 100 MB that it had.
+        file for every started 100 MB that it had (``n_bytes``, looked up if
+        not given).
         """
         version_path = next_version(self.spark, f"{self.path}/versions")
         version = int(version_path.rsplit("-", 1)[1])
-        sizes = self.contents(stored).where(F.col("day").isin(days)).select("day", F.ceil(F.col("n_bytes") / FILE_BYTES).cast("int").alias("n"))
-        files = {r.day: r.n for r in sizes.collect()}
+        if n_bytes is None:
+            n_bytes = {r.day: r.n_bytes for r in self.contents().where(F.col("day").isin(days)).collect()}
+        files = {d: -(-n_bytes[d] // FILE_BYTES) for d in days if d in n_bytes}
         if files:
             share = F.create_map(*[F.lit(x) for d, n in files.items() for x in (d.isoformat(), max(1, n))])[F.col(self.day).cast("string")]
             part = F.pmod(F.xxhash64(*self.keys), F.coalesce(share, F.lit(1)))
@@ -136,40 +183,43 @@ class DayTable:
         for d in days:
             known[d] = _Day(version, {**(known[d].merged if d in known else {}), **merged.get(d, {})})
         listed = [(d, own.version, own.merged) for d, own in known.items()]
-        overwrite_table(self.spark.createDataFrame(listed, "day date, version int, merged map<string,long>").coalesce(1), version_path)
+        overwrite_table(self.spark.createDataFrame(listed, VERSION_SCHEMA).coalesce(1), version_path)
 
-    def appended(self, days: Column, stored: DataFrame | None = None) -> dict[date, dict[str, int]]:
+    def appended(self, days: Column) -> dict[date, dict[str, int]]:
         """Per day, each writer's last batch that is not yet part of a rewrite."""
-        stored = self._stored() if stored is None else stored
-        new = stored.where(self._current(self._days()) & (F.col("writer") != UPKEEP) & days)
+        new = self._stored().where(self._current(self._days()) & (F.col("writer") != UPKEEP) & days)
         found: dict[date, dict[str, int]] = {}
         for r in new.groupBy(self.day, "writer").agg(F.max("batch").alias("last")).collect():
             found.setdefault(r[0], {})[r.writer] = r.last
         return found
 
-    def compact(self, as_of: datetime, quiet_days: int = 3) -> None:
+    def compact(self, as_of: datetime, quiet_days: int = 3, now: Snapshot | None = None) -> None:
         """Rewrite closed days that got rows: few files, one row per record.
 
         A day is closed when it ended ``quiet_days`` before ``as_of``. Rows
-        that arrive later are merged by the next run.
+        that arrive later than ``now``, a snapshot taken before if not given,
+        are merged by the next run.
         """
         first_open = (as_of - timedelta(days=quiet_days)).date()
-        stored = self._stored()  # one list of files for all steps, so appends that arrive meanwhile stay out
-        pending = self.appended(F.col(self.day) < F.lit(first_open), stored)
+        now = now or self.snapshot()
+        pending = {d: last for d, last in now.appended.items() if d < first_open}
         if pending:
-            rows = stored.where(F.col(self.day).isin(list(pending)) & self._current(self._days()))
-            self.rewrite(list(pending), rows.dropDuplicates(self.keys), pending, stored)
+            rows = now.rows.where(F.col(self.day).isin(list(pending)))
+            self.rewrite(list(pending), rows.dropDuplicates(self.keys), pending, now.n_bytes)
 
     def remove_replaced(self) -> list[str]:
         """Remove files that the current version no longer reads; call it when no earlier reader is left.
 
         Only folders that this object wrote are removed. Those of other runs
-        are returned, for whoever looks after the storage.
+        are returned, for whoever looks after the storage. Folder names tell
+        which those are, so no file is opened.
         """
-        old = self._stored().where(~self._current(self._days())).select("writer", "batch", F.col(self.day).cast("string").alias("d")).distinct()
+        written = set(self._glob("writer=*/batch=*/_SUCCESS"))
+        folders = [(w, int(b.removeprefix("batch=")), d.split("=")[1]) for w, b, d in self._found(f"writer=*/batch=*/{self.day}=[0-9]*")]
+        listed = self.spark.createDataFrame([x for x in folders if f"{x[0]}/{x[1]}" in written], f"writer string, batch long, {self.day} string")
         hadoop, left = self.spark._jvm.org.apache.hadoop.fs, []
-        for r in old.toLocalIterator():
-            folder = f"{self._folder(r.writer, r.batch)}/{self.day}={r.d}"
+        for r in listed.where(~self._current(self._days())).collect():
+            folder = f"{self._folder(r.writer, r.batch)}/{self.day}={r[2]}"
             if f"{r.writer}/{r.batch}" in self._made:
                 at = hadoop.Path(folder)
                 at.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(at, True)

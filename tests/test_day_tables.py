@@ -105,3 +105,46 @@ def test_a_large_day_keeps_several_files(spark, table, monkeypatch):
     table.compact(AS_OF)
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     assert 1 < table.contents().first().n_files <= -(-size // 2000) and _ids(table) == list(range(0, 900, 3))
+
+
+def test_upkeep_lists_the_files_once_before_and_once_after(table, monkeypatch):
+    for batch in range(3):
+        _append(table, batch, range(9))
+    stored, calls = DayTable._stored, []
+    monkeypatch.setattr(DayTable, "_stored", lambda self: calls.append(self) or stored(self))
+    assert table_upkeep({"t": table}, AS_OF).count() == 3 and len(calls) == 2
+    assert table.remove_replaced() == [] and len(calls) == 2
+    monkeypatch.undo()
+    assert _ids(table) == sorted([*range(9)] + [2, 5, 8] * 2)
+
+
+def test_rows_without_a_day_or_an_id_are_kept(spark, table):
+    rows = [(1, "a", None), (1, "a", None), (None, "b", DAYS[0]), (None, "b", DAYS[0]), (2, None, DAYS[0])]
+    for batch in range(2):
+        table.append(spark.createDataFrame(rows, table.schema), "stream", batch)
+    report = table_upkeep({"t": table}, AS_OF).collect()
+    assert [(r.event_day, r.rows_before, r.rows_after) for r in report] == [(DAYS[0], 6, 2)]
+    assert table.remove_replaced() == []
+    found = sorted(map(tuple, table.rows().collect()), key=str)
+    assert found == sorted([(1, "a", None)] * 4 + [(None, "b", DAYS[0]), (2, None, DAYS[0])], key=str)
+
+
+def test_removal_leaves_unfinished_appends_and_takes_stopped_rewrites(table, monkeypatch):
+    _append(table, 0, [0, 3])
+    _append(table, 1, [6])
+    os.remove(f"{table.path}/data/writer=stream/batch=1/_SUCCESS")
+    write, calls = days.overwrite_table, []
+
+    def failing(*args):
+        calls.append(args)
+        if len(calls) == 2:
+            raise RuntimeError("stopped")
+        write(*args)
+
+    monkeypatch.setattr(days, "overwrite_table", failing)
+    with pytest.raises(RuntimeError):
+        table.compact(AS_OF)
+    monkeypatch.undo()
+    assert table.remove_replaced() == [] and _ids(table) == [0, 3]
+    assert not os.path.exists(f"{table.path}/data/writer=upkeep/batch=1/day=2026-12-01")
+    assert os.path.exists(f"{table.path}/data/writer=stream/batch=1/day=2026-12-01")

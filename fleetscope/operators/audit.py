audit_rollover: read and deal out the audit trail once

Symptom: Size-based retention shuffled about twice its input, in twelve stages.
Evidence: The trail was scanned and freed of repeats twice, then shuffled by server and minute for the totals and again for the ordering; the newest segment was joined on separately, twice. On ten times sf0.1 (0.04 GB): 848,400 rows read, 83 MB of shuffle written and 102 MB read.
Fix: One shuffle by server and minute serves totals and ordering, and the newest segment comes from the same pass as the running totals. Repeats are dropped by an aggregate that Spark recognises when it is used twice. No broadcast is forced.
Effect: at 1 GB of input CPU 369 -> 208 s, shuffle 0.87 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.06 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 189 -> 159 MB; at 6 GB of input CPU 1028 -> 547 s, shuffle 5.12 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.38 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 571 -> 503 MB; with hot keys, at 1 GB of input CPU 352 -> 225 s, shuffle 0.83 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.06 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 206 -> 159 MB.

@@ -56,8 +56,13 @@ RECORD_COLUMNS = [
 
 
 def distinct_events(events: DataFrame) -> DataFrame:
-    """One row per event_id (repeated records are identical copies)."""
-    return events.dropDuplicates(["event_id"])
+    """One row per event_id (repeated records are identical copies).
+
+    This is what ``dropDuplicates`` does, written as an aggregate: Spark then
+    sees that two uses in a query are equal and shuffles what follows once.
+    """
+    others = [F.first(c).alias(c) for c in events.columns if c != "event_id"]
+    return events.groupBy("event_id").agg(*others).select(*events.columns)
 
 
 def audit_policy_filter(events: DataFrame, groups: tuple[str, ...] = AUDITED_GROUPS) -> DataFrame:
@@ -83,51 +88,43 @@ def audit_rollover(events: DataFrame, max_bytes: int = 104_857_600, max_rollover
     """Size-based retention: keep each server's current segment and the ``max_rollover`` before it.
 
     bytes_before is a running total in (event_time, event_id) order, computed
-    in two levels: totals per time bucket (a partial aggregate), a running sum
-    over the buckets, then a running sum inside each bucket only. The
-    server's largest segment comes from its last bucket's summary.
+    in two levels: totals per time bucket, a running sum over a server's
+    buckets, then a running sum inside each bucket only. The server's largest
+    segment comes from its last bucket's summary. Events are dealt out by
+    server and bucket once, which serves the totals and the ordering alike.
     """
-    rows = distinct_events(events.filter(F.col("event_time").isNotNull())).select(
-        "event_id",
-        "server_name",
-        "event_time",
-        "record_bytes",
-        F.coalesce("record_bytes", F.lit(0).cast("long")).alias("b"),
-        F.date_trunc(bucket, "event_time").alias("bucket"),
-    )
-    per_bucket = rows.groupBy("server_name", "bucket").agg(
-        F.sum("b").alias("bucket_bytes"),
-        F.max_by("b", F.struct("event_time", "event_id")).alias("last_bytes"),
-    )
-    earlier = Window.partitionBy("server_name").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    time_bucket = F.date_trunc(bucket, "event_time").alias("bucket")
+    dealt = (
+        distinct_events(events.filter(F.col("event_time").isNotNull()))
+        .select("event_id", "server_name", "event_time", "record_bytes", time_bucket)
+        .filter(F.col("server_name").isNotNull() & F.col("bucket").isNotNull())
+        .repartition("server_name", "bucket")
+    )
+    size = F.coalesce("record_bytes", F.lit(0).cast("long"))
+    per_bucket = dealt.groupBy("server_name", "bucket").agg(
+        F.sum(size).alias("bucket_bytes"),
+        F.max_by(size, F.struct("event_time", "event_id")).alias("last_bytes"),
+    )
+    by_bucket = Window.partitionBy("server_name").orderBy("bucket")
+    earlier = by_bucket.rowsBetween(Window.unboundedPreceding, -1)
+    whole = by_bucket.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     offsets = per_bucket.select(
         "server_name",
         "bucket",
-        F.coalesce(F.sum("bucket_bytes").over(earlier), F.lit(0)).alias("offset"),
         "bucket_bytes",
-        "last_bytes",
-    )
-    last = offsets.groupBy("server_name").agg(
-        F.max_by(F.col("offset") + F.col("bucket_bytes") - F.col("last_bytes"), F.col("bucket")).alias("last_before")
-    )
-    newest = last.select("server_name", F.expr(f"last_before div {int(max_bytes)}").alias("newest_segment"))
+        F.coalesce(F.sum("bucket_bytes").over(earlier), F.lit(0)).alias("offset"),
+        (F.sum("bucket_bytes").over(whole) - F.last("last_bytes").over(whole)).alias("last_before"),
+    ).withColumn("oldest_segment", F.expr(f"last_before div {int(max_bytes)}") - F.lit(max_rollover))
+    # buckets that end before the oldest segment kept need no ordering of their rows
+    recent = offsets.filter(F.expr(f"(offset + bucket_bytes) div {int(max_bytes)}") >= F.col("oldest_segment"))
     within = Window.partitionBy("server_name", "bucket").orderBy("event_time", "event_id").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    # buckets that end before the oldest segment kept need no ordering of their rows
-    recent = offsets.join(newest, "server_name").filter(
-        F.expr(f"(offset + bucket_bytes) div {int(max_bytes)}") >= F.col("newest_segment") - F.lit(max_rollover)
-    )
-    placed = rows.join(recent.select("server_name", "bucket", "offset"), ["server_name", "bucket"]).select(
-        "event_id",
-        "server_name",
-        "event_time",
-        "record_bytes",
-        (F.col("offset") + F.coalesce(F.sum("b").over(within), F.lit(0))).alias("bytes_before"),
-    ).withColumn("segment", F.expr(f"bytes_before div {int(max_bytes)}"))
+    placed = dealt.join(recent.select("server_name", "bucket", "offset", "oldest_segment"), ["server_name", "bucket"])
     return (
-        placed.join(newest, "server_name")
-        .filter(F.col("segment") >= F.col("newest_segment") - F.lit(max_rollover))
+        placed.withColumn("bytes_before", F.col("offset") + F.coalesce(F.sum(size).over(within), F.lit(0)))
+        .withColumn("segment", F.expr(f"bytes_before div {int(max_bytes)}"))
+        .filter(F.col("segment") >= F.col("oldest_segment"))
         .select("event_id", "server_name", "event_time", "record_bytes", "segment")
     )
 

@@ -60,3 +60,12 @@ def test_audit_statement_text_is_not_read(spark, sf001, job):
 def test_index_reports_need_no_shuffle(spark, sf001):
     for job in (indexes.index_size, indexes.index_details, indexes.index_column_lists, indexes.unused_indexes):
         assert "Exchange" not in _plan(job(spark, sf001))
+
+
+def test_audit_rollover_reads_and_deals_out_the_trail_once(spark, sf001):
+    job = audit.audit_rollover(spark, sf001)
+    job.collect()
+    ran = _plan(job).split("Initial Plan")[0]
+    assert ran.count("FileScan") == 1
+    dealt = [line for line in ran.splitlines() if "record_bytes" in line and "ReusedExchange" in line]
+    assert len(dealt) == 1

@@ -105,6 +105,27 @@ def test_rollover_with_small_segments_matches_sql(spark, sf001):
     assert_same_rows(got, expected, "rollover")
 
 
+def test_rollover_with_repeats_and_missing_values(spark):
+    t = dt.datetime(2026, 12, 1, 8)
+    rows = [
+        (1, "s", t, 60),
+        (2, "s", t + dt.timedelta(seconds=10), None),
+        (3, "s", t + dt.timedelta(seconds=10), 60),
+        (3, "s", t + dt.timedelta(seconds=10), 60),
+        (4, "s", t + dt.timedelta(minutes=2), 100),
+        (5, "s", t + dt.timedelta(minutes=3), 5),
+        (6, None, t, 60),
+        (7, "s", None, 900),
+        (8, "t", t, None),
+    ]
+    df = spark.createDataFrame(rows, "event_id long, server_name string, event_time timestamp_ntz, record_bytes long")
+    kept = {n: sorted((r.event_id, r.segment) for r in audit.audit_rollover(df, 100, n).collect()) for n in (0, 1, 2)}
+    assert kept[0] == [(5, 2), (8, 0)]
+    assert kept[1] == [(4, 1), (5, 2), (8, 0)]
+    assert kept[2] == [(1, 0), (2, 0), (3, 0), (4, 1), (5, 2), (8, 0)]
+    assert audit.audit_rollover(df.limit(0)).collect() == []
+
+
 @pytest.mark.parametrize("gap", [1, 7, 240])
 def test_sessions_with_other_gaps_match_sql(spark, sf001, gap):
     got = audit.audit_sessions(read_table(spark, sf001, "audit_events"), gap).collect()
